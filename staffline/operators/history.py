@@ -19,7 +19,7 @@ from staffline.functions import OPEN_END, is_open
 
 # The current roster (every combination of an employee's open title, salary and
 # stint, with the stint's department) as reference SQL over the raw tables.
-CURRENT_ROSTER_SQL = """
+CURRENT_ROSTER_CTE = """
 cur AS (
   SELECT e.emp_no, e.birth_date, e.first_name, e.last_name, e.gender, e.hire_date,
          t.title, t.from_date AS title_from_date,
@@ -196,7 +196,7 @@ def attach_total(df: DataFrame, name: str = "total_count") -> DataFrame:
 
 
 __all__ = [
-    "CURRENT_ROSTER_SQL", "EMPLOYEE_COLUMNS", "attach_total", "change_summary", "consecutive_moves",
+    "CURRENT_ROSTER_CTE", "EMPLOYEE_COLUMNS", "attach_total", "change_summary", "consecutive_moves",
     "current_roster", "insert_if_absent", "is_open", "latest_before", "open_condition",
     "open_rows", "scd2_apply", "update_matching",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import as_of_date, contains_ci, fractional_years, whole_days
 from staffline.operators.history import (
-    CURRENT_ROSTER_SQL, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
 )
 from staffline.plans import DEFAULT_AS_OF
 
@@ -66,7 +66,7 @@ def hr_employee_list(t) -> DataFrame:
     return current_roster(t).select(*E, "dept_no", "dept_name", "title", "salary")
 
 
-HR_EMPLOYEE_LIST_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+HR_EMPLOYEE_LIST_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, birth_date, first_name, last_name, gender, hire_date, dept_no, dept_name, title, salary
 FROM cur
 """
@@ -98,7 +98,7 @@ def hr_employees_sorted(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
             .orderBy(F.desc("days_employed"), F.desc("salary")))
 
 
-HR_EMPLOYEES_SORTED_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+HR_EMPLOYEES_SORTED_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, first_name, last_name, hire_date, title, salary, dept_name,
        CAST(DATE '2026-03-09' - hire_date AS INTEGER) AS days_employed
 FROM cur ORDER BY days_employed DESC, salary DESC
@@ -133,7 +133,7 @@ def hr_salary_above_average(t) -> DataFrame:
             .orderBy(F.desc("salary")))
 
 
-HR_SALARY_ABOVE_AVERAGE_SQL = "WITH" + CURRENT_ROSTER_SQL + """,
+HR_SALARY_ABOVE_AVERAGE_SQL = "WITH" + CURRENT_ROSTER_CTE + """,
 m AS (SELECT avg(salary) AS m FROM salaries WHERE to_date = DATE '9999-01-01')
 SELECT emp_no, first_name, last_name, salary, title, dept_name, salary - m.m AS difference_from_avg
 FROM cur, m WHERE salary > m.m ORDER BY salary DESC

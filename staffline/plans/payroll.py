@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.operators.history import (
-    CURRENT_ROSTER_SQL, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
 )
 
 E = list(EMPLOYEE_COLUMNS)
@@ -23,7 +23,7 @@ def payroll_salary_by_employee(t, emp_no: int = 10001) -> DataFrame:
                     "dept_name", "title"))
 
 
-PAYROLL_SALARY_BY_EMPLOYEE_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+PAYROLL_SALARY_BY_EMPLOYEE_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, first_name, last_name, salary, salary_from_date AS from_date, salary_to_date AS to_date,
        dept_name, title
 FROM cur WHERE emp_no = 10001
@@ -55,7 +55,7 @@ def payroll_list_by_salary(t) -> DataFrame:
             .orderBy(F.desc("salary")))
 
 
-PAYROLL_LIST_BY_SALARY_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+PAYROLL_LIST_BY_SALARY_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, first_name, last_name, salary, title, dept_name FROM cur ORDER BY salary DESC
 """
 
@@ -69,7 +69,7 @@ def payroll_highest_earners(t, limit: int | None = 100) -> DataFrame:
     return ranked if limit is None else ranked.limit(int(limit))
 
 
-PAYROLL_HIGHEST_EARNERS_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+PAYROLL_HIGHEST_EARNERS_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, birth_date, first_name, last_name, gender, hire_date, salary, dept_name, title
 FROM cur ORDER BY salary DESC, emp_no, dept_name, title LIMIT 100
 """

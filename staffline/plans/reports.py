@@ -11,7 +11,7 @@ from staffline.functions import (
     OPEN_END, as_of_date, contains_ci, exact_mean, is_open, round_half_away, whole_days,
 )
 from staffline.operators.history import (
-    CURRENT_ROSTER_SQL, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
 )
 from staffline.plans import DEFAULT_AS_OF
 
@@ -27,7 +27,7 @@ def report_list_all(t, as_of: str = DEFAULT_AS_OF, limit: int | None = 1000) ->
     return ranked if limit is None else ranked.limit(int(limit))
 
 
-REPORT_LIST_ALL_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+REPORT_LIST_ALL_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, birth_date, first_name, last_name, gender, hire_date, dept_name, title, salary,
        CAST(DATE '2026-03-09' - hire_date AS INTEGER) AS days_employed
 FROM cur ORDER BY emp_no, dept_name, title, salary LIMIT 1000
@@ -50,7 +50,7 @@ def report_department_salary(t) -> DataFrame:
             .orderBy(F.desc("avg_salary")))
 
 
-REPORT_DEPARTMENT_SALARY_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+REPORT_DEPARTMENT_SALARY_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT dept_name, count(DISTINCT emp_no) AS employee_count,
        CAST(round(CAST(avg(salary) AS DECIMAL(38,6)), 2) AS DECIMAL(16,2)) AS avg_salary,
        min(salary) AS min_salary, max(salary) AS max_salary, count(DISTINCT title) AS title_count
@@ -212,7 +212,7 @@ def report_search_by_salary_range(t, lo: str = "60000", hi: str = "80000") -> Da
             .orderBy(F.desc("salary")))
 
 
-REPORT_SEARCH_BY_SALARY_RANGE_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+REPORT_SEARCH_BY_SALARY_RANGE_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, first_name, last_name, salary, title, dept_name FROM cur
 WHERE salary BETWEEN 60000 AND 80000 ORDER BY salary DESC
 """
@@ -226,7 +226,7 @@ def report_search_by_name(t, first: str = "John", last: str = "Smith") -> DataFr
             .orderBy("last_name", "first_name"))
 
 
-REPORT_SEARCH_BY_NAME_SQL = "WITH" + CURRENT_ROSTER_SQL + """
+REPORT_SEARCH_BY_NAME_SQL = "WITH" + CURRENT_ROSTER_CTE + """
 SELECT emp_no, first_name, last_name, title, dept_name, salary FROM cur
 WHERE contains(lower(first_name), lower('John')) OR contains(lower(last_name), lower('Smith'))
 ORDER BY last_name, first_name
