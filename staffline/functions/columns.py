@@ -70,20 +70,37 @@ def round_half_away(c, places: int) -> Column:
     return F.round(_col(c), places)
 
 
-def exact_mean(total, count, places: int) -> Column:
-    """sum / count of whole numbers, rounded half away from zero to ``places``,
-    computed in exact integer arithmetic so no intermediate rounding can move a
-    value across a tie.  Null when count is 0."""
-    total = _col(total).cast("decimal(38,0)")
-    count = _col(count).cast("decimal(38,0)")
+def exact_ratio(numerator, denominator, places: int) -> Column:
+    """numerator / denominator of whole numbers, rounded half away from zero to
+    ``places``, in exact integer arithmetic: no intermediate rounding can move
+    a value across a tie.  Null when the denominator is 0 or null."""
+    num = _col(numerator).cast("decimal(38,0)")
+    den = _col(denominator).cast("decimal(38,0)")
     scale = 10 ** places
-    numerator = F.abs(total) * F.lit(Decimal(2 * scale)) + count
-    denominator = count * F.lit(Decimal(2))
-    magnitude = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
-    units = F.when(count > 0, F.when(total < 0, -magnitude).otherwise(magnitude))
+    top = F.abs(num) * F.lit(Decimal(2 * scale)) + F.abs(den)
+    bottom = F.abs(den) * F.lit(Decimal(2))
+    magnitude = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
+    negative = (num < 0) != (den < 0)
+    units = F.when(den != 0, F.when(negative, -magnitude).otherwise(magnitude))
     return (units / F.lit(Decimal(scale))).cast(f"decimal(38,{places})")
 
 
+def exact_mean(total, count, places: int) -> Column:
+    """Mean of whole numbers from their sum and count, rounded half away from
+    zero to ``places`` exactly; null when the count is 0."""
+    return exact_ratio(total, count, places)
+
+
+def truncated_quotient(numerator, denominator) -> Column:
+    """Whole-number quotient truncated toward zero (integer ``AVG`` semantics);
+    null when the denominator is 0."""
+    num = _col(numerator).cast("decimal(38,0)")
+    den = _col(denominator).cast("decimal(38,0)")
+    magnitude = ((F.abs(num) - F.pmod(F.abs(num), F.abs(den))) / F.abs(den)).cast("decimal(38,0)")
+    negative = (num < 0) != (den < 0)
+    return F.when(den != 0, F.when(negative, -magnitude).otherwise(magnitude))
+
+
 def uniform(key, seed: int = 0) -> Column:
     """A number in [0, 1) fixed by (seed, key): the first 8 hex digits of
     md5("<seed>:<key>") read as an integer over 2^32.  Retries and reruns see
