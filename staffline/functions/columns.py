@@ -30,10 +30,11 @@ def as_of_date(as_of) -> Column:
 
 
 def as_of_midnight(as_of) -> Column:
-    """The report date at 00:00 as a timestamp without time zone."""
+    """The report date at 00:00 as a timestamp without time zone (independent
+    of the session time zone)."""
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day))
+    return F.lit(as_of).cast("timestamp_ntz")
 
 
 def is_open(end="to_date") -> Column:

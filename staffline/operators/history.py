@@ -139,7 +139,8 @@ def scd2_apply(history: DataFrame, changes: DataFrame, key, as_of: dt.date | str
     updates = {end: F.when(F.col("_hit"), F.lit(as_of)).otherwise(F.col(end))}
     for name, value in (close_updates or {}).items():
         updates[name] = F.when(F.col("_hit"), value).otherwise(F.col(name))
-    closed = marked.withColumns(updates).select(*history.columns)
+    closed = marked.withColumns(updates).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in history.schema.fields])
     new_rows = (changes.withColumn(start, F.lit(as_of))
                 .withColumn(end, F.lit(open_end).cast(history.schema[end].dataType)))
     new_rows = new_rows.select(*[
