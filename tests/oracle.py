@@ -29,9 +29,7 @@ def _norm(v):
         return v
     if isinstance(v, (Decimal, float)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, 4) if abs(f) < 1e12 else float(f"{f:.10g}")
+        return "nan" if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -51,10 +49,28 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _key(row: tuple) -> tuple:
+    return tuple((0, "") if x is None else (1, round(x, 2)) if isinstance(x, float) else (2, repr(x))
+                 for x in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
-    a, b = Counter(spark_rows), Counter(duck_rows)
-    only_s, only_d = a - b, b - a
-    if not only_s and not only_d:
+    """Empty when both are equal as multisets (floats within 1e-9 relative)."""
+    a, b = sorted(spark_rows, key=_key), sorted(duck_rows, key=_key)
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return ""
-    return (f"spark={len(spark_rows)} duck={len(duck_rows)}\n only spark: {list(only_s.items())[:limit]}"
+    only_s, only_d = Counter(a) - Counter(b), Counter(b) - Counter(a)
+    return (f"spark={len(a)} duck={len(b)}\n only spark: {list(only_s.items())[:limit]}"
             f"\n only duck: {list(only_d.items())[:limit]}")
