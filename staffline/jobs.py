@@ -14,10 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.operators.history import change_summary
-from staffline.plans import admin, changes, hr, org, payroll, performance, reports
+from staffline.plans import admin, changes, hr, logs, org, payroll, performance, reports
 from staffline.session import new_location
 from staffline.sources.sinks import sink_json, write_snapshot
-from staffline.sources.tables import hourly_tables, salaried_tables
+from staffline.sources.tables import app_log, hourly_tables, salaried_tables
+from staffline.streaming import logs as streams
 
 log = logging.getLogger("staffline")
 
@@ -170,3 +171,54 @@ def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
     written = write_snapshot(spark, after, "pay_history")
     log.info("pay_history: appended %s rows", written.count() - h.pay_history.count())
     return written
+
+
+# container log, batch
+def _logged(plan):
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return plan(app_log(spark, path))
+    job.__name__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
+
+
+parse_request_lines = _logged(logs.parse_request_lines)
+parse_statement_lines = _logged(logs.parse_statement_lines)
+log_check_rates = _logged(logs.log_check_rates)
+log_latency_thresholds = _logged(logs.log_latency_thresholds)
+latency_percentile_approx = _logged(logs.latency_percentile_approx)
+log_error_summary = _logged(logs.log_error_summary)
+log_slow_requests = _logged(logs.log_slow_requests)
+log_slow_statements = _logged(logs.log_slow_statements)
+log_statement_stats = _logged(logs.log_statement_stats)
+log_interval_stats = _logged(logs.log_interval_stats)
+
+
+# container log, streaming (each call runs the stream to the end of the
+# available input with a fresh checkpoint; pass a folder to resume one)
+def ingest_log_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Ingest the log stream into request, statement and quarantine tables and
+    return the ingested measurements."""
+    tables = streams.ingest_tables(spark, root)
+    streams.run_to_end(streams.start_ingest(
+        streams.read_log_stream(spark, path, "app_log.parquet"), tables))
+    return streams.ingested_measurements(spark, tables)
+
+
+def _windowed(spark, path, build, key, name, root):
+    root = root or new_location(spark, name)
+    rows = build(streams.read_log_stream(spark, path, "app_log.parquet"))
+    streams.run_to_end(streams.start_windowed(rows, f"{root}/changes", f"{root}/_checkpoint"))
+    return streams.latest_versions(spark.read.parquet(f"{root}/changes"), key)
+
+
+def stream_interval_stats(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Per-interval statement statistics kept current from the log stream."""
+    return _windowed(spark, path, streams.interval_stats_stream, ["window_start", "normalized"],
+                     "interval-stats", root)
+
+
+def stream_request_checks(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Per-minute request checks per service kept current from the log stream."""
+    return _windowed(spark, path, streams.request_checks_stream, ["window_start", "service"],
+                     "request-checks", root)

@@ -39,34 +39,55 @@ def _group(pattern: str, index: int) -> Column:
     return F.regexp_extract("line", pattern, index)
 
 
+def request_fields() -> dict[str, Column]:
+    """Typed fields of a request line (meaningful only where ``is_request_line``)."""
+    p = REQUEST_PATTERN
+    has_error = F.col("line").rlike(r"(?s)^.*? \| [A-Z]+ .*? \| Status: [0-9]+ \| [0-9]+ms \| Error: ")
+    return {"service": _group(p, 1), "method": _group(p, 2), "url": _group(p, 3),
+            "status": _group(p, 4).try_cast("int"), "duration_ms": _group(p, 5).try_cast("long"),
+            "error": F.when(has_error, _group(p, 6))}
+
+
+def statement_fields() -> dict[str, Column]:
+    """Typed fields of a duration line (meaningful only where ``is_statement_line``)."""
+    p = STATEMENT_PATTERN
+    stamp = F.concat(_group(p, 1), F.lit(" +0000"))
+    return {"logged_at": F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss.SSS Z")),
+            "pid": _group(p, 2).try_cast("int"), "application": _group(p, 3),
+            "database": _group(p, 4), "duration_ms": _group(p, 5).try_cast("double"),
+            "statement": _group(p, 7)}
+
+
+def is_request_line() -> Column:
+    return F.col("line").rlike(REQUEST_PATTERN)
+
+
+def is_statement_line() -> Column:
+    """A duration line whose leading time is a real UTC time."""
+    return F.col("line").rlike(STATEMENT_PATTERN) & statement_fields()["logged_at"].isNotNull()
+
+
+def line_kind() -> Column:
+    return (F.when(is_request_line(), F.lit("request"))
+            .when(is_statement_line(), F.lit("statement")).otherwise(F.lit("other")))
+
+
 def request_records(log: DataFrame) -> DataFrame:
     """Request records ``container, log_offset, ts, service, method, url,
     status, duration_ms, error``; every other line is skipped.  Copies of a
     line are not merged here (streams merge them with state)."""
-    p = REQUEST_PATTERN
-    has_error = F.col("line").rlike(r"(?s)^.*? \| [A-Z]+ .*? \| Status: [0-9]+ \| [0-9]+ms \| Error: ")
-    return (log.filter(F.col("line").rlike(p))
-            .select("container", "log_offset", "ts",
-                    _group(p, 1).alias("service"), _group(p, 2).alias("method"),
-                    _group(p, 3).alias("url"),
-                    _group(p, 4).try_cast("int").alias("status"),
-                    _group(p, 5).try_cast("long").alias("duration_ms"),
-                    F.when(has_error, _group(p, 6)).alias("error")))
+    fields = request_fields()
+    return (log.filter(is_request_line())
+            .select("container", "log_offset", "ts", *[c.alias(n) for n, c in fields.items()]))
 
 
 def statement_records(log: DataFrame) -> DataFrame:
     """Statement records ``container, log_offset, ts, logged_at, pid,
     application, database, duration_ms, statement``; ``logged_at`` is the
     line's own time read as UTC.  Copies of a line are not merged here."""
-    p = STATEMENT_PATTERN
-    stamp = F.concat(_group(p, 1), F.lit(" +0000"))
-    return (log.filter(F.col("line").rlike(p))
-            .select("container", "log_offset", "ts",
-                    F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss.SSS Z")).alias("logged_at"),
-                    _group(p, 2).try_cast("int").alias("pid"),
-                    _group(p, 3).alias("application"), _group(p, 4).alias("database"),
-                    _group(p, 5).cast("double").alias("duration_ms"),
-                    _group(p, 7).alias("statement"))
+    fields = statement_fields()
+    return (log.filter(F.col("line").rlike(STATEMENT_PATTERN))
+            .select("container", "log_offset", "ts", *[c.alias(n) for n, c in fields.items()])
             .filter(F.col("logged_at").isNotNull()))
 
 
