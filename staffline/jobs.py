@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.operators.history import change_summary
-from staffline.plans import admin, changes, hr, logs, org, payroll, performance, reports
+from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports
+from staffline.sources import loaders
 from staffline.session import new_location
 from staffline.sources.sinks import sink_json, write_snapshot
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
@@ -222,3 +223,18 @@ def stream_request_checks(spark: SparkSession, path: str, root: str | None = Non
     """Per-minute request checks per service kept current from the log stream."""
     return _windowed(spark, path, streams.request_checks_stream, ["window_start", "service"],
                      "request-checks", root)
+
+
+# integrity audit and validating loads
+history_integrity_check = _salaried(integrity.history_integrity_check)
+
+
+def load_hr_tables(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
+    """Validate and load the salaried extracts into a new version under
+    ``out_root`` (a fresh folder by default); returns the per-table counts."""
+    return loaders.load_hr_tables(spark, path, out_root or new_location(spark, "hr-load"))
+
+
+def load_hourly_tables(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
+    """Validate and load the hourly extracts; returns the per-table counts."""
+    return loaders.load_hourly_tables(spark, path, out_root or new_location(spark, "hourly-load"))

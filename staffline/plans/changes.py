@@ -221,3 +221,25 @@ SELECT emp_no, salary, from_date,
             THEN DATE '2026-03-09' ELSE to_date END AS to_date
 FROM salaries
 """
+
+BULK_DEPARTMENT_TRANSFER_SQL = """
+WITH mv AS (SELECT business_entity_id, max(shift_id) AS shift_id FROM department_history
+            WHERE end_date IS NULL AND department_id = 7 GROUP BY business_entity_id)
+SELECT business_entity_id, department_id, shift_id, start_date,
+       CASE WHEN end_date IS NULL AND department_id = 7 THEN DATE '2026-03-09' ELSE end_date END AS end_date,
+       CASE WHEN end_date IS NULL AND department_id = 7 THEN TIMESTAMP '2026-03-09 00:00:00'
+            ELSE modified_date END AS modified_date
+FROM department_history
+UNION ALL
+SELECT business_entity_id, 1, shift_id, DATE '2026-03-09', NULL, TIMESTAMP '2026-03-09 00:00:00' FROM mv
+"""
+
+BULK_RATE_ADJUSTMENT_SQL = """
+WITH m AS (SELECT DISTINCT business_entity_id FROM department_history WHERE end_date IS NULL AND department_id = 7),
+n AS (SELECT business_entity_id, arg_max(rate, struct_pack(d := rate_change_date, r := rate)) AS rate
+      FROM pay_history WHERE business_entity_id IN (SELECT business_entity_id FROM m) GROUP BY business_entity_id)
+SELECT * FROM pay_history
+UNION ALL
+SELECT business_entity_id, TIMESTAMP '2026-03-09 00:00:00', CAST(round(rate * 1.05, 4) AS DECIMAL(19,4)), 1,
+       TIMESTAMP '2026-03-09 00:00:00' FROM n
+"""

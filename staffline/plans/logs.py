@@ -236,7 +236,7 @@ def log_interval_stats(log: DataFrame, as_of: str = "2026-03-09 00:00:00", inter
 
 
 # Reference SQL (DuckDB dialect).  The request and statement rows as views:
-_REQUEST_ROWS_CTE = r"""
+REQUEST_ROWS_CTE = r"""
 req AS (
   SELECT container, log_offset, any_value(ts) AS ts, any_value(line) AS line FROM app_log
   WHERE regexp_matches(line, '^(.*?) \| ([A-Z]+) (.*?) \| Status: ([0-9]+) \| ([0-9]+)ms( \| Error: (.*))?$', 's')
@@ -252,7 +252,7 @@ r AS (
               THEN regexp_extract(line, '^.*? \| [A-Z]+ .*? \| Status: [0-9]+ \| [0-9]+ms \| Error: (.*)$', 1, 's') END AS error
   FROM req)"""
 
-_STATEMENT_ROWS_CTE = r"""
+STATEMENT_ROWS_CTE = r"""
 stm AS (
   SELECT container, log_offset, any_value(ts) AS ts, any_value(line) AS line FROM app_log
   WHERE regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} UTC \[[0-9]+\] [^@]*@.*? LOG:  duration: [0-9]+(\.[0-9]+)? ms  (statement|execute <unnamed>): ', 's')
@@ -271,32 +271,32 @@ n AS (
                            '(^|[^\pL\pN_.])[0-9]+(\.[0-9]+)?', '\1?', 'g') AS normalized
   FROM s)"""
 
-PARSE_REQUEST_LINES_SQL = "WITH" + _REQUEST_ROWS_CTE + "\nSELECT * FROM r"
+PARSE_REQUEST_LINES_SQL = "WITH" + REQUEST_ROWS_CTE + "\nSELECT * FROM r"
 
-PARSE_STATEMENT_LINES_SQL = "WITH" + _STATEMENT_ROWS_CTE + """
+PARSE_STATEMENT_LINES_SQL = "WITH" + STATEMENT_ROWS_CTE + """
 SELECT container, log_offset, ts, logged_at, pid, application, database, duration_ms, statement FROM s
 """
 
-LOG_CHECK_RATES_SQL = "WITH" + _REQUEST_ROWS_CTE + """
+LOG_CHECK_RATES_SQL = "WITH" + REQUEST_ROWS_CTE + """
 SELECT service, split_part(url, '?', 1) AS path, count(*) AS requests,
        count(*) FILTER (WHERE status = 200) AS passes, count(*) FILTER (WHERE status <> 200) AS failures,
        CAST(count(*) FILTER (WHERE status = 200) AS DOUBLE) / count(*) AS pass_rate
 FROM r GROUP BY 1, 2
 """
 
-LOG_LATENCY_THRESHOLDS_SQL = "WITH" + _REQUEST_ROWS_CTE + """
+LOG_LATENCY_THRESHOLDS_SQL = "WITH" + REQUEST_ROWS_CTE + """
 SELECT service, count(*) AS requests, quantile_cont(duration_ms, 0.95) AS p95_ms, 8000 AS limit_ms,
        quantile_cont(duration_ms, 0.95) < 8000 AS passed FROM r GROUP BY service
 UNION ALL
 SELECT 'ALL', count(*), quantile_cont(duration_ms, 0.95), 8000, quantile_cont(duration_ms, 0.95) < 8000 FROM r
 """
 
-LOG_ERROR_SUMMARY_SQL = "WITH" + _REQUEST_ROWS_CTE + """
+LOG_ERROR_SUMMARY_SQL = "WITH" + REQUEST_ROWS_CTE + """
 SELECT service, status, error, count(*) AS failures, min(ts) AS first_seen, max(ts) AS last_seen
 FROM r WHERE status <> 200 GROUP BY 1, 2, 3
 """
 
-LOG_SLOW_REQUESTS_SQL = "WITH" + _REQUEST_ROWS_CTE + """
+LOG_SLOW_REQUESTS_SQL = "WITH" + REQUEST_ROWS_CTE + """
 SELECT service, split_part(url, '?', 1) AS path, count(*) FILTER (WHERE duration_ms >= 500) AS slow_requests,
        CAST(count(*) FILTER (WHERE duration_ms >= 500) AS DOUBLE) / count(*) AS share_of_requests,
        max(duration_ms) FILTER (WHERE duration_ms >= 500) AS max_ms,
@@ -304,20 +304,20 @@ SELECT service, split_part(url, '?', 1) AS path, count(*) FILTER (WHERE duration
 FROM r GROUP BY 1, 2 HAVING count(*) FILTER (WHERE duration_ms >= 500) > 0
 """
 
-LOG_SLOW_STATEMENTS_SQL = "WITH" + _STATEMENT_ROWS_CTE + """
+LOG_SLOW_STATEMENTS_SQL = "WITH" + STATEMENT_ROWS_CTE + """
 SELECT application, CAST(sample_rank AS INTEGER), duration_ms, logged_at, container, log_offset, statement FROM (
   SELECT *, row_number() OVER (PARTITION BY application
                                ORDER BY duration_ms DESC, logged_at, container, log_offset) AS sample_rank
   FROM s WHERE duration_ms >= 1000) WHERE sample_rank <= 10
 """
 
-LOG_STATEMENT_STATS_SQL = "WITH" + _STATEMENT_ROWS_CTE + """
+LOG_STATEMENT_STATS_SQL = "WITH" + STATEMENT_ROWS_CTE + """
 SELECT normalized, count(*) AS calls, sum(duration_ms) AS total_ms, avg(duration_ms) AS mean_ms,
        min(duration_ms) AS min_ms, max(duration_ms) AS max_ms
 FROM n GROUP BY normalized
 """
 
-LOG_INTERVAL_STATS_SQL = "WITH" + _STATEMENT_ROWS_CTE + """
+LOG_INTERVAL_STATS_SQL = "WITH" + STATEMENT_ROWS_CTE + """
 SELECT time_bucket(INTERVAL 60 MINUTE, logged_at) AS window_start,
        time_bucket(INTERVAL 60 MINUTE, logged_at) + INTERVAL 60 MINUTE AS window_end,
        normalized, count(*) AS calls, sum(duration_ms) AS total_ms, avg(duration_ms) AS mean_ms,
