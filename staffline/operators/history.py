@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, is_open
+from staffline.operators.relational import broadcast_if_small
 
 # The current roster (every combination of an employee's open title, salary and
 # stint, with the stint's department) as reference SQL over the raw tables.
@@ -55,8 +56,9 @@ def current_roster(t, titles: bool = True, salaries: bool = True,
     Each join is an inner join on ``emp_no``, so someone lacking an open row in
     a chosen history drops out, and several open rows give one row each.  All
     joins share the key, so each input is shuffled once and the joins run in
-    the same stage; the fixed-size departments table is broadcast by Spark's
-    size check.  Columns: the six employee columns, then ``salary,
+    the same stage; the department table is broadcast after a row-count
+    check, so the roster keeps its ``emp_no`` partitioning (a shuffle on the
+    dozen department keys would funnel it into a dozen tasks).  Columns: the six employee columns, then ``salary,
     salary_from_date, salary_to_date``, ``title, title_from_date`` and
     ``dept_no, dept_from_date, dept_name`` as chosen.
     """
@@ -75,7 +77,7 @@ def current_roster(t, titles: bool = True, salaries: bool = True,
         roster = (roster
                   .join(open_rows(t.dept_emp).select(
                       "emp_no", "dept_no", F.col("from_date").alias("dept_from_date")), "emp_no")
-                  .join(t.departments, "dept_no"))
+                  .join(broadcast_if_small(t.departments), "dept_no"))
     return roster
 
 

@@ -12,6 +12,7 @@ from staffline.functions import OPEN_END, as_of_date, contains_ci
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, consecutive_moves, current_roster, open_rows,
 )
+from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
 from staffline.plans.performance import (
     DEPARTMENT_MEAN_OVER_MEMBERS_CTE, department_mean_over_members, title_rows_held,
@@ -112,16 +113,22 @@ def employee_histories(t, distinct: bool) -> DataFrame:
     """``emp_no, title_history, department_history`` as arrays ordered by
     from_date then value; ``distinct`` keeps only first occurrences.
 
-    Each employee's own rows are gathered (the history is the output); rows
-    are grouped by employee, never by anything coarser."""
+    Equal entries are counted per (employee, date, value) with a map-side
+    combined aggregate before anything is gathered, so an employee's list is
+    built from its distinct entries (expanded back to repeats only in the
+    output when repeats are kept)."""
     def ordered(df: DataFrame, value: F.Column, alias: str) -> DataFrame:
-        items = F.array_sort(F.collect_list(F.struct(F.col("from_date"), value.alias("v"))))
-        values = F.transform(items, lambda x: x["v"])
+        entries = df.groupBy("emp_no", "from_date", value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
         if distinct:
-            values = F.array_distinct(values)
-        return df.groupBy("emp_no").agg(values.alias(alias))
+            entries = entries.groupBy("emp_no", "v").agg(F.min("from_date").alias("from_date"))
+            items = F.array_sort(F.collect_list(F.struct("from_date", "v")))
+            return entries.groupBy("emp_no").agg(F.transform(items, lambda x: x["v"]).alias(alias))
+        items = F.array_sort(F.collect_list(F.struct("from_date", "v", "n")))
+        values = F.flatten(F.transform(items, lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+        return entries.groupBy("emp_no").agg(values.alias(alias))
     titles = ordered(t.titles.filter(F.col("title").isNotNull()), F.col("title"), "title_history")
-    stints = ordered(t.dept_emp.join(t.departments, "dept_no"), _stint_text(), "department_history")
+    stints = ordered(t.dept_emp.join(broadcast_if_small(t.departments), "dept_no"), _stint_text(),
+                     "department_history")
     return titles.join(stints, "emp_no", "full")
 
 
@@ -189,7 +196,7 @@ def admin_salary_audit(t) -> DataFrame:
                 .agg(F.max(F.struct("to_date", "salary"))["salary"].alias("previous_salary")))
     return (current_roster(t)
             .join(previous, "emp_no", "left")
-            .join(department_mean_over_members(t), "dept_no", "left")
+            .join(broadcast_if_small(department_mean_over_members(t), materialize=True), "dept_no", "left")
             .select("emp_no", "first_name", "last_name", F.col("salary").alias("current_salary"),
                     F.col("salary_from_date").alias("current_salary_date"), "previous_salary",
                     "dept_name", "title", "dept_avg_salary"))
@@ -209,8 +216,9 @@ def admin_transfer_audit(t, min_count: int = 2) -> DataFrame:
     """Moves between consecutive stints per (from, to) department name, with the
     mean days between the two starts; groups seen at least ``min_count`` times."""
     moves = consecutive_moves(t.dept_emp, "emp_no", "from_date", "dept_no")
-    names_a = t.departments.select(F.col("dept_no").alias("from_group"), F.col("dept_name").alias("from_department"))
-    names_b = t.departments.select(F.col("dept_no").alias("to_group"), F.col("dept_name").alias("to_department"))
+    departments = broadcast_if_small(t.departments)
+    names_a = departments.select(F.col("dept_no").alias("from_group"), F.col("dept_name").alias("from_department"))
+    names_b = departments.select(F.col("dept_no").alias("to_group"), F.col("dept_name").alias("to_department"))
     days = F.datediff("to_order", "from_order")
     return (moves.join(names_a, "from_group").join(names_b, "to_group")
             .groupBy("from_department", "to_department")

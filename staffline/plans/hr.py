@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions import as_of_date, contains_ci, fractional_years, whole_days
+from staffline.functions import as_of_date, contains_ci, fractional_years, is_open, whole_days
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
 )
+from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
 
 E = list(EMPLOYEE_COLUMNS)
@@ -45,11 +46,18 @@ WHERE e.hire_date = DATE '1990-01-15'
 
 def hr_search_name_or_dept(t, first: str = "Geo", last: str = "son", dept: str = "d005") -> DataFrame:
     """Distinct employees with each department they were ever in, where a name
-    contains its text or the stint is an open one in ``dept``."""
-    stints = t.dept_emp.join(t.employees, "emp_no").join(t.departments, "dept_no")
-    hit = (contains_ci("first_name", first) | contains_ci("last_name", last)
-           | ((F.col("to_date") == F.lit(dt.date(9999, 1, 1))) & (F.col("dept_no") == F.lit(dept))))
-    return stints.filter(hit).select(*E, "dept_name").distinct()
+    contains its text or the stint is an open one in ``dept``.
+
+    The two ways to match are filtered before any join (name matches on the
+    employees scan, open ``dept`` stints on the stint scan), so only matching
+    rows reach the joins and the final de-duplication."""
+    named = t.employees.filter(contains_ci("first_name", first) | contains_ci("last_name", last))
+    by_name = named.join(t.dept_emp.select("emp_no", "dept_no"), "emp_no")
+    current = t.dept_emp.filter(is_open() & (F.col("dept_no") == F.lit(dept))).select("emp_no", "dept_no")
+    by_dept = current.join(t.employees, "emp_no")
+    return (by_name.unionByName(by_dept)
+            .join(broadcast_if_small(t.departments), "dept_no")
+            .select(*E, "dept_name").distinct())
 
 
 HR_SEARCH_NAME_OR_DEPT_SQL = """
@@ -73,11 +81,14 @@ FROM cur
 
 
 def hr_employees_by_department(t) -> DataFrame:
-    """Per department: distinct current employees and the mean open salary."""
-    return (current_roster(t, titles=False)
-            .groupBy("dept_no", "dept_name")
-            .agg(F.count_distinct("emp_no").alias("employee_count"),
-                 F.avg("salary").alias("avg_salary")))
+    """Per department: distinct current employees and the mean open salary,
+    aggregated per (department, employee) first, then per department."""
+    members = (current_roster(t, titles=False)
+               .groupBy("dept_no", "dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c")))
+    return (members.groupBy("dept_no", "dept_name")
+            .agg(F.count(F.lit(1)).alias("employee_count"),
+                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary")))
 
 
 HR_EMPLOYEES_BY_DEPARTMENT_SQL = """

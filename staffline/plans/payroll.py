@@ -91,13 +91,16 @@ FROM salaries s JOIN employees e ON e.emp_no = s.emp_no WHERE year(s.from_date)
 
 
 def payroll_department_avg_salary(t) -> DataFrame:
-    """Per department name: distinct current employees and open salary stats."""
-    return (current_roster(t, titles=False)
-            .groupBy("dept_name")
-            .agg(F.count_distinct("emp_no").alias("emp_count"),
-                 F.avg("salary").alias("avg_salary"),
-                 F.max("salary").alias("max_salary"),
-                 F.min("salary").alias("min_salary")))
+    """Per department name: distinct current employees and open salary stats,
+    aggregated per (department, employee) first, then per department."""
+    members = (current_roster(t, titles=False)
+               .groupBy("dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
+                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo")))
+    return (members.groupBy("dept_name")
+            .agg(F.count(F.lit(1)).alias("emp_count"),
+                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
+                 F.max("_hi").alias("max_salary"), F.min("_lo").alias("min_salary")))
 
 
 PAYROLL_DEPARTMENT_AVG_SALARY_SQL = """

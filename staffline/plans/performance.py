@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import as_of_date, contains_ci, fractional_years, starts_with_ci, whole_days
 from staffline.operators.history import CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows
+from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
 
 
@@ -100,18 +101,25 @@ FROM cur c
 
 def perf_department_metrics(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per department: current headcount, salary stats, distinct current titles,
-    mean tenure in days, and current members who ever held a senior title."""
+    mean tenure in days (over roster rows), and current members who ever held
+    a senior title.  Aggregated per (department, employee) first."""
     seniors = (t.titles.filter(starts_with_ci("title", "Senior")).select("emp_no").distinct()
                .withColumn("_senior", F.lit(True)))
-    return (current_roster(t)
-            .join(seniors, "emp_no", "left")
-            .groupBy("dept_name")
-            .agg(F.count_distinct("emp_no").alias("employee_count"),
-                 F.avg("salary").alias("avg_salary"),
-                 F.max("salary").alias("max_salary"), F.min("salary").alias("min_salary"),
-                 F.count_distinct("title").alias("title_diversity"),
-                 F.avg(whole_days(as_of_date(as_of), "hire_date")).alias("avg_tenure_days"),
-                 F.count_distinct(F.when(F.col("_senior"), F.col("emp_no"))).alias("senior_employees")))
+    days = whole_days(as_of_date(as_of), "hire_date")
+    members = (current_roster(t)
+               .join(seniors, "emp_no", "left")
+               .groupBy("dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
+                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo"),
+                    F.collect_set("title").alias("_titles"), F.sum(days).alias("_days"),
+                    F.count(F.lit(1)).alias("_rows"), F.max("_senior").alias("_senior")))
+    return (members.groupBy("dept_name")
+            .agg(F.count(F.lit(1)).alias("employee_count"),
+                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
+                 F.max("_hi").alias("max_salary"), F.min("_lo").alias("min_salary"),
+                 distinct_across("_titles").cast("long").alias("title_diversity"),
+                 (F.sum("_days") / F.sum("_rows")).cast("double").alias("avg_tenure_days"),
+                 F.count_if(F.col("_senior")).alias("senior_employees")))
 
 
 PERF_DEPARTMENT_METRICS_SQL = "WITH" + CURRENT_ROSTER_CTE + """
@@ -158,17 +166,21 @@ def perf_department_comparison(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per department: headcount, mean salary and service, current senior staff,
     distinct titles ever held by anyone ever in it, and the salary range."""
     days = whole_days(as_of_date(as_of), "hire_date")
-    main = (current_roster(t)
-            .groupBy("dept_name")
-            .agg(F.count_distinct("emp_no").alias("employee_count"),
-                 F.avg("salary").alias("avg_salary"),
-                 F.avg(days / F.lit(365.0)).alias("avg_years_of_service"),
-                 F.count_distinct(F.when(starts_with_ci("title", "Senior"), F.col("emp_no")))
-                 .alias("senior_employee_count"),
-                 (F.max("salary") - F.min("salary")).alias("salary_range")))
-    members = t.dept_emp.select("emp_no", "dept_no").distinct().join(t.departments, "dept_no")
+    members = (current_roster(t)
+               .groupBy("dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
+                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo"),
+                    F.sum(days / F.lit(365.0)).alias("_years"), F.count(F.lit(1)).alias("_rows"),
+                    F.max(starts_with_ci("title", "Senior")).alias("_senior")))
+    main = (members.groupBy("dept_name")
+            .agg(F.count(F.lit(1)).alias("employee_count"),
+                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
+                 (F.sum("_years") / F.sum("_rows")).cast("double").alias("avg_years_of_service"),
+                 F.count_if(F.col("_senior")).alias("senior_employee_count"),
+                 (F.max("_hi") - F.min("_lo")).alias("salary_range")))
+    people = t.dept_emp.select("emp_no", "dept_no").distinct().join(broadcast_if_small(t.departments), "dept_no")
     held = t.titles.select("emp_no", "title").distinct()
-    roles = (members.join(held, "emp_no").select("dept_name", "title").distinct()
+    roles = (people.join(held, "emp_no").select("dept_name", "title").distinct()
              .groupBy("dept_name").agg(F.count("title").alias("unique_roles")))
     return (main.join(roles, "dept_name", "left")
             .select("dept_name", "employee_count", "avg_salary", "avg_years_of_service",
@@ -191,8 +203,9 @@ FROM cur c GROUP BY c.dept_name ORDER BY avg_salary DESC
 
 def perf_top_performers(t) -> DataFrame:
     """Roster rows paid strictly above their department's mean over past and
-    present members' open salaries (a small per-department table joined back)."""
-    means = department_mean_over_members(t)
+    present members' open salaries (a per-department table, materialised and
+    broadcast after a size check)."""
+    means = broadcast_if_small(department_mean_over_members(t), materialize=True)
     return (current_roster(t).join(means, "dept_no")
             .filter(F.col("salary") > F.col("dept_avg_salary"))
             .select("emp_no", "first_name", "last_name", "title", "salary", "dept_name",
@@ -215,13 +228,17 @@ WHERE c.salary > dm.dept_avg_salary ORDER BY salary_above_dept_avg DESC
 
 def perf_annual_summary(t) -> DataFrame:
     """Per start year of the open salary and department: headcount, mean salary,
-    distinct titles and senior title rows."""
-    return (current_roster(t)
-            .groupBy(F.year("salary_from_date").alias("year"), "dept_name")
-            .agg(F.count_distinct("emp_no").alias("total_employees"),
-                 F.avg("salary").alias("avg_salary"),
-                 F.count_distinct("title").alias("title_count"),
-                 F.count_if(starts_with_ci("title", "Senior")).alias("senior_positions"))
+    distinct titles and senior title rows; per employee first, then per group."""
+    members = (current_roster(t)
+               .groupBy(F.year("salary_from_date").alias("year"), "dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
+                    F.collect_set("title").alias("_titles"),
+                    F.count_if(starts_with_ci("title", "Senior")).alias("_senior_rows")))
+    return (members.groupBy("year", "dept_name")
+            .agg(F.count(F.lit(1)).alias("total_employees"),
+                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
+                 distinct_across("_titles").cast("long").alias("title_count"),
+                 F.sum("_senior_rows").cast("long").alias("senior_positions"))
             .orderBy(F.desc("year"), "dept_name"))
 
 

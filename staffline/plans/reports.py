@@ -13,6 +13,7 @@ from staffline.functions import (
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
 )
+from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
 
 E = list(EMPLOYEE_COLUMNS)
@@ -37,13 +38,21 @@ FROM cur ORDER BY emp_no, dept_name, title, salary LIMIT 1000
 def report_department_salary(t) -> DataFrame:
     """Flagship: per department, distinct current employees, mean open salary
     rounded half away from zero to cents (exact integer arithmetic), salary
-    range and distinct current titles; highest mean first."""
-    return (current_roster(t)
-            .groupBy("dept_name")
-            .agg(F.count_distinct("emp_no").alias("employee_count"),
-                 F.sum("salary").alias("_total"), F.count("salary").alias("_n"),
-                 F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"),
-                 F.count_distinct("title").alias("title_count"))
+    range and distinct current titles; highest mean first.
+
+    Two-level aggregation: first per (department, employee), which the
+    roster's ``emp_no`` partitioning already satisfies (no shuffle), then per
+    department over those partial results (a tiny shuffle)."""
+    members = (current_roster(t)
+               .groupBy("dept_name", "emp_no")
+               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
+                    F.min("salary").alias("_lo"), F.max("salary").alias("_hi"),
+                    F.collect_set("title").alias("_titles")))
+    return (members.groupBy("dept_name")
+            .agg(F.count(F.lit(1)).alias("employee_count"),
+                 F.sum("_s").alias("_total"), F.sum("_c").alias("_n"),
+                 F.min("_lo").alias("min_salary"), F.max("_hi").alias("max_salary"),
+                 distinct_across("_titles").cast("long").alias("title_count"))
             .select("dept_name", "employee_count",
                     exact_mean("_total", "_n", 2).cast("decimal(16,2)").alias("avg_salary"),
                     "min_salary", "max_salary", "title_count")
@@ -160,13 +169,14 @@ def report_top_salaries_by_dept(t, k: int = 5) -> DataFrame:
     """Per department, roster rows holding the top ``k`` distinct open salaries
     (ties kept) with their dense rank.  Ranks are computed over the distinct
     (department, salary) values, which a map-side combine has already shrunk,
-    then joined back, so no department's rows are ever gathered in one task."""
+    and the at most ``k`` per department are joined back by a size-checked
+    broadcast, so no department's rows are ever gathered in one task."""
     roster = current_roster(t, titles=False)
     levels = roster.select("dept_name", "salary").distinct()
     w = Window.partitionBy("dept_name").orderBy(F.desc("salary"))
     top = (levels.withColumn("salary_rank_in_dept", F.row_number().over(w))
            .filter(F.col("salary_rank_in_dept") <= k))
-    return (roster.join(top, ["dept_name", "salary"])
+    return (roster.join(broadcast_if_small(top, materialize=True), ["dept_name", "salary"])
             .select("dept_name", "first_name", "last_name", "salary",
                     F.col("salary_rank_in_dept").cast("int").alias("salary_rank_in_dept"))
             .orderBy("dept_name", "salary_rank_in_dept"))
