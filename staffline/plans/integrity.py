@@ -34,11 +34,13 @@ def audit_history(history: DataFrame, table_name: str, key: str = "emp_no", star
                    F.count_if(F.col(end) == F.lit(open_end)).alias("open_rows"),
                    F.count_if(F.col(start) == F.col(end)).alias("zero_length_rows"),
                    F.count_if(positive).alias("_n")))
-    spans = distinct_rows.filter(positive).select(key, start, end)
-    starts = spans.groupBy(key, F.col(start).alias("_day")).agg(F.count(F.lit(1)).alias("_starts"))
-    ends = (spans.filter(F.col(end).isNotNull())
-            .groupBy(key, F.col(end).alias("_day")).agg(F.count(F.lit(1)).alias("_ends")))
-    days = starts.join(ends, [key, "_day"], "full").fillna(0, ["_starts", "_ends"])
+    spans = distinct_rows.filter(positive)
+    events = F.explode(F.array(
+        F.struct(F.col(start).alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col(end).alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+    days = (spans.select(key, events.alias("ev")).filter(F.col("ev.day").isNotNull())
+            .groupBy(key, F.col("ev.day").alias("_day"))
+            .agg(F.sum("ev.starts").alias("_starts"), F.sum("ev.ends").alias("_ends")))
     upto = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     disjoint = (days.withColumn("_ended", F.sum("_ends").over(upto))
                 .groupBy(key).agg(F.sum(F.col("_starts") * F.col("_ended")).alias("_disjoint")))
