@@ -61,6 +61,12 @@ def fractional_years(days) -> Column:
     return F.round(_col(days).cast("decimal(10,0)") / F.lit(365), 4).cast("decimal(10,4)")
 
 
+def completed_years(end, start) -> Column:
+    """Anniversaries passed between two dates (someone hired on 29 February
+    completes a year on 28 February of a common year only after it ends)."""
+    return F.timestamp_diff("YEAR", _col(start), _col(end)).cast("int")
+
+
 def calendar_years(end, start) -> Column:
     """Year boundaries crossed between two dates."""
     return F.year(_col(end)) - F.year(_col(start))

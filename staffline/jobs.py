@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from staffline.operators.history import change_summary
-from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports
+from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports, timeline
 from staffline.sources import loaders
 from staffline.session import new_location
 from staffline.sources.sinks import sink_json, write_snapshot
@@ -238,3 +238,9 @@ def load_hr_tables(spark: SparkSession, path: str, out_root: str | None = None)
 def load_hourly_tables(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
     """Validate and load the hourly extracts; returns the per-table counts."""
     return loaders.load_hourly_tables(spark, path, out_root or new_location(spark, "hourly-load"))
+
+
+# timelines
+roster_as_of = _salaried(timeline.roster_as_of)
+department_turnover = _salaried(timeline.department_turnover)
+salary_change_log = _salaried(timeline.salary_change_log)

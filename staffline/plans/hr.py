@@ -44,16 +44,19 @@ WHERE e.hire_date = DATE '1990-01-15'
 """
 
 
-def hr_search_name_or_dept(t, first: str = "Geo", last: str = "son", dept: str = "d005") -> DataFrame:
+def hr_search_name_or_dept(t, first: str = "Geo", last: str = "son", dept: str = "d005",
+                           current_only: bool = True) -> DataFrame:
     """Distinct employees with each department they were ever in, where a name
-    contains its text or the stint is an open one in ``dept``.
+    contains its text or the stint is an open one in ``dept`` (any stint in
+    ``dept`` with ``current_only=False``).
 
     The two ways to match are filtered before any join (name matches on the
     employees scan, open ``dept`` stints on the stint scan), so only matching
     rows reach the joins and the final de-duplication."""
     named = t.employees.filter(contains_ci("first_name", first) | contains_ci("last_name", last))
     by_name = named.join(t.dept_emp.select("emp_no", "dept_no"), "emp_no")
-    current = t.dept_emp.filter(is_open() & (F.col("dept_no") == F.lit(dept))).select("emp_no", "dept_no")
+    in_dept = F.col("dept_no") == F.lit(dept)
+    current = t.dept_emp.filter(is_open() & in_dept if current_only else in_dept).select("emp_no", "dept_no")
     by_dept = current.join(t.employees, "emp_no")
     return (by_name.unionByName(by_dept)
             .join(broadcast_if_small(t.departments), "dept_no")

@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions import as_of_date, contains_ci, fractional_years, starts_with_ci, whole_days
+from staffline.functions import (
+    as_of_date, completed_years, contains_ci, fractional_years, starts_with_ci, whole_days,
+)
 from staffline.operators.history import CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows
 from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
@@ -47,15 +49,24 @@ def _years_of_service(as_of) -> F.Column:
     return fractional_years(whole_days(as_of_date(as_of), "hire_date"))
 
 
-def perf_employee_indicators(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def perf_employee_indicators(t, as_of: str = DEFAULT_AS_OF, years: str = "fractional") -> DataFrame:
     """Roster rows with years of service, distinct titles ever held and the
-    all-time salary spread (max minus min, not last minus first)."""
+    all-time salary spread (max minus min, not last minus first).
+
+    ``years="fractional"`` gives days / 365 to 4 places; ``"completed"`` gives
+    whole anniversaries passed (as a decimal with 4 places of zeros)."""
+    if years == "fractional":
+        service = _years_of_service(as_of)
+    elif years == "completed":
+        service = completed_years(as_of_date(as_of), "hire_date").cast("decimal(10,4)")
+    else:
+        raise ValueError(f"years must be 'fractional' or 'completed', not {years!r}")
     spread = t.salaries.groupBy("emp_no").agg((F.max("salary") - F.min("salary")).alias("salary_growth"))
     return (current_roster(t)
             .join(distinct_titles_held(t), "emp_no", "left")
             .join(spread, "emp_no", "left")
             .select("emp_no", "first_name", "last_name", "title", "dept_name", "salary",
-                    _years_of_service(as_of).alias("years_of_service"),
+                    service.alias("years_of_service"),
                     F.coalesce("role_changes", F.lit(0)).cast("long").alias("role_changes"),
                     "salary_growth"))
 

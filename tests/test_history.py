@@ -182,3 +182,20 @@ def test_roster_columns_and_join_keys(spark):
                  titles=[(1, "Staff", D(2020, 1, 1), OPEN)], dept_emp=[(1, "d009", D(2020, 1, 1), OPEN)])
     assert current_roster(t).count() == 0  # unknown department drops out
     assert current_roster(t, departments=False).select(F.col("salary")).first()[0] == 5
+
+
+def test_completed_and_calendar_years_around_leap_day(spark):
+    from staffline.functions import calendar_years, completed_years
+    df = spark.createDataFrame([(D(2012, 2, 29), D(2013, 2, 28)), (D(2012, 2, 29), D(2013, 3, 1)),
+                                (D(2010, 12, 31), D(2011, 1, 1))], "start date, finish date")
+    got = df.select(completed_years("finish", "start").alias("c"), calendar_years("finish", "start").alias("y")).collect()
+    assert [(r["c"], r["y"]) for r in got] == [(0, 1), (1, 1), (0, 1)]
+
+
+def test_name_or_department_search_with_closed_stints(spark):
+    t = salaried(spark, employees=[person(1, first="Zed", last="Quill"), person(2, first="Zed", last="Quill")],
+                 dept_emp=[(1, "d005", D(2000, 1, 1), D(2001, 1, 1)), (1, "d001", D(2001, 1, 1), OPEN),
+                           (2, "d005", D(2000, 1, 1), OPEN)])
+    now = {(r["emp_no"], r["dept_name"]) for r in hr.hr_search_name_or_dept(t).collect()}
+    ever = {(r["emp_no"], r["dept_name"]) for r in hr.hr_search_name_or_dept(t, current_only=False).collect()}
+    assert now == {(2, "Gamma")} and ever == {(1, "Gamma"), (2, "Gamma")}

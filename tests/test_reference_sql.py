@@ -4,10 +4,10 @@ running that SQL over the same Parquet tables, on clean and dirty tables."""
 import pytest
 
 import oracle
-from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports
+from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports, timeline
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
-MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs)
+MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, timeline)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment"}
 ARGS = {"bulk_department_transfer": {"src": 7, "dst": 1},
