@@ -185,7 +185,7 @@ def change_summary(before: DataFrame, after: DataFrame, end: str = "to_date",
             closed = closed & (F.col(end) != F.lit(open_end))
         return df.agg(F.count(F.lit(1)).alias(f"{tag}_rows"),
                       F.count_if(closed).alias(f"{tag}_closed"))
-    both = counts(before, "b").crossJoin(counts(after, "a"))
+    both = counts(before, "b").crossJoin(F.broadcast(counts(after, "a")))
     return both.select(
         (F.col("a_closed") - F.col("b_closed")).cast("long").alias("closed_rows"),
         (F.col("a_rows") - F.col("b_rows")).cast("long").alias("opened_rows"))

@@ -25,7 +25,7 @@ def hr_search_by_hire_date(t, hire_date: str = "1990-01-15") -> DataFrame:
     titles = open_rows(t.titles).select("emp_no", "title")
     salaries = open_rows(t.salaries).select("emp_no", "salary")
     stints = (open_rows(t.dept_emp).select("emp_no", "dept_no")
-              .join(t.departments, "dept_no", "left").select("emp_no", "dept_name"))
+              .join(broadcast_if_small(t.departments), "dept_no", "left").select("emp_no", "dept_name"))
     return (hired.join(titles, "emp_no", "left")
             .join(salaries, "emp_no", "left")
             .join(stints, "emp_no", "left")

@@ -23,6 +23,7 @@ from staffline.functions import (
     as_of_date, calendar_years, contains_ci, exact_ratio, round_half_away, truncated_quotient,
 )
 from staffline.operators.history import attach_total, open_rows
+from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
 
 ID = "business_entity_id"
@@ -47,7 +48,7 @@ def _staff_directory(h) -> DataFrame:
     """employee ⋈ person, left-joined to open stints and their department."""
     return (h.employee.join(h.person, ID)
             .join(_open_stints(h).select(ID, "department_id"), ID, "left")
-            .join(h.department.select("department_id", F.col("name").alias("department_name")),
+            .join(broadcast_if_small(h.department.select("department_id", F.col("name").alias("department_name"))),
                   "department_id", "left"))
 
 

@@ -89,16 +89,20 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 def report_department_headcount(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per department with current staff: open stints, stints started in the
-    report year and closed stints ended in it, in one conditional-count pass."""
+    report year and closed stints ended in it.  Counted per department key in
+    one conditional-count pass (partial aggregation before any shuffle), then
+    named through the size-checked department table."""
     year = dt.date.fromisoformat(as_of).year
     start, stop = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year + 1, 1, 1))
     from_in = (F.col("from_date") >= start) & (F.col("from_date") < stop)
     to_in = (F.col("to_date") >= start) & (F.col("to_date") < stop) & (F.col("to_date") != F.lit(OPEN_END))
-    return (t.dept_emp.join(t.departments, "dept_no")
+    per_key = (t.dept_emp.groupBy("dept_no")
+               .agg(F.count_if(is_open()).alias("_c"), F.count_if(from_in).alias("_n"),
+                    F.count_if(to_in).alias("_d")))
+    return (per_key.join(broadcast_if_small(t.departments), "dept_no")
             .groupBy("dept_name")
-            .agg(F.count_if(is_open()).alias("current_count"),
-                 F.count_if(from_in).alias("new_hires_this_year"),
-                 F.count_if(to_in).alias("departures_this_year"))
+            .agg(F.sum("_c").alias("current_count"), F.sum("_n").alias("new_hires_this_year"),
+                 F.sum("_d").alias("departures_this_year"))
             .filter(F.col("current_count") > 0))
 
 
