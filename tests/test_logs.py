@@ -135,7 +135,7 @@ def test_streams_survive_restart_and_equal_batch(spark, data_dir, tmp_path):
         F.col("application").alias("service"), "duration_ms")
     want = oracle.rows_of_spark(requests.unionByName(statements))
     assert oracle.diff(oracle.rows_of_spark(streams.ingested_measurements(spark, tables)), want) == ""
-    quarantined = spark.read.parquet(tables.quarantine)
+    quarantined = streams.read_sink(spark, tables.quarantine)
     assert quarantined.count() == quarantined.select("container", "log_offset").distinct().count()
     windows = streams.latest_versions(spark.read.parquet(changes_path), ["window_start", "normalized"])
     batch = logs.log_interval_stats(log, retain_days=100000)
@@ -161,3 +161,12 @@ def test_copy_in_a_later_batch_counts_once(spark, tmp_path):
     streams.run_to_end(streams.start_windowed(rows, f"{root}/changes", f"{root}/ck"))
     got = streams.latest_versions(spark.read.parquet(f"{root}/changes"), ["window_start", "service"]).collect()
     assert sum(r["requests"] for r in got) == 3 and sum(r["failures"] for r in got) == 1
+
+
+def test_replayed_batch_is_read_once(spark, tmp_path):
+    rows = spark.createDataFrame([("c", 1), ("c", 2)], "container string, log_offset long")
+    for attempt in ("a1", "a2"):  # the same batch written by two attempts
+        rows.write.parquet(str(tmp_path / "t" / "batch_id=0" / f"attempt={attempt}"))
+    rows.limit(1).write.parquet(str(tmp_path / "t" / "batch_id=1" / "attempt=a3"))
+    got = streams.read_sink(spark, str(tmp_path / "t"))
+    assert sorted(tuple(r) for r in got.collect()) == [("c", 1), ("c", 1), ("c", 2)]
