@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # service request line: service, method, url, status, duration, optional error
-REQUEST_PATTERN = r"(?s)^(.*?) \| ([A-Z]+) (.*?) \| Status: ([0-9]+) \| ([0-9]+)ms(?: \| Error: (.*))?$"
+REQUEST_PATTERN = r"(?s)^(.*?) \| ([A-Z]+) (.*?) \| Status: ([0-9]+) \| ([0-9]+)ms(?: \| Error: (.*))?\z"
 # database duration line: time, pid, application, database, milliseconds, verb, sql
 STATEMENT_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) UTC "
                      r"\[([0-9]+)\] ([^@]*)@(.*?) LOG:  duration: ([0-9]+(?:\.[0-9]+)?) ms  "
-                     r"(statement|execute <unnamed>): (.*)$")
+                     r"(statement|execute <unnamed>): (.*)\z")
 # SQL literals: a quoted text (doubled quotes stay inside) and a number not
 # preceded by a letter, digit, underscore or dot
 QUOTED_TEXT = r"'(?:[^']+|'')*'"
