@@ -59,12 +59,15 @@ def statement_fields() -> dict[str, Column]:
 
 
 def is_request_line() -> Column:
-    return F.col("line").rlike(REQUEST_PATTERN)
+    """A request line; the literal marker test rejects most other lines before
+    the regular expression runs."""
+    return F.col("line").contains(" | Status: ") & F.col("line").rlike(REQUEST_PATTERN)
 
 
 def is_statement_line() -> Column:
     """A duration line whose leading time is a real UTC time."""
-    return F.col("line").rlike(STATEMENT_PATTERN) & statement_fields()["logged_at"].isNotNull()
+    return (F.col("line").contains(" LOG:  duration: ") & F.col("line").rlike(STATEMENT_PATTERN)
+            & statement_fields()["logged_at"].isNotNull())
 
 
 def line_kind() -> Column:
@@ -86,7 +89,7 @@ def statement_records(log: DataFrame) -> DataFrame:
     application, database, duration_ms, statement``; ``logged_at`` is the
     line's own time read as UTC.  Copies of a line are not merged here."""
     fields = statement_fields()
-    return (log.filter(F.col("line").rlike(STATEMENT_PATTERN))
+    return (log.filter(F.col("line").contains(" LOG:  duration: ") & F.col("line").rlike(STATEMENT_PATTERN))
             .select("container", "log_offset", "ts", *[c.alias(n) for n, c in fields.items()])
             .filter(F.col("logged_at").isNotNull()))
 
