@@ -55,3 +55,43 @@ def test_hourly_and_logs_have_no_python(tables):
                logs.log_statement_stats(tables[2]), logs.latency_percentile_approx(tables[2])):
         text = _plan(df)
         assert "EvalPython" not in text and "CartesianProduct" not in text
+
+
+@pytest.fixture()
+def shuffle_joins(spark):
+    """Plan as at scale: no automatic broadcasts, only size-checked hints."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def _initial_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("\n== ")[0]
+
+
+def test_department_rollup_reuses_employee_partitioning(tables, shuffle_joins):
+    lines = _plan(reports.report_department_salary(tables[0])).split("\n")
+    exchanges = [line for line in lines if "Exchange hashpartitioning" in line]
+    assert any("emp_no" in line for line in exchanges)
+    assert not any("dept_no" in line for line in exchanges)  # departments are broadcast after the check
+    member_agg = next(i for i, line in enumerate(lines) if "keys=[dept_name" in line and "emp_no" in line)
+    below = next(line for line in lines[member_agg + 1:] if "Aggregate" not in line)
+    assert "Exchange" not in below  # per-employee step needs no shuffle of its own
+
+
+def test_no_department_key_shuffle_of_raw_rows(tables, shuffle_joins):
+    """Rows may move by department key only after a map-side partial aggregate."""
+    for df in (hr.hr_search_by_hire_date(tables[0]), reports.report_department_headcount(tables[0]),
+               org.org_employee_analysis(tables[1])):
+        lines = _plan(df).split("\n")
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning(dept_no" in line or "Exchange hashpartitioning(department_id" in line:
+                child = next(x for x in lines[i + 1:] if x.strip())
+                assert "partial_" in child, f"raw rows shuffled on a department key: {line.strip()}"
