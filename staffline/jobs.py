@@ -127,37 +127,44 @@ org_hierarchy = _hourly(org.org_hierarchy)
 
 # history-preserving changes
 def transfer_employees(spark: SparkSession, path: str) -> DataFrame:
+    """Move up to 100 current d005 members to d001; writes the new dept_emp table."""
     t = salaried_tables(spark, path)
     return save_change(spark, t.dept_emp, changes.transfer_employees(t), "dept_emp")
 
 
 def update_salary(spark: SparkSession, path: str) -> DataFrame:
+    """Raise one repeatably picked employee; writes the new salaries table."""
     t = salaried_tables(spark, path)
     return save_change(spark, t.salaries, changes.update_salary(t), "salaries")
 
 
 def adjust_department_salaries(spark: SparkSession, path: str) -> DataFrame:
+    """Raise everyone ever in d005 by 10%; writes the new salaries table."""
     t = salaried_tables(spark, path)
     return save_change(spark, t.salaries, changes.adjust_department_salaries(t), "salaries")
 
 
 def promote_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Promote d005 Engineers to Senior Engineer; writes the new titles table."""
     t = salaried_tables(spark, path)
     return save_change(spark, t.titles, changes.promote_titles(t), "titles")
 
 
 def append_name_suffix(spark: SparkSession, path: str) -> DataFrame:
+    """Suffix the last names of the 100 lowest-numbered employees; writes the new table."""
     t = salaried_tables(spark, path)
     return write_snapshot(spark, changes.append_name_suffix(t), "employees")
 
 
 def update_from_join(spark: SparkSession, path: str) -> DataFrame:
+    """Close the open salaries of everyone ever in d005; writes the new salaries table."""
     t = salaried_tables(spark, path)
     return save_change(spark, t.salaries, changes.update_from_join(t), "salaries")
 
 
 def bulk_department_transfer(spark: SparkSession, path: str, src: int = 7, dst: int = 1) -> DataFrame:
-    """Move department 7 (the largest) into department 1 unless told otherwise."""
+    """Move department 7 (the largest) into department 1 unless told otherwise;
+    writes the new department_history table (opened rows = people moved)."""
     h = hourly_tables(spark, path)
     after = changes.bulk_department_transfer(h, src, dst)
     return save_change(spark, h.department_history, after, "department_history",
@@ -166,7 +173,8 @@ def bulk_department_transfer(spark: SparkSession, path: str, src: int = 7, dst:
 
 def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
                          percent: str = "5") -> DataFrame:
-    """A +5% adjustment for department 7 unless told otherwise."""
+    """A +5% rate adjustment for department 7 unless told otherwise; writes the
+    new pay_history table."""
     h = hourly_tables(spark, path)
     after = changes.bulk_rate_adjustment(h, department_id, percent)
     written = write_snapshot(spark, after, "pay_history")
