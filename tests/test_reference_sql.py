@@ -1,6 +1,8 @@
 """Each plan with reference SQL returns the same multiset of rows as DuckDB
 running that SQL over the same Parquet tables, on clean and dirty tables."""
 
+import os
+
 import pytest
 
 import oracle
@@ -28,6 +30,8 @@ CASES = sorted(_cases(), key=lambda c: c[1])
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, folder, mod, name):
     base = f"{data_dir}/{folder}"
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
     if mod is logs:
         tables = app_log(spark, base)
     elif name in HOURLY:

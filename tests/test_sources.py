@@ -99,3 +99,23 @@ def test_snapshot_never_overwrites(spark, tmp_path):
     path = sink_snapshot(df, str(tmp_path / "snap"))
     with pytest.raises(Exception):
         sink_snapshot(df, path)
+
+
+def test_csv_extracts_load_and_bad_values_fail(spark, tmp_path):
+    src = tmp_path / "csv"
+    src.mkdir()
+    # made-up CSV extracts for the test
+    (src / "departments.csv").write_text("dept_no,dept_name\nd001,Alpha\n")
+    (src / "employees.csv").write_text("emp_no,birth_date,first_name,last_name,gender,hire_date\n"
+                                       "1,1970-01-01,Ann,Lee,F,2000-01-01\n")
+    for name in ("dept_emp", "dept_manager"):
+        (src / f"{name}.csv").write_text("emp_no,dept_no,from_date,to_date\n1,d001,2000-01-01,9999-01-01\n")
+    (src / "titles.csv").write_text("emp_no,title,from_date,to_date\n1,Staff,2000-01-01,\n")
+    (src / "salaries.csv").write_text("emp_no,salary,from_date,to_date\n1,50000,2000-01-01,9999-01-01\n"
+                                      "1,-5,2001-01-01,9999-01-01\n")
+    summary = {r["table_name"]: tuple(r)[1:] for r in
+               loaders.load_hr_tables(spark, str(src), str(tmp_path / "out"), fmt="csv").collect()}
+    assert summary["salaries"] == (2, 1, 1) and summary["titles"] == (1, 0, 1)
+    (src / "salaries.csv").write_text("emp_no,salary,from_date,to_date\n1,lots,2000-01-01,9999-01-01\n")
+    with pytest.raises(Exception):
+        loaders.load_hr_tables(spark, str(src), str(tmp_path / "out2"), fmt="csv").collect()
