@@ -95,3 +95,16 @@ def test_no_department_key_shuffle_of_raw_rows(tables, shuffle_joins):
             if "Exchange hashpartitioning(dept_no" in line or "Exchange hashpartitioning(department_id" in line:
                 child = next(x for x in lines[i + 1:] if x.strip())
                 assert "partial_" in child, f"raw rows shuffled on a department key: {line.strip()}"
+
+
+def test_bucketed_storage_makes_roster_joins_shuffle_free(spark, tables, shuffle_joins, tmp_path):
+    import uuid
+
+    import oracle
+    from staffline.sources.storage import store_salaried
+    prefix = "t" + uuid.uuid4().hex[:8]
+    stored = store_salaried(spark, tables[0], str(tmp_path / "stored"), buckets=4, prefix=prefix)
+    df = reports.report_department_salary(stored)
+    assert "Exchange hashpartitioning(emp_no" not in _plan(df)
+    assert oracle.diff(oracle.rows_of_spark(df),
+                       oracle.rows_of_spark(reports.report_department_salary(tables[0]))) == ""
