@@ -252,3 +252,5 @@ def load_hourly_tables(spark: SparkSession, path: str, out_root: str | None = No
 roster_as_of = _salaried(timeline.roster_as_of)
 department_turnover = _salaried(timeline.department_turnover)
 salary_change_log = _salaried(timeline.salary_change_log)
+hourly_integrity_check = _hourly(integrity.hourly_integrity_check)
+rate_change_log = _hourly(timeline.rate_change_log)

@@ -24,14 +24,16 @@ AUDITED = ("dept_emp", "titles", "salaries")
 
 def audit_history(history: DataFrame, table_name: str, key: str = "emp_no", start: str = "from_date",
                   end: str = "to_date", open_end=OPEN_END) -> DataFrame:
-    """``table_name, emp_no, duplicate_rows, open_rows, zero_length_rows,
-    overlapping_pairs`` for every employee with a finding.  A null end counts
-    as unbounded for overlaps and not as open."""
+    """``table_name, <key>, duplicate_rows, open_rows, zero_length_rows,
+    overlapping_pairs`` for every key with a finding.  A null end counts as
+    unbounded for overlaps; it is open only when ``open_end`` is None (the
+    hourly model), otherwise open rows end on ``open_end``."""
     distinct_rows = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
     positive = F.col(end).isNull() | (F.col(end) > F.col(start))
+    is_open = F.col(end).isNull() if open_end is None else F.col(end) == F.lit(open_end)
     counts = (distinct_rows.groupBy(key)
               .agg((F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows"),
-                   F.count_if(F.col(end) == F.lit(open_end)).alias("open_rows"),
+                   F.count_if(is_open).alias("open_rows"),
                    F.count_if(F.col(start) == F.col(end)).alias("zero_length_rows"),
                    F.count_if(positive).alias("_n")))
     spans = distinct_rows.filter(positive)
@@ -81,3 +83,28 @@ WHERE c.duplicate_rows > 0 OR c.open_rows > 1 OR c.zero_length_rows > 0 OR coale
 
 
 HISTORY_INTEGRITY_CHECK_SQL = " UNION ALL ".join(_audit_sql(t) for t in AUDITED)
+
+
+def hourly_integrity_check(h) -> DataFrame:
+    """The same audit over the hourly model's department stints, where open
+    rows have a null end date."""
+    return audit_history(h.department_history, "department_history", key="business_entity_id",
+                         start="start_date", end="end_date", open_end=None)
+
+
+HOURLY_INTEGRITY_CHECK_SQL = """
+SELECT 'department_history' AS table_name, c.business_entity_id, c.duplicate_rows, c.open_rows, c.zero_length_rows,
+       coalesce(o.overlapping_pairs, 0) AS overlapping_pairs
+FROM (SELECT business_entity_id, count(*) - count(DISTINCT x) AS duplicate_rows,
+             count(DISTINCT x) FILTER (WHERE end_date IS NULL) AS open_rows,
+             count(DISTINCT x) FILTER (WHERE start_date = end_date) AS zero_length_rows
+      FROM (SELECT *, department_history AS x FROM department_history) GROUP BY business_entity_id) c
+LEFT JOIN (SELECT a.business_entity_id, count(*) AS overlapping_pairs
+           FROM (SELECT DISTINCT * FROM department_history) a
+           JOIN (SELECT DISTINCT * FROM department_history) b ON a.business_entity_id = b.business_entity_id AND a < b
+           WHERE (a.end_date IS NULL OR a.end_date > a.start_date) AND (b.end_date IS NULL OR b.end_date > b.start_date)
+             AND a.start_date < coalesce(b.end_date, DATE '9999-12-31')
+             AND b.start_date < coalesce(a.end_date, DATE '9999-12-31')
+           GROUP BY a.business_entity_id) o ON o.business_entity_id = c.business_entity_id
+WHERE c.duplicate_rows > 0 OR c.open_rows > 1 OR c.zero_length_rows > 0 OR coalesce(o.overlapping_pairs, 0) > 0
+"""

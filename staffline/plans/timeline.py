@@ -114,3 +114,30 @@ SELECT emp_no, from_date AS change_date, previous_salary, new_salary, new_salary
 FROM (SELECT d.*, (SELECT d2.new_salary FROM d d2 WHERE d2.emp_no = d.emp_no AND d2.from_date < d.from_date
                    ORDER BY d2.from_date DESC LIMIT 1) AS previous_salary FROM d)
 """
+
+
+def rate_change_log(h) -> DataFrame:
+    """Every day an hourly employee's rate changed: the newest rate that day
+    (greatest among same-day rows), the rate it replaced (greatest on the
+    latest earlier change day), and the change in percent (2 places, null
+    without a previous non-zero rate).  Rows are reduced to one per
+    (employee, day) before the window."""
+    rows = h.pay_history.select("business_entity_id", F.to_date("rate_change_date").alias("change_date"), "rate")
+    daily = rows.groupBy("business_entity_id", "change_date").agg(F.max("rate").alias("new_rate"))
+    previous = latest_before(rows, "business_entity_id", "change_date", "rate", "previous_rate")
+    change = F.col("new_rate") - F.col("previous_rate")
+    return (daily.join(previous, ["business_entity_id", "change_date"])
+            .select("business_entity_id", "change_date", "previous_rate", "new_rate",
+                    change.alias("change_amount"),
+                    exact_ratio(change * F.lit(1000000), F.col("previous_rate") * F.lit(10000), 2)
+                    .cast("decimal(38,2)").alias("change_pct")))
+
+
+RATE_CHANGE_LOG_SQL = """
+WITH d AS (SELECT business_entity_id, CAST(rate_change_date AS DATE) AS change_date, max(rate) AS new_rate
+           FROM pay_history GROUP BY 1, 2)
+SELECT business_entity_id, change_date, previous_rate, new_rate, new_rate - previous_rate AS change_amount,
+       CAST(round((new_rate - previous_rate) * 100 / nullif(previous_rate, 0), 2) AS DECIMAL(38,2)) AS change_pct
+FROM (SELECT d.*, (SELECT d2.new_rate FROM d d2 WHERE d2.business_entity_id = d.business_entity_id
+                   AND d2.change_date < d.change_date ORDER BY d2.change_date DESC LIMIT 1) AS previous_rate FROM d)
+"""

@@ -11,7 +11,8 @@ from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
 MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, timeline)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
-          "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment"}
+          "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
+          "rate_change_log"}
 ARGS = {"bulk_department_transfer": {"src": 7, "dst": 1},
         "bulk_rate_adjustment": {"department_id": 7, "percent": 5}}
 
