@@ -81,6 +81,51 @@ def current_roster(t, titles: bool = True, salaries: bool = True,
     return roster
 
 
+def roster_members(t, titles: bool = True, salary_group: Column | None = None,
+                   department: tuple[str, ...] = ("dept_name",)) -> DataFrame:
+    """The current roster summarised per (department name, employee[, group]),
+    without materialising its rows.
+
+    Each history is first aggregated per employee (open salaries: count, sum,
+    min, max; open titles: count, distinct titles, senior-title count; open
+    stints: count per department), so a key holding a large share of the
+    rows collapses map-side and every input shuffles at most one row per
+    employee (and department).  A roster row is one combination of an open
+    salary, title and stint, so per department and employee the roster has
+    ``salaries x titles x stints`` rows and a salary total of
+    ``salary_sum x titles x stints``.  ``salary_group`` splits the salary
+    side by a column expression (such as the year an open salary started).
+
+    Columns: the ``department`` columns, emp_no, hire_date, [group], rows,
+    salary_sum, salary_count, salary_min, salary_max and, with titles,
+    titles (distinct open titles) and senior_rows (roster rows whose title
+    starts with "Senior").
+    """
+    keys = ["emp_no"] + ([salary_group.alias("group")] if salary_group is not None else [])
+    pay = (open_rows(t.salaries).groupBy(*keys)
+           .agg(F.count("salary").alias("_sn"), F.count(F.lit(1)).alias("_sr"), F.sum("salary").alias("_ss"),
+                F.min("salary").alias("_lo"), F.max("salary").alias("_hi")))
+    stints = open_rows(t.dept_emp).groupBy("emp_no", "dept_no").agg(F.count(F.lit(1)).alias("_dn"))
+    members = t.employees.select("emp_no", "hire_date").join(pay, "emp_no").join(stints, "emp_no")
+    fan = F.col("_dn")
+    extra = []
+    if titles:
+        held = (open_rows(t.titles).groupBy("emp_no")
+                .agg(F.count(F.lit(1)).alias("_tn"), F.collect_set("title").alias("_titles"),
+                     F.count_if(F.lower(F.col("title")).startswith("senior")).alias("_ts")))
+        members = members.join(held, "emp_no")
+        fan = fan * F.col("_tn")
+        extra = [F.first("_titles").alias("titles"),
+                 F.sum(F.col("_sr") * F.col("_dn") * F.col("_ts")).alias("senior_rows")]
+    group = ["group"] if salary_group is not None else []
+    return (members.join(broadcast_if_small(t.departments), "dept_no")
+            .groupBy(*department, "emp_no", "hire_date", *group)
+            .agg(F.sum(F.col("_sr") * fan).alias("rows"),
+                 F.sum(F.col("_ss") * fan).alias("salary_sum"),
+                 F.sum(F.col("_sn") * fan).alias("salary_count"),
+                 F.min("_lo").alias("salary_min"), F.max("_hi").alias("salary_max"), *extra))
+
+
 def latest_before(history: DataFrame, key: str, order: str, value: str,
                   alias: str) -> DataFrame:
     """For each (key, order) present in ``history``: the value held just before.
@@ -200,6 +245,6 @@ def attach_total(df: DataFrame, name: str = "total_count") -> DataFrame:
 
 __all__ = [
     "CURRENT_ROSTER_CTE", "EMPLOYEE_COLUMNS", "attach_total", "change_summary", "consecutive_moves",
-    "current_roster", "insert_if_absent", "is_open", "latest_before", "open_condition",
+    "current_roster", "insert_if_absent", "roster_members", "is_open", "latest_before", "open_condition",
     "open_rows", "scd2_apply", "update_matching",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import as_of_date, contains_ci, fractional_years, is_open, whole_days
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
 from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
@@ -84,14 +84,12 @@ FROM cur
 
 
 def hr_employees_by_department(t) -> DataFrame:
-    """Per department: distinct current employees and the mean open salary,
-    aggregated per (department, employee) first, then per department."""
-    members = (current_roster(t, titles=False)
-               .groupBy("dept_no", "dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c")))
-    return (members.groupBy("dept_no", "dept_name")
+    """Per department: distinct current employees and the mean open salary over
+    the roster rows (titles play no part), from per-employee summaries."""
+    return (roster_members(t, titles=False, department=("dept_no", "dept_name"))
+            .groupBy("dept_no", "dept_name")
             .agg(F.count(F.lit(1)).alias("employee_count"),
-                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary")))
+                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary")))
 
 
 HR_EMPLOYEES_BY_DEPARTMENT_SQL = """

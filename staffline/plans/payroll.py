@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
 
 E = list(EMPLOYEE_COLUMNS)
@@ -91,16 +91,13 @@ FROM salaries s JOIN employees e ON e.emp_no = s.emp_no WHERE year(s.from_date)
 
 
 def payroll_department_avg_salary(t) -> DataFrame:
-    """Per department name: distinct current employees and open salary stats,
-    aggregated per (department, employee) first, then per department."""
-    members = (current_roster(t, titles=False)
-               .groupBy("dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
-                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo")))
-    return (members.groupBy("dept_name")
+    """Per department name: distinct current employees and open salary stats
+    over the roster rows (titles play no part), from per-employee summaries."""
+    return (roster_members(t, titles=False)
+            .groupBy("dept_name")
             .agg(F.count(F.lit(1)).alias("emp_count"),
-                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
-                 F.max("_hi").alias("max_salary"), F.min("_lo").alias("min_salary")))
+                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
+                 F.max("salary_max").alias("max_salary"), F.min("salary_min").alias("min_salary")))
 
 
 PAYROLL_DEPARTMENT_AVG_SALARY_SQL = """

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from staffline.functions import (
     as_of_date, completed_years, contains_ci, fractional_years, starts_with_ci, whole_days,
 )
-from staffline.operators.history import CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows
+from staffline.operators.history import (
+    CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows, roster_members,
+)
 from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
 
@@ -112,24 +114,18 @@ FROM cur c
 
 def perf_department_metrics(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per department: current headcount, salary stats, distinct current titles,
-    mean tenure in days (over roster rows), and current members who ever held
-    a senior title.  Aggregated per (department, employee) first."""
+    mean tenure in days over the roster rows, and current members who ever
+    held a senior title; from per-employee summaries."""
     seniors = (t.titles.filter(starts_with_ci("title", "Senior")).select("emp_no").distinct()
                .withColumn("_senior", F.lit(True)))
     days = whole_days(as_of_date(as_of), "hire_date")
-    members = (current_roster(t)
-               .join(seniors, "emp_no", "left")
-               .groupBy("dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
-                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo"),
-                    F.collect_set("title").alias("_titles"), F.sum(days).alias("_days"),
-                    F.count(F.lit(1)).alias("_rows"), F.max("_senior").alias("_senior")))
-    return (members.groupBy("dept_name")
+    return (roster_members(t).join(seniors, "emp_no", "left")
+            .groupBy("dept_name")
             .agg(F.count(F.lit(1)).alias("employee_count"),
-                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
-                 F.max("_hi").alias("max_salary"), F.min("_lo").alias("min_salary"),
-                 distinct_across("_titles").cast("long").alias("title_diversity"),
-                 (F.sum("_days") / F.sum("_rows")).cast("double").alias("avg_tenure_days"),
+                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
+                 F.max("salary_max").alias("max_salary"), F.min("salary_min").alias("min_salary"),
+                 distinct_across("titles").cast("long").alias("title_diversity"),
+                 (F.sum(F.col("rows") * days) / F.sum("rows")).cast("double").alias("avg_tenure_days"),
                  F.count_if(F.col("_senior")).alias("senior_employees")))
 
 
@@ -174,21 +170,17 @@ FROM cur c ORDER BY years_of_service DESC
 
 
 def perf_department_comparison(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per department: headcount, mean salary and service, current senior staff,
-    distinct titles ever held by anyone ever in it, and the salary range."""
-    days = whole_days(as_of_date(as_of), "hire_date")
-    members = (current_roster(t)
-               .groupBy("dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
-                    F.max("salary").alias("_hi"), F.min("salary").alias("_lo"),
-                    F.sum(days / F.lit(365.0)).alias("_years"), F.count(F.lit(1)).alias("_rows"),
-                    F.max(starts_with_ci("title", "Senior")).alias("_senior")))
-    main = (members.groupBy("dept_name")
+    """Per department: headcount, mean salary and service over the roster rows,
+    current senior staff, distinct titles ever held by anyone ever in it, and
+    the salary range; from per-employee summaries."""
+    years = whole_days(as_of_date(as_of), "hire_date") / F.lit(365.0)
+    main = (roster_members(t)
+            .groupBy("dept_name")
             .agg(F.count(F.lit(1)).alias("employee_count"),
-                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
-                 (F.sum("_years") / F.sum("_rows")).cast("double").alias("avg_years_of_service"),
-                 F.count_if(F.col("_senior")).alias("senior_employee_count"),
-                 (F.max("_hi") - F.min("_lo")).alias("salary_range")))
+                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
+                 (F.sum(F.col("rows") * years) / F.sum("rows")).cast("double").alias("avg_years_of_service"),
+                 F.count_if(F.col("senior_rows") > 0).alias("senior_employee_count"),
+                 (F.max("salary_max") - F.min("salary_min")).alias("salary_range")))
     people = t.dept_emp.select("emp_no", "dept_no").distinct().join(broadcast_if_small(t.departments), "dept_no")
     held = t.titles.select("emp_no", "title").distinct()
     roles = (people.join(held, "emp_no").select("dept_name", "title").distinct()
@@ -239,17 +231,14 @@ WHERE c.salary > dm.dept_avg_salary ORDER BY salary_above_dept_avg DESC
 
 def perf_annual_summary(t) -> DataFrame:
     """Per start year of the open salary and department: headcount, mean salary,
-    distinct titles and senior title rows; per employee first, then per group."""
-    members = (current_roster(t)
-               .groupBy(F.year("salary_from_date").alias("year"), "dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
-                    F.collect_set("title").alias("_titles"),
-                    F.count_if(starts_with_ci("title", "Senior")).alias("_senior_rows")))
-    return (members.groupBy("year", "dept_name")
+    distinct titles and senior title rows; from per-employee summaries with
+    the salary side split by start year."""
+    return (roster_members(t, salary_group=F.year("from_date"))
+            .groupBy(F.col("group").alias("year"), "dept_name")
             .agg(F.count(F.lit(1)).alias("total_employees"),
-                 (F.sum("_s") / F.sum("_c")).cast("double").alias("avg_salary"),
-                 distinct_across("_titles").cast("long").alias("title_count"),
-                 F.sum("_senior_rows").cast("long").alias("senior_positions"))
+                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
+                 distinct_across("titles").cast("long").alias("title_count"),
+                 F.sum("senior_rows").cast("long").alias("senior_positions"))
             .orderBy(F.desc("year"), "dept_name"))
 
 

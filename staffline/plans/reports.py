@@ -11,7 +11,7 @@ from staffline.functions import (
     OPEN_END, as_of_date, contains_ci, exact_mean, is_open, round_half_away, whole_days,
 )
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
 from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
@@ -40,19 +40,15 @@ def report_department_salary(t) -> DataFrame:
     rounded half away from zero to cents (exact integer arithmetic), salary
     range and distinct current titles; highest mean first.
 
-    Two-level aggregation: first per (department, employee), which the
-    roster's ``emp_no`` partitioning already satisfies (no shuffle), then per
-    department over those partial results (a tiny shuffle)."""
-    members = (current_roster(t)
-               .groupBy("dept_name", "emp_no")
-               .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c"),
-                    F.min("salary").alias("_lo"), F.max("salary").alias("_hi"),
-                    F.collect_set("title").alias("_titles")))
-    return (members.groupBy("dept_name")
+    Built from per-employee summaries of each history (``roster_members``),
+    so the roster's rows are never materialised and a hot employee is one
+    row per input; the department step shuffles one small row per group."""
+    return (roster_members(t)
+            .groupBy("dept_name")
             .agg(F.count(F.lit(1)).alias("employee_count"),
-                 F.sum("_s").alias("_total"), F.sum("_c").alias("_n"),
-                 F.min("_lo").alias("min_salary"), F.max("_hi").alias("max_salary"),
-                 distinct_across("_titles").cast("long").alias("title_count"))
+                 F.sum("salary_sum").alias("_total"), F.sum("salary_count").alias("_n"),
+                 F.min("salary_min").alias("min_salary"), F.max("salary_max").alias("max_salary"),
+                 distinct_across("titles").cast("long").alias("title_count"))
             .select("dept_name", "employee_count",
                     exact_mean("_total", "_n", 2).cast("decimal(16,2)").alias("avg_salary"),
                     "min_salary", "max_salary", "title_count")

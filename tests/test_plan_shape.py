@@ -79,11 +79,14 @@ def _initial_plan(df) -> str:
 def test_department_rollup_reuses_employee_partitioning(tables, shuffle_joins):
     lines = _plan(reports.report_department_salary(tables[0])).split("\n")
     exchanges = [line for line in lines if "Exchange hashpartitioning" in line]
-    assert any("emp_no" in line for line in exchanges)
-    assert not any("dept_no" in line for line in exchanges)  # departments are broadcast after the check
-    member_agg = next(i for i, line in enumerate(lines) if "keys=[dept_name" in line and "emp_no" in line)
-    below = next(line for line in lines[member_agg + 1:] if "Aggregate" not in line)
-    assert "Exchange" not in below  # per-employee step needs no shuffle of its own
+    assert any("hashpartitioning(emp_no" in line for line in exchanges)
+    assert not any("hashpartitioning(dept_no" in line for line in exchanges)  # departments are broadcast
+    member_agg = next(i for i, line in enumerate(lines)
+                      if "Aggregate(" in line and "dept_name" in line and "emp_no" in line)
+    below = next(line for line in lines[member_agg + 1:] if "Aggregate" not in line and "Sort [" not in line)
+    assert "Exchange" not in below  # the per-employee step needs no shuffle of its own
+    dept_agg = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(dept_name" in line)
+    assert "partial_" in lines[dept_agg + 1]  # only partial per-department results move
 
 
 def test_no_department_key_shuffle_of_raw_rows(tables, shuffle_joins):
