@@ -199,3 +199,19 @@ def test_name_or_department_search_with_closed_stints(spark):
     now = {(r["emp_no"], r["dept_name"]) for r in hr.hr_search_name_or_dept(t).collect()}
     ever = {(r["emp_no"], r["dept_name"]) for r in hr.hr_search_name_or_dept(t, current_only=False).collect()}
     assert now == {(2, "Gamma")} and ever == {(1, "Gamma"), (2, "Gamma")}
+
+
+def test_staff_search_filters_and_pages(spark):
+    ts = dt.datetime(2020, 1, 1)
+    people = [(i, f"Ann{i}", "Lee" if i % 2 else "Ray") for i in range(1, 8)]
+    staff = [(i, "Fitter", D(2010, 1, 1), 1, 1) for i in range(1, 8)]
+    stints = [(i, 1 if i < 5 else 2, 1, D(2010, 1, 1), None, ts) for i in range(1, 8)]
+    h = hourly(spark, person=people, employee=staff, department=[(1, "Assembly"), (2, "Tooling")],
+               department_history=stints)
+    page = org.org_employee_search(h, name="lee", department="ASSEM", page=2, page_size=1).collect()
+    assert [(r["business_entity_id"], r["total_count"], r["total_pages"]) for r in page] == [(3, 2, 2)]
+    everyone = org.org_employee_search(h, page=1, page_size=20).collect()
+    assert len(everyone) == 7 and {r["total_pages"] for r in everyone} == {1}
+    assert org.org_employee_search(h, name="zzz").collect() == []
+    only = org.org_employee_analysis(h, department_id=2).collect()
+    assert sorted(r["business_entity_id"] for r in only) == [5, 6, 7]
