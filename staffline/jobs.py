@@ -201,6 +201,8 @@ log_slow_requests = _logged(logs.log_slow_requests)
 log_slow_statements = _logged(logs.log_slow_statements)
 log_statement_stats = _logged(logs.log_statement_stats)
 log_interval_stats = _logged(logs.log_interval_stats)
+log_shipping_quality = _logged(logs.log_shipping_quality)
+service_hourly_load = _logged(logs.service_hourly_load)
 
 
 # container log, streaming (each call runs the stream to the end of the

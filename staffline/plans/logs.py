@@ -328,3 +328,66 @@ SELECT time_bucket(INTERVAL 60 MINUTE, logged_at) AS window_start,
 FROM n WHERE logged_at >= TIMESTAMP '2026-02-07 00:00:00' AND logged_at < TIMESTAMP '2026-03-09 00:00:00'
 GROUP BY 1, 3
 """
+
+
+def log_shipping_quality(log: DataFrame) -> DataFrame:
+    """Per container: lines stored, distinct lines (by offset), re-shipped
+    copies, the offset range, and offsets missing inside it (lines the
+    collector never delivered).  Distinct offsets are counted from a
+    map-side combined (container, offset) aggregate."""
+    per_line = log.groupBy("container", "log_offset").agg(F.count(F.lit(1)).alias("_copies"))
+    return (per_line.groupBy("container")
+            .agg(F.sum("_copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"),
+                 F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"))
+            .select("container", "lines", "distinct_lines",
+                    (F.col("lines") - F.col("distinct_lines")).alias("reshipped_copies"),
+                    "first_offset", "last_offset",
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_lines"))
+                    .alias("missing_offsets")))
+
+
+LOG_SHIPPING_QUALITY_SQL = """
+SELECT container, count(*) AS lines, count(DISTINCT log_offset) AS distinct_lines,
+       count(*) - count(DISTINCT log_offset) AS reshipped_copies,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       max(log_offset) - min(log_offset) + 1 - count(DISTINCT log_offset) AS missing_offsets
+FROM app_log GROUP BY container
+"""
+
+
+def service_hourly_load(log: DataFrame) -> DataFrame:
+    """Per service and hour: requests, failures and mean request latency from
+    the service's request lines, with the statements its database connection
+    ran and their total time.  The service is named as the database names its
+    application (the service name in lower case); hours are UTC, aligned to
+    the epoch.  Each side is aggregated per (service, hour) before the join,
+    which keeps every hour seen on either side."""
+    requests = (request_rows(log)
+                .groupBy(F.lower("service").alias("service"), F.window("ts", "1 hour").start.alias("hour"))
+                .agg(F.count(F.lit(1)).alias("requests"),
+                     F.count_if(F.col("status") != 200).alias("failures"),
+                     F.avg("duration_ms").alias("mean_request_ms")))
+    statements = (statement_rows(log)
+                  .groupBy(F.col("application").alias("service"),
+                           F.window("logged_at", "1 hour").start.alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("statements"), F.sum("duration_ms").alias("statement_ms")))
+    return (requests.join(statements, ["service", "hour"], "full")
+            .select("service", "hour",
+                    F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+                    F.coalesce("failures", F.lit(0)).cast("long").alias("failures"), "mean_request_ms",
+                    F.coalesce("statements", F.lit(0)).cast("long").alias("statements"),
+                    F.coalesce("statement_ms", F.lit(0.0)).alias("statement_ms")))
+
+
+SERVICE_HOURLY_LOAD_SQL = "WITH" + REQUEST_ROWS_CTE + "," + STATEMENT_ROWS_CTE + """,
+rq AS (SELECT lower(service) AS service, CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour, count(*) AS requests,
+              count(*) FILTER (WHERE status <> 200) AS failures, avg(duration_ms) AS mean_request_ms
+       FROM r GROUP BY 1, 2),
+st AS (SELECT application AS service, date_trunc('hour', logged_at) AS hour, count(*) AS statements,
+              sum(duration_ms) AS statement_ms
+       FROM s GROUP BY 1, 2)
+SELECT coalesce(rq.service, st.service) AS service, coalesce(rq.hour, st.hour) AS hour,
+       coalesce(requests, 0) AS requests, coalesce(failures, 0) AS failures, mean_request_ms,
+       coalesce(statements, 0) AS statements, coalesce(statement_ms, 0.0) AS statement_ms
+FROM rq FULL JOIN st ON rq.service = st.service AND rq.hour = st.hour
+"""
