@@ -111,3 +111,14 @@ def test_bucketed_storage_makes_roster_joins_shuffle_free(spark, tables, shuffle
     assert "Exchange hashpartitioning(emp_no" not in _plan(df)
     assert oracle.diff(oracle.rows_of_spark(df),
                        oracle.rows_of_spark(reports.report_department_salary(tables[0]))) == ""
+
+
+def test_broadcast_hint_only_within_the_row_bound(spark, tables, shuffle_joins):
+    from staffline.operators.relational import broadcast_if_small
+    salaries, employees = tables[0].salaries, tables[0].employees
+    beyond = salaries.join(broadcast_if_small(employees, max_rows=10), "emp_no")
+    assert "BroadcastExchange" not in _plan(beyond)  # more rows than the bound: shuffle join
+    within = salaries.join(broadcast_if_small(employees, max_rows=10_000_000), "emp_no")
+    assert "BroadcastExchange" in _plan(within)
+    per_dept = broadcast_if_small(tables[0].dept_emp.groupBy("dept_no").count(), materialize=True)
+    assert "BroadcastExchange" in _plan(tables[0].dept_emp.join(per_dept, "dept_no"))
