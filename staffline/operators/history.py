@@ -58,9 +58,11 @@ def current_roster(t, titles: bool = True, salaries: bool = True,
     joins share the key, so each input is shuffled once and the joins run in
     the same stage; the department table is broadcast after a row-count
     check, so the roster keeps its ``emp_no`` partitioning (a shuffle on the
-    dozen department keys would funnel it into a dozen tasks).  Columns: the six employee columns, then ``salary,
-    salary_from_date, salary_to_date``, ``title, title_from_date`` and
-    ``dept_no, dept_from_date, dept_name`` as chosen.
+    dozen department keys would funnel it into a dozen tasks).
+
+    Columns: the six employee columns, then ``salary, salary_from_date,
+    salary_to_date``, ``title, title_from_date`` and ``dept_no,
+    dept_from_date, dept_name`` as chosen.
     """
     roster = t.employees
     if salaries:
