@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, exact_ratio
-from staffline.operators.history import latest_before
 from staffline.operators.relational import broadcast_if_small
 
 
@@ -98,8 +97,8 @@ def salary_change_log(t) -> DataFrame:
     previous non-zero salary).  Rows are reduced to one per (employee, day)
     before the window, so an employee with very many rows stays cheap."""
     daily = t.salaries.groupBy("emp_no", "from_date").agg(F.max("salary").alias("new_salary"))
-    previous = latest_before(t.salaries, "emp_no", "from_date", "salary", "previous_salary")
-    return (daily.join(previous, ["emp_no", "from_date"])
+    earlier = Window.partitionBy("emp_no").orderBy("from_date")
+    return (daily.withColumn("previous_salary", F.lag("new_salary").over(earlier))
             .select("emp_no", F.col("from_date").alias("change_date"), "previous_salary", "new_salary",
                     (F.col("new_salary") - F.col("previous_salary")).alias("change_amount"),
                     exact_ratio((F.col("new_salary") - F.col("previous_salary")) * 100, "previous_salary", 2)
@@ -122,11 +121,11 @@ def rate_change_log(h) -> DataFrame:
     latest earlier change day), and the change in percent (2 places, null
     without a previous non-zero rate).  Rows are reduced to one per
     (employee, day) before the window."""
-    rows = h.pay_history.select("business_entity_id", F.to_date("rate_change_date").alias("change_date"), "rate")
-    daily = rows.groupBy("business_entity_id", "change_date").agg(F.max("rate").alias("new_rate"))
-    previous = latest_before(rows, "business_entity_id", "change_date", "rate", "previous_rate")
+    daily = (h.pay_history.groupBy("business_entity_id", F.to_date("rate_change_date").alias("change_date"))
+             .agg(F.max("rate").alias("new_rate")))
+    earlier = Window.partitionBy("business_entity_id").orderBy("change_date")
     change = F.col("new_rate") - F.col("previous_rate")
-    return (daily.join(previous, ["business_entity_id", "change_date"])
+    return (daily.withColumn("previous_rate", F.lag("new_rate").over(earlier))
             .select("business_entity_id", "change_date", "previous_rate", "new_rate",
                     change.alias("change_amount"),
                     exact_ratio(change * F.lit(1000000), F.col("previous_rate") * F.lit(10000), 2)
