@@ -15,10 +15,12 @@ from staffline.operators.history import (
 E = list(EMPLOYEE_COLUMNS)
 
 
-def payroll_salary_by_employee(t, emp_no: int = 10001) -> DataFrame:
-    """One employee's current roster rows with the open salary's validity dates."""
+def payroll_salary_by_employee(t, emp_no: int = 10001, all_columns: bool = False) -> DataFrame:
+    """One employee's current roster rows with the open salary's validity dates
+    (``all_columns`` returns every employee column instead of the name)."""
+    person = E if all_columns else ["emp_no", "first_name", "last_name"]
     return (current_roster(t).filter(F.col("emp_no") == F.lit(emp_no))
-            .select("emp_no", "first_name", "last_name", "salary",
+            .select(*person, "salary",
                     F.col("salary_from_date").alias("from_date"), F.col("salary_to_date").alias("to_date"),
                     "dept_name", "title"))
 

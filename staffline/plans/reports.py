@@ -35,21 +35,25 @@ FROM cur ORDER BY emp_no, dept_name, title, salary LIMIT 1000
 """
 
 
-def report_department_salary(t) -> DataFrame:
+def report_department_salary(t, with_dept_id: bool = False) -> DataFrame:
     """Flagship: per department, distinct current employees, mean open salary
     rounded half away from zero to cents (exact integer arithmetic), salary
     range and distinct current titles; highest mean first.
 
     Built from per-employee summaries of each history (``roster_members``),
     so the roster's rows are never materialised and a hot employee is one
-    row per input; the department step shuffles one small row per group."""
-    return (roster_members(t)
-            .groupBy("dept_name")
+    row per input; the department step shuffles one small row per group.
+    ``with_dept_id`` groups by department number and name and returns the
+    number as ``dept_id`` first."""
+    department = ("dept_no", "dept_name") if with_dept_id else ("dept_name",)
+    ids = [F.col("dept_no").alias("dept_id")] if with_dept_id else []
+    return (roster_members(t, department=department)
+            .groupBy(*department)
             .agg(F.count(F.lit(1)).alias("employee_count"),
                  F.sum("salary_sum").alias("_total"), F.sum("salary_count").alias("_n"),
                  F.min("salary_min").alias("min_salary"), F.max("salary_max").alias("max_salary"),
                  distinct_across("titles").cast("long").alias("title_count"))
-            .select("dept_name", "employee_count",
+            .select(*ids, "dept_name", "employee_count",
                     exact_mean("_total", "_n", 2).cast("decimal(16,2)").alias("avg_salary"),
                     "min_salary", "max_salary", "title_count")
             .orderBy(F.desc("avg_salary")))
@@ -140,12 +144,15 @@ GROUP BY t.title ORDER BY avg_salary DESC
 """
 
 
-def report_long_tenure(t, as_of: str = DEFAULT_AS_OF, min_days: int = 3650) -> DataFrame:
+def report_long_tenure(t, as_of: str = DEFAULT_AS_OF, min_days: int = 3650,
+                       with_personal: bool = False) -> DataFrame:
     """Employees (leavers included) with tenure over ``min_days`` and at least one
     title and stint, with distinct titles and departments ever held.  Each
-    history is aggregated per employee before the join (no fan-out)."""
+    history is aggregated per employee before the join (no fan-out).
+    ``with_personal`` adds birth_date and gender after the names."""
     tenure = whole_days(as_of_date(as_of), "hire_date")
-    people = t.employees.select("emp_no", "first_name", "last_name", "hire_date",
+    personal = ["birth_date", "gender"] if with_personal else []
+    people = t.employees.select("emp_no", "first_name", "last_name", *personal, "hire_date",
                                 tenure.alias("tenure_days")).filter(F.col("tenure_days") > min_days)
     titles = t.titles.groupBy("emp_no").agg(F.count_distinct("title").alias("number_of_titles"))
     depts = t.dept_emp.groupBy("emp_no").agg(F.count_distinct("dept_no").alias("number_of_departments"))

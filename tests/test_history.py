@@ -215,3 +215,18 @@ def test_staff_search_filters_and_pages(spark):
     assert org.org_employee_search(h, name="zzz").collect() == []
     only = org.org_employee_analysis(h, department_id=2).collect()
     assert sorted(r["business_entity_id"] for r in only) == [5, 6, 7]
+
+
+def test_dialect_variants_add_columns_only(spark, data_dir):
+    from staffline.sources.tables import salaried_tables
+    t = salaried_tables(spark, f"{data_dir}/sf0.001")
+    base = reports.report_department_salary(t)
+    with_id = reports.report_department_salary(t, with_dept_id=True)
+    assert with_id.columns == ["dept_id"] + base.columns
+    assert sorted(tuple(r)[1:] for r in with_id.collect()) == sorted(tuple(r) for r in base.collect())
+    wide = reports.report_long_tenure(t, with_personal=True)
+    assert wide.drop("birth_date", "gender").columns == reports.report_long_tenure(t).columns
+    assert wide.count() == reports.report_long_tenure(t).count()
+    from staffline.plans import payroll
+    assert payroll.payroll_salary_by_employee(t, all_columns=True).columns[:6] == [
+        "emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
