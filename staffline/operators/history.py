@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, is_open
-from staffline.operators.relational import broadcast_if_small
+from staffline.operators.relational import broadcast_if_small, narrow_to_keys, small_or_none
 
 # The current roster (every combination of an employee's open title, salary and
 # stint, with the stint's department) as reference SQL over the raw tables.
@@ -49,8 +49,16 @@ def open_rows(history: DataFrame, end: str = "to_date", open_end=OPEN_END) -> Da
     return history.filter(open_condition(end, open_end))
 
 
+def selected_keys(people: DataFrame):
+    """For a selected subset of employees: a function narrowing any table to
+    their ``emp_no`` by a broadcast semi-join when the subset passes the size
+    check (identity otherwise)."""
+    return narrow_to_keys(small_or_none(people.select("emp_no").distinct(), materialize=True))
+
+
 def current_roster(t, titles: bool = True, salaries: bool = True,
-                   departments: bool = True) -> DataFrame:
+                   departments: bool = True, people: DataFrame | None = None,
+                   narrow=None) -> DataFrame:
     """Employees joined to the open rows of the chosen histories.
 
     Each join is an inner join on ``emp_no``, so someone lacking an open row in
@@ -60,24 +68,30 @@ def current_roster(t, titles: bool = True, salaries: bool = True,
     check, so the roster keeps its ``emp_no`` partitioning (a shuffle on the
     dozen department keys would funnel it into a dozen tasks).
 
+    ``people`` (a filtered ``employees``) limits the roster to those
+    employees; when they are few, each history is narrowed to them first
+    (``narrow`` passes an existing ``selected_keys`` result to reuse).
+
     Columns: the six employee columns, then ``salary, salary_from_date,
     salary_to_date``, ``title, title_from_date`` and ``dept_no,
     dept_from_date, dept_name`` as chosen.
     """
-    roster = t.employees
+    roster = t.employees if people is None else people
+    if narrow is None:
+        narrow = (lambda df: df) if people is None else selected_keys(people)
     if salaries:
         roster = roster.join(
-            open_rows(t.salaries).select(
+            open_rows(narrow(t.salaries)).select(
                 "emp_no", "salary", F.col("from_date").alias("salary_from_date"),
                 F.col("to_date").alias("salary_to_date")),
             "emp_no")
     if titles:
         roster = roster.join(
-            open_rows(t.titles).select("emp_no", "title", F.col("from_date").alias("title_from_date")),
+            open_rows(narrow(t.titles)).select("emp_no", "title", F.col("from_date").alias("title_from_date")),
             "emp_no")
     if departments:
         roster = (roster
-                  .join(open_rows(t.dept_emp).select(
+                  .join(open_rows(narrow(t.dept_emp)).select(
                       "emp_no", "dept_no", F.col("from_date").alias("dept_from_date")), "emp_no")
                   .join(broadcast_if_small(t.departments), "dept_no"))
     return roster
@@ -247,6 +261,6 @@ def attach_total(df: DataFrame, name: str = "total_count") -> DataFrame:
 
 __all__ = [
     "CURRENT_ROSTER_CTE", "EMPLOYEE_COLUMNS", "attach_total", "change_summary", "consecutive_moves",
-    "current_roster", "insert_if_absent", "roster_members", "is_open", "latest_before", "open_condition",
+    "current_roster", "insert_if_absent", "roster_members", "selected_keys", "is_open", "latest_before", "open_condition",
     "open_rows", "scd2_apply", "update_matching",
 ]

@@ -12,6 +12,27 @@ from staffline.session import work_root
 BROADCAST_ROWS = 100_000
 
 
+def small_or_none(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = False) -> DataFrame | None:
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else
+    None (see ``broadcast_if_small``)."""
+    if materialize:
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return None
+
+
+def narrow_to_keys(keys: DataFrame | None):
+    """A function restricting a table to the rows whose key columns appear in
+    ``keys`` (a small, already broadcast table from ``small_or_none``) by a
+    broadcast semi-join, so a selective search never shuffles whole tables;
+    with no small key set it returns tables unchanged."""
+    if keys is None:
+        return lambda df: df
+    return lambda df: df.join(keys, keys.columns, "left_semi")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows``
     rows; otherwise return it unchanged so Spark plans a shuffle join.
@@ -24,9 +45,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, materializ
     if materialize:
         work_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    small = small_or_none(df, max_rows)
+    return df if small is None else small
 
 
 def distinct_across(sets: str | Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, as_of_date, contains_ci
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, consecutive_moves, current_roster, open_rows,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, consecutive_moves, current_roster, open_rows, selected_keys,
 )
 from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
@@ -25,12 +25,12 @@ def admin_employee_search(t, first: str = "ar", last: str = "son", salary_over:
                           hired_after_year: int = 1990) -> DataFrame:
     """Distinct roster rows matching a name fragment, above a salary and hired
     after a year, with title rows held and the all-time top salary."""
-    top = t.salaries.groupBy("emp_no").agg(F.max("salary").alias("highest_salary"))
-    keep = ((contains_ci("first_name", first) | contains_ci("last_name", last))
-            & (F.col("salary") > F.lit(salary_over))
-            & (F.col("hire_date") >= F.lit(dt.date(hired_after_year + 1, 1, 1))))
-    return (current_roster(t).filter(keep)
-            .join(title_rows_held(t), "emp_no", "left")
+    people = t.employees.filter((contains_ci("first_name", first) | contains_ci("last_name", last))
+                                & (F.col("hire_date") >= F.lit(dt.date(hired_after_year + 1, 1, 1))))
+    narrow = selected_keys(people)
+    top = narrow(t.salaries).groupBy("emp_no").agg(F.max("salary").alias("highest_salary"))
+    return (current_roster(t, people=people, narrow=narrow).filter(F.col("salary") > F.lit(salary_over))
+            .join(title_rows_held(t, narrow), "emp_no", "left")
             .join(top, "emp_no", "left")
             .select("emp_no", "first_name", "last_name", "hire_date", "title", "salary", "dept_name",
                     F.coalesce("role_changes", F.lit(0)).cast("long").alias("role_changes"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import as_of_date, contains_ci, fractional_years, is_open, whole_days
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
+    CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members, selected_keys,
 )
 from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
@@ -19,12 +19,15 @@ E = list(EMPLOYEE_COLUMNS)
 
 def hr_search_by_hire_date(t, hire_date: str = "1990-01-15") -> DataFrame:
     """Everyone hired on one day with each combination of open title, open
-    salary and open stint; a missing part is a single null (left joins)."""
+    salary and open stint; a missing part is a single null (left joins).
+    When few people were hired that day, each history is narrowed to them by
+    a broadcast semi-join before the joins."""
     day = dt.date.fromisoformat(hire_date)
     hired = t.employees.filter(F.col("hire_date") == F.lit(day))
-    titles = open_rows(t.titles).select("emp_no", "title")
-    salaries = open_rows(t.salaries).select("emp_no", "salary")
-    stints = (open_rows(t.dept_emp).select("emp_no", "dept_no")
+    narrow = selected_keys(hired)
+    titles = open_rows(narrow(t.titles)).select("emp_no", "title")
+    salaries = open_rows(narrow(t.salaries)).select("emp_no", "salary")
+    stints = (open_rows(narrow(t.dept_emp)).select("emp_no", "dept_no")
               .join(broadcast_if_small(t.departments), "dept_no", "left").select("emp_no", "dept_name"))
     return (hired.join(titles, "emp_no", "left")
             .join(salaries, "emp_no", "left")
@@ -54,7 +57,7 @@ def hr_search_name_or_dept(t, first: str = "Geo", last: str = "son", dept: str =
     employees scan, open ``dept`` stints on the stint scan), so only matching
     rows reach the joins and the final de-duplication."""
     named = t.employees.filter(contains_ci("first_name", first) | contains_ci("last_name", last))
-    by_name = named.join(t.dept_emp.select("emp_no", "dept_no"), "emp_no")
+    by_name = named.join(selected_keys(named)(t.dept_emp).select("emp_no", "dept_no"), "emp_no")
     in_dept = F.col("dept_no") == F.lit(dept)
     current = t.dept_emp.filter(is_open() & in_dept if current_only else in_dept).select("emp_no", "dept_no")
     by_dept = current.join(t.employees, "emp_no")

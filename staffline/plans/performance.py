@@ -17,20 +17,26 @@ from staffline.functions import (
     as_of_date, completed_years, contains_ci, fractional_years, starts_with_ci, whole_days,
 )
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows, roster_members,
+    CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows, roster_members, selected_keys,
 )
 from staffline.operators.relational import broadcast_if_small, distinct_across
 from staffline.plans import DEFAULT_AS_OF
 
 
-def distinct_titles_held(t) -> DataFrame:
-    """``emp_no, role_changes``: distinct title values over all title rows."""
-    return t.titles.groupBy("emp_no").agg(F.count_distinct("title").alias("role_changes"))
+def _same(df: DataFrame) -> DataFrame:
+    return df
 
 
-def title_rows_held(t) -> DataFrame:
-    """``emp_no, role_changes``: number of title rows, repeats included."""
-    return t.titles.groupBy("emp_no").agg(F.count(F.lit(1)).alias("role_changes"))
+def distinct_titles_held(t, narrow=_same) -> DataFrame:
+    """``emp_no, role_changes``: distinct title values over all title rows
+    (of the employees ``narrow`` keeps)."""
+    return narrow(t.titles).groupBy("emp_no").agg(F.count_distinct("title").alias("role_changes"))
+
+
+def title_rows_held(t, narrow=_same) -> DataFrame:
+    """``emp_no, role_changes``: number of title rows, repeats included (of the
+    employees ``narrow`` keeps)."""
+    return narrow(t.titles).groupBy("emp_no").agg(F.count(F.lit(1)).alias("role_changes"))
 
 
 def department_mean_over_members(t) -> DataFrame:
@@ -254,9 +260,10 @@ def perf_search_by_name_and_year(t, first: str = "John", last: str = "Smith", ye
     """Roster rows hired in ``year`` where either name matches, with distinct
     titles ever held.  The year is a date range pushed to the scan."""
     hired = (F.col("hire_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("hire_date") < F.lit(dt.date(year + 1, 1, 1)))
-    return (current_roster(t)
-            .filter(hired & (contains_ci("first_name", first) | contains_ci("last_name", last)))
-            .join(distinct_titles_held(t), "emp_no", "left")
+    people = t.employees.filter(hired & (contains_ci("first_name", first) | contains_ci("last_name", last)))
+    narrow = selected_keys(people)
+    return (current_roster(t, people=people, narrow=narrow)
+            .join(distinct_titles_held(t, narrow), "emp_no", "left")
             .select("emp_no", "first_name", "last_name", "hire_date", "title", "dept_name", "salary",
                     F.year("hire_date").alias("hire_year"),
                     F.coalesce("role_changes", F.lit(0)).cast("long").alias("role_changes")))
@@ -277,8 +284,9 @@ def perf_search_by_year(t, year: int = 1990) -> DataFrame:
     number of distinct salary amounts they ever had."""
     hired = t.employees.filter((F.col("hire_date") >= F.lit(dt.date(year, 1, 1)))
                                & (F.col("hire_date") < F.lit(dt.date(year + 1, 1, 1))))
-    titles = open_rows(t.titles).select("emp_no", "title").distinct()
-    amounts = t.salaries.groupBy("emp_no").agg(F.count_distinct("salary").alias("salary_changes"))
+    narrow = selected_keys(hired)
+    titles = open_rows(narrow(t.titles)).select("emp_no", "title").distinct()
+    amounts = narrow(t.salaries).groupBy("emp_no").agg(F.count_distinct("salary").alias("salary_changes"))
     return (hired.join(titles, "emp_no").join(amounts, "emp_no")
             .select("emp_no", "first_name", "last_name", "title",
                     F.year("hire_date").alias("hire_year"), "salary_changes"))

@@ -236,9 +236,10 @@ WHERE salary BETWEEN 60000 AND 80000 ORDER BY salary DESC
 
 
 def report_search_by_name(t, first: str = "John", last: str = "Smith") -> DataFrame:
-    """Roster rows where either name contains its text, by last then first name."""
-    return (current_roster(t)
-            .filter(contains_ci("first_name", first) | contains_ci("last_name", last))
+    """Roster rows where either name contains its text, by last then first name
+    (the histories are narrowed to the matching people when they are few)."""
+    people = t.employees.filter(contains_ci("first_name", first) | contains_ci("last_name", last))
+    return (current_roster(t, people=people)
             .select("emp_no", "first_name", "last_name", "title", "dept_name", "salary")
             .orderBy("last_name", "first_name"))
 
