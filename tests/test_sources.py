@@ -119,3 +119,12 @@ def test_csv_extracts_load_and_bad_values_fail(spark, tmp_path):
     (src / "salaries.csv").write_text("emp_no,salary,from_date,to_date\n1,lots,2000-01-01,9999-01-01\n")
     with pytest.raises(Exception):
         loaders.load_hr_tables(spark, str(src), str(tmp_path / "out2"), fmt="csv").collect()
+
+
+def test_compressed_csv_extract(spark, tmp_path):
+    import bz2
+    src = tmp_path / "bz"
+    src.mkdir()
+    # a made-up compressed extract
+    (src / "departments.csv.bz2").write_bytes(bz2.compress(b"dept_no,dept_name\nd001,Alpha\nd002,Beta\n"))
+    assert loaders.read_extract(spark, str(src), "departments", fmt="csv").count() == 2
