@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from staffline.sources.tables import SalariedTables
+from staffline.sources.tables import HourlyTables, SalariedTables
 
 BUCKETED = ("employees", "dept_emp", "dept_manager", "titles", "salaries")
 
@@ -34,3 +34,24 @@ def store_salaried(spark: SparkSession, t: SalariedTables, location: str, bucket
 def stored_salaried(spark: SparkSession, prefix: str = "hr") -> SalariedTables:
     """The salaried bundle from tables written by ``store_salaried``."""
     return SalariedTables(**{name: spark.table(f"{prefix}_{name}") for name in SalariedTables.__dataclass_fields__})
+
+
+HOURLY_BUCKETED = {"person": "business_entity_id", "employee": "business_entity_id",
+                   "department_history": "end_date", "pay_history": "rate_change_date"}
+
+
+def store_hourly(spark: SparkSession, h: HourlyTables, location: str, buckets: int,
+                 prefix: str = "staff") -> HourlyTables:
+    """The hourly model stored the same way, bucketed by ``business_entity_id``
+    (stints sorted by end date, rates by change date inside each bucket)."""
+    for name in HourlyTables.__dataclass_fields__:
+        writer = getattr(h, name).write.mode("errorifexists").option("path", f"{location.rstrip('/')}/{name}")
+        if name in HOURLY_BUCKETED:
+            writer = writer.bucketBy(buckets, "business_entity_id").sortBy(HOURLY_BUCKETED[name])
+        writer.saveAsTable(f"{prefix}_{name}")
+    return stored_hourly(spark, prefix)
+
+
+def stored_hourly(spark: SparkSession, prefix: str = "staff") -> HourlyTables:
+    """The hourly bundle from tables written by ``store_hourly``."""
+    return HourlyTables(**{name: spark.table(f"{prefix}_{name}") for name in HourlyTables.__dataclass_fields__})

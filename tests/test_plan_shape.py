@@ -122,3 +122,13 @@ def test_broadcast_hint_only_within_the_row_bound(spark, tables, shuffle_joins):
     assert "BroadcastExchange" in _plan(within)
     per_dept = broadcast_if_small(tables[0].dept_emp.groupBy("dept_no").count(), materialize=True)
     assert "BroadcastExchange" in _plan(tables[0].dept_emp.join(per_dept, "dept_no"))
+
+
+def test_bucketed_hourly_storage_gives_the_same_results(spark, tables, tmp_path):
+    import uuid
+
+    import oracle
+    from staffline.sources.storage import store_hourly
+    stored = store_hourly(spark, tables[1], str(tmp_path / "hourly"), buckets=4, prefix="h" + uuid.uuid4().hex[:8])
+    for plan in (org.org_hierarchy, org.org_employee_analysis):
+        assert oracle.diff(oracle.rows_of_spark(plan(stored)), oracle.rows_of_spark(plan(tables[1]))) == ""
