@@ -55,3 +55,30 @@ def distinct_across(sets: str | Column) -> Column:
     map-side, so the state is bounded by the distinct values, not the rows)."""
     col = F.col(sets) if isinstance(sets, str) else sets
     return F.size(F.array_distinct(F.flatten(F.collect_set(col))))
+
+
+# A key holding at least this many rows of the large side of a join is hot.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                            hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = 10_000) -> DataFrame:
+    """Join ``big`` to ``small`` (a table with few rows per key), keeping keys
+    that hold a large share of ``big`` out of the shuffle.
+
+    Keys with at least ``hot_rows`` rows in ``big`` are counted with a
+    map-side combined aggregate.  Without any, this is the ordinary join.
+    Otherwise the rows of ``small`` for the hot keys are broadcast (after the
+    size check) and the hot rows of ``big`` join them where they are, while
+    all other rows take the ordinary shuffle join; no task ever receives a
+    hot key's rows whole."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
+    hot = small_or_none(counts.select(key), max_hot_keys, materialize=True)
+    if hot is None or hot.isEmpty():
+        return big.join(small, key, how)
+    hot_small = small_or_none(small.join(hot, key, "left_semi"), BROADCAST_ROWS, materialize=True)
+    if hot_small is None:
+        return big.join(small, key, how)
+    hot_part = big.join(hot, key, "left_semi").join(hot_small, key, how)
+    cold_part = big.join(hot, key, "left_anti").join(small, key, how)
+    return hot_part.unionByName(cold_part)

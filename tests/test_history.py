@@ -230,3 +230,14 @@ def test_dialect_variants_add_columns_only(spark, data_dir):
     from staffline.plans import payroll
     assert payroll.payroll_salary_by_employee(t, all_columns=True).columns[:6] == [
         "emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
+
+
+def test_hot_key_split_join_equals_plain_join(spark, data_dir):
+    from staffline.plans import payroll
+    from staffline.sources.tables import salaried_tables
+    import oracle
+    t = salaried_tables(spark, f"{data_dir}/sf0.01")
+    plain = payroll.payroll_salary_by_year(t, year=2026)
+    split = payroll.payroll_salary_by_year(t, year=2026, hot_rows=50)  # the busiest employee is hot here
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert oracle.diff(oracle.rows_of_spark(split), oracle.rows_of_spark(plain)) == ""
