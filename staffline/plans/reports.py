@@ -13,7 +13,9 @@ from staffline.functions import (
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
-from staffline.operators.relational import broadcast_if_small, distinct_across
+from staffline.operators.relational import (
+    HOT_KEY_ROWS, broadcast_if_small, distinct_across, join_splitting_hot_keys,
+)
 from staffline.plans import DEFAULT_AS_OF
 
 E = list(EMPLOYEE_COLUMNS)
@@ -67,12 +69,15 @@ FROM cur GROUP BY dept_name ORDER BY avg_salary DESC
 """
 
 
-def report_hires_by_month(t, from_year: int = 1985, to_year: int = 1995) -> DataFrame:
+def report_hires_by_month(t, from_year: int = 1985, to_year: int = 1995,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per hire year and month: department stints of those hired then (every
-    stint counts) and the distinct departments they span."""
+    stint counts) and the distinct departments they span.  Employees with at
+    least ``hot_rows`` stints join in place against a broadcast of their
+    employee rows instead of being shuffled to one task."""
     hired = t.employees.filter((F.col("hire_date") >= F.lit(dt.date(from_year, 1, 1)))
                                & (F.col("hire_date") < F.lit(dt.date(to_year + 1, 1, 1))))
-    return (hired.join(t.dept_emp, "emp_no")
+    return (join_splitting_hot_keys(t.dept_emp, hired, "emp_no", hot_rows=hot_rows)
             .groupBy(F.year("hire_date").alias("hire_year"), F.month("hire_date").alias("hire_month"))
             .agg(F.count(F.lit(1)).alias("hire_count"), F.count_distinct("dept_no").alias("dept_count"))
             .orderBy("hire_year", "hire_month"))

@@ -241,3 +241,6 @@ def test_hot_key_split_join_equals_plain_join(spark, data_dir):
     split = payroll.payroll_salary_by_year(t, year=2026, hot_rows=50)  # the busiest employee is hot here
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
     assert oracle.diff(oracle.rows_of_spark(split), oracle.rows_of_spark(plain)) == ""
+    hires = reports.report_hires_by_month(t, 1985, 2026, hot_rows=3)
+    assert oracle.diff(oracle.rows_of_spark(hires),
+                       oracle.rows_of_spark(reports.report_hires_by_month(t, 1985, 2026))) == ""
