@@ -132,3 +132,24 @@ def test_bucketed_hourly_storage_gives_the_same_results(spark, tables, tmp_path)
     stored = store_hourly(spark, tables[1], str(tmp_path / "hourly"), buckets=4, prefix="h" + uuid.uuid4().hex[:8])
     for plan in (org.org_hierarchy, org.org_employee_analysis):
         assert oracle.diff(oracle.rows_of_spark(plan(stored)), oracle.rows_of_spark(plan(tables[1]))) == ""
+
+
+def _all_plans():
+    from test_reference_sql import ARGS, CASES, HOURLY
+    for mod, name in CASES:
+        yield mod, name, ARGS.get(name, {}), name in HOURLY
+
+
+ALL = list(_all_plans())
+
+
+@pytest.mark.parametrize("mod,name,args,hourly", ALL, ids=[c[1] for c in ALL])
+def test_every_plan_stays_in_the_jvm_and_partitioned(tables, mod, name, args, hourly):
+    source = tables[2] if mod is logs else tables[1] if hourly else tables[0]
+    text = _plan(getattr(mod, name)(source, **args))
+    assert "EvalPython" not in text and "CartesianProduct" not in text
+    lines = text.split("\n")
+    for i, line in enumerate(lines):
+        if line.strip().startswith(("+- Window", "Window", ":- Window")) or " Window [" in line:
+            below = " ".join(lines[i + 1:i + 4])
+            assert "SinglePartition" not in below, f"unpartitioned window in {name}"
