@@ -10,7 +10,10 @@ Two line kinds carry measurements:
   <ms> ms  statement|execute <unnamed>: <sql>``
 
 Parsing is pure column expressions (``rlike`` / ``regexp_extract``), so the
-same code serves batch and streaming plans.  A collector restart can ship a
+same code serves batch and streaming plans.  Each report is a function of
+typed request or statement rows (``check_rates(requests)`` and so on), so it
+runs as well over the tables the ingest stream writes, without parsing the
+text again; the ``log_*`` functions apply it to raw lines.  A collector restart can ship a
 line twice (same container and offset); every report counts such copies once
 by de-duplicating on ``(container, log_offset)`` after the cheap line filter,
 which is a shuffle on a near-unique key and therefore balanced.
@@ -125,9 +128,9 @@ def normalize_sql(sql="statement") -> Column:
     return F.regexp_replace(F.regexp_replace(col, QUOTED_TEXT, "?"), NUMBER, "?")
 
 
-def log_check_rates(log: DataFrame) -> DataFrame:
+def check_rates(requests: DataFrame) -> DataFrame:
     """Requests, passes (status 200), failures and pass rate per service and path."""
-    return (request_rows(log)
+    return (requests
             .groupBy("service", route_path().alias("path"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 200).alias("passes"))
             .select("service", "path", "requests", "passes",
@@ -135,14 +138,14 @@ def log_check_rates(log: DataFrame) -> DataFrame:
                     (F.col("passes") / F.col("requests")).cast("double").alias("pass_rate")))
 
 
-def log_latency_thresholds(log: DataFrame, limits: dict[str, int] | None = None,
-                           default_limit: int = 8000) -> DataFrame:
+def latency_thresholds(requests: DataFrame, limits: dict[str, int] | None = None,
+                       default_limit: int = 8000) -> DataFrame:
     """Exact 95th-percentile latency (linear interpolation) per service and
     over all requests (service ``ALL``), and whether it is under its limit.
     Spark's exact ``percentile`` keeps a value-to-count map per group, so its
     state grows with distinct latencies, not with rows."""
     limits = dict(limits or {})
-    grouped = (request_rows(log).rollup("service")
+    grouped = (requests.rollup("service")
                .agg(F.count(F.lit(1)).alias("requests"),
                     F.percentile(F.col("duration_ms").cast("double"), F.lit(0.95)).alias("p95_ms"),
                     F.grouping_id().alias("_total")))
@@ -157,13 +160,13 @@ def log_latency_thresholds(log: DataFrame, limits: dict[str, int] | None = None,
             .withColumn("passed", F.col("p95_ms") < F.col("limit_ms")))
 
 
-def latency_percentile_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+def latency_percentiles(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile latency per service and path
     with Spark's ``percentile_approx`` (a mergeable quantile summary).  Each
     value is taken from the group and its rank error is at most
     ``1 / accuracy`` of the group size (0.0001 by default)."""
     qs = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
-    return (request_rows(log)
+    return (requests
             .groupBy("service", route_path().alias("path"))
             .agg(F.count(F.lit(1)).alias("requests"), qs.alias("_q"))
             .select("service", "path", "requests",
@@ -172,22 +175,22 @@ def latency_percentile_approx(log: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[2].cast("long").alias("p99_ms")))
 
 
-def log_error_summary(log: DataFrame) -> DataFrame:
+def error_summary(requests: DataFrame) -> DataFrame:
     """Failed requests per service, status and error text (null is its own
     group), with first and last time seen."""
-    return (request_rows(log).filter(F.col("status") != 200)
+    return (requests.filter(F.col("status") != 200)
             .groupBy("service", "status", "error")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
 
 
-def log_slow_requests(log: DataFrame, min_ms: int = 500) -> DataFrame:
+def slow_requests(requests: DataFrame, min_ms: int = 500) -> DataFrame:
     """Per service and path with requests at or above ``min_ms``: their count,
     share of all the group's requests, worst latency and when it first
     happened (one aggregation pass over all request rows)."""
     slow = F.col("duration_ms") >= F.lit(min_ms)
     worst = F.min(F.when(slow, F.struct((-F.col("duration_ms")).alias("d"), F.col("ts").alias("ts"))))
-    return (request_rows(log)
+    return (requests
             .groupBy("service", route_path().alias("path"))
             .agg(F.count(F.lit(1)).alias("_all"), F.count_if(slow).alias("slow_requests"),
                  F.max(F.when(slow, F.col("duration_ms"))).alias("max_ms"), worst.alias("_worst"))
@@ -197,13 +200,13 @@ def log_slow_requests(log: DataFrame, min_ms: int = 500) -> DataFrame:
                     "max_ms", F.col("_worst")["ts"].alias("worst_ts")))
 
 
-def log_slow_statements(log: DataFrame, min_ms: float = 1000, samples: int = 10) -> DataFrame:
+def slow_statements(statements: DataFrame, min_ms: float = 1000, samples: int = 10) -> DataFrame:
     """The ``samples`` slowest statements per application taking at least
     ``min_ms``.  The rank filter plans as a per-partition group limit before
     the shuffle, so at most ``samples`` rows per application move."""
     w = Window.partitionBy("application").orderBy(
         F.desc("duration_ms"), "logged_at", "container", "log_offset")
-    return (statement_rows(log).filter(F.col("duration_ms") >= F.lit(float(min_ms)))
+    return (statements.filter(F.col("duration_ms") >= F.lit(float(min_ms)))
             .withColumn("sample_rank", F.row_number().over(w))
             .filter(F.col("sample_rank") <= samples)
             .select("application", F.col("sample_rank").cast("int").alias("sample_rank"), "duration_ms",
@@ -216,20 +219,20 @@ def _statement_stats(grouped) -> DataFrame:
                        F.max("duration_ms").alias("max_ms"))
 
 
-def log_statement_stats(log: DataFrame) -> DataFrame:
+def statement_stats(statements: DataFrame) -> DataFrame:
     """Calls and total, mean, min and max time per normalised SQL text."""
-    return _statement_stats(statement_rows(log).groupBy(normalize_sql().alias("normalized")))
+    return _statement_stats(statements.groupBy(normalize_sql().alias("normalized")))
 
 
-def log_interval_stats(log: DataFrame, as_of: str = "2026-03-09 00:00:00", interval: str = "60 minutes",
-                       retain_days: int = 30) -> DataFrame:
-    """``log_statement_stats`` per tumbling interval (aligned to the epoch, UTC)
+def interval_stats(statements: DataFrame, as_of: str = "2026-03-09 00:00:00", interval: str = "60 minutes",
+                   retain_days: int = 30) -> DataFrame:
+    """``statement_stats`` per tumbling interval (aligned to the epoch, UTC)
     of the line's own time, within ``retain_days`` before ``as_of``.  The
     retention bounds are literal timestamps, so they filter before the
     aggregation."""
     end = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
     start = end - dt.timedelta(days=retain_days)
-    rows = statement_rows(log).filter(
+    rows = statements.filter(
         (F.col("logged_at") >= F.lit(start.isoformat()).cast("timestamp"))
         & (F.col("logged_at") < F.lit(end.isoformat()).cast("timestamp")))
     stats = _statement_stats(rows.groupBy(F.window("logged_at", interval).alias("w"),
@@ -238,6 +241,48 @@ def log_interval_stats(log: DataFrame, as_of: str = "2026-03-09 00:00:00", inter
                         "normalized", "calls", "total_ms", "mean_ms", "min_ms", "max_ms")
 
 
+def log_check_rates(log: DataFrame) -> DataFrame:
+    """``check_rates`` over the raw log lines (each shipped line counted once)."""
+    return check_rates(request_rows(log))
+
+
+def log_latency_thresholds(log: DataFrame, limits: dict[str, int] | None = None,
+                           default_limit: int = 8000) -> DataFrame:
+    """``latency_thresholds`` over the raw log lines."""
+    return latency_thresholds(request_rows(log), limits, default_limit)
+
+
+def latency_percentile_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """``latency_percentiles`` over the raw log lines."""
+    return latency_percentiles(request_rows(log), accuracy)
+
+
+def log_error_summary(log: DataFrame) -> DataFrame:
+    """``error_summary`` over the raw log lines."""
+    return error_summary(request_rows(log))
+
+
+def log_slow_requests(log: DataFrame, min_ms: int = 500) -> DataFrame:
+    """``slow_requests`` over the raw log lines."""
+    return slow_requests(request_rows(log), min_ms)
+
+
+def log_slow_statements(log: DataFrame, min_ms: float = 1000, samples: int = 10) -> DataFrame:
+    """``slow_statements`` over the raw log lines."""
+    return slow_statements(statement_rows(log), min_ms, samples)
+
+
+def log_statement_stats(log: DataFrame) -> DataFrame:
+    """``statement_stats`` over the raw log lines."""
+    return statement_stats(statement_rows(log))
+
+
+def log_interval_stats(log: DataFrame, as_of: str = "2026-03-09 00:00:00", interval: str = "60 minutes",
+                       retain_days: int = 30) -> DataFrame:
+    """``interval_stats`` over the raw log lines."""
+    return interval_stats(statement_rows(log), as_of, interval, retain_days)
+
+
 # Reference SQL (DuckDB dialect).  The request and statement rows as views:
 REQUEST_ROWS_CTE = r"""
 req AS (
@@ -356,18 +401,23 @@ FROM app_log GROUP BY container
 
 
 def service_hourly_load(log: DataFrame) -> DataFrame:
+    """``hourly_load`` over the raw log lines."""
+    return hourly_load(request_rows(log), statement_rows(log))
+
+
+def hourly_load(requests: DataFrame, statements: DataFrame) -> DataFrame:
     """Per service and hour: requests, failures and mean request latency from
     the service's request lines, with the statements its database connection
     ran and their total time.  The service is named as the database names its
     application (the service name in lower case); hours are UTC, aligned to
     the epoch.  Each side is aggregated per (service, hour) before the join,
     which keeps every hour seen on either side."""
-    requests = (request_rows(log)
+    requests = (requests
                 .groupBy(F.lower("service").alias("service"), F.window("ts", "1 hour").start.alias("hour"))
                 .agg(F.count(F.lit(1)).alias("requests"),
                      F.count_if(F.col("status") != 200).alias("failures"),
                      F.avg("duration_ms").alias("mean_request_ms")))
-    statements = (statement_rows(log)
+    statements = (statements
                   .groupBy(F.col("application").alias("service"),
                            F.window("logged_at", "1 hour").start.alias("hour"))
                   .agg(F.count(F.lit(1)).alias("statements"), F.sum("duration_ms").alias("statement_ms")))

@@ -170,3 +170,17 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     rows.limit(1).write.parquet(str(tmp_path / "t" / "batch_id=1" / "attempt=a3"))
     got = streams.read_sink(spark, str(tmp_path / "t"))
     assert sorted(tuple(r) for r in got.collect()) == [("c", 1), ("c", 1), ("c", 2)]
+
+
+def test_reports_over_ingested_tables_equal_reports_over_raw_lines(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    tables = streams.ingest_tables(spark, str(tmp_path / "ingest"))
+    streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, base, "app_log.parquet"), tables))
+    requests = streams.read_sink(spark, tables.requests)
+    statements = streams.read_sink(spark, tables.statements)
+    log = app_log(spark, base)
+    pairs = [(logs.check_rates(requests), logs.log_check_rates(log)),
+             (logs.statement_stats(statements), logs.log_statement_stats(log)),
+             (logs.hourly_load(requests, statements), logs.service_hourly_load(log))]
+    for typed, raw in pairs:
+        assert oracle.diff(oracle.rows_of_spark(typed), oracle.rows_of_spark(raw)) == ""
