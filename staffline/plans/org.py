@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions import (
@@ -82,14 +82,29 @@ LIMIT 20
 
 
 def _department_facts(h, rates: str | None) -> DataFrame:
-    """Open stints ⟕ employee (``e_id``) ⟕ chosen rates, one row per combination."""
+    """Open stints ⟕ employee (``e_id``), one row per stint, with the chosen
+    pay rows of the employee summarised: ``_pn`` rows (at least 1, as a left
+    join yields one row without rates), ``_rn`` rates, ``_rs`` their sum,
+    ``_rlo``/``_rhi`` their range.  A report over the stint x rate
+    combinations is then a sum over stints weighted by ``_pn``; the
+    combinations themselves are never built."""
     staff = h.employee.withColumnRenamed(ID, "e_id")
     facts = _open_stints(h).select(ID, "department_id").join(
         staff, F.col(ID) == F.col("e_id"), "left")
-    if rates is not None:
-        facts = facts.join(chosen_rates(h.pay_history, rates).withColumnRenamed(ID, "p_id"),
-                           F.col("e_id") == F.col("p_id"), "left")
-    return facts
+    if rates is None:
+        return facts.withColumn("_pn", F.lit(1).cast("long"))
+    pay = (chosen_rates(h.pay_history, rates).groupBy(F.col(ID).alias("p_id"))
+           .agg(F.count(F.lit(1)).alias("_pc"), F.count("rate").alias("_rn"), F.sum("rate").alias("_rs"),
+                F.min("rate").alias("_rlo"), F.max("rate").alias("_rhi")))
+    return (facts.join(pay, F.col("e_id") == F.col("p_id"), "left")
+            .withColumn("_pn", F.greatest(F.coalesce("_pc", F.lit(0)), F.lit(1)).cast("long")))
+
+
+def _weighted(col: str) -> tuple[Column, Column]:
+    """Sum and count of ``col`` over the stint x rate combinations."""
+    present = F.col(col).isNotNull()
+    return (F.sum(F.when(present, F.col(col) * F.col("_pn"))),
+            F.sum(F.when(present, F.col("_pn"))))
 
 
 def _every_department(h, per_department: DataFrame) -> DataFrame:
@@ -99,21 +114,19 @@ def _every_department(h, per_department: DataFrame) -> DataFrame:
 
 def org_department_costs(h, hours: int = 2080, rates: str = "all") -> DataFrame:
     """Every department with employee rows and annualised sum, mean, min and max
-    of ``rate * hours``."""
-    annual = F.col("rate") * F.lit(hours)
+    of ``rate * hours``, from per-employee rate summaries."""
+    hours_d = F.lit(Decimal(hours))
     per = (_department_facts(h, rates).groupBy("department_id")
-           .agg(F.count("e_id").alias("employee_count"),
-                F.sum(annual).alias("annual_payroll"),
-                F.avg(annual).alias("average_annual_salary"),
-                F.min(annual).alias("min_annual_salary"),
-                F.max(annual).alias("max_annual_salary")))
+           .agg(F.sum(F.when(F.col("e_id").isNotNull(), F.col("_pn"))).alias("employee_count"),
+                F.sum(F.col("_rs")).alias("_sum"), F.sum("_rn").alias("_n"),
+                F.min("_rlo").alias("_lo"), F.max("_rhi").alias("_hi")))
     return (_every_department(h, per)
             .select("department_id", "department_name",
                     F.coalesce("employee_count", F.lit(0)).cast("long").alias("employee_count"),
-                    F.col("annual_payroll").cast("decimal(38,4)").alias("annual_payroll"),
-                    F.col("average_annual_salary").cast("double").alias("average_annual_salary"),
-                    F.col("min_annual_salary").cast("decimal(38,4)").alias("min_annual_salary"),
-                    F.col("max_annual_salary").cast("decimal(38,4)").alias("max_annual_salary"))
+                    (F.col("_sum") * hours_d).cast("decimal(38,4)").alias("annual_payroll"),
+                    (F.col("_sum") * hours_d / F.col("_n")).cast("double").alias("average_annual_salary"),
+                    (F.col("_lo") * hours_d).cast("decimal(38,4)").alias("min_annual_salary"),
+                    (F.col("_hi") * hours_d).cast("decimal(38,4)").alias("max_annual_salary"))
             .orderBy("department_name"))
 
 
@@ -192,28 +205,29 @@ GROUP BY d.department_id, d.name ORDER BY d.name
 
 def org_hierarchy(h, hours: int = 2080, rates: str = "all") -> DataFrame:
     """Every department with labour cost, hourly rate statistics, leave means,
-    cost per head and rate spread; largest headcount first.  Ratios are rounded
-    half away from zero from exact integers and are null on a zero divisor."""
+    cost per head and rate spread; largest headcount first.  Built from
+    per-employee rate summaries; ratios are rounded half away from zero from
+    exact integers and are null on a zero divisor."""
+    sick_sum, sick_n = _weighted("sick_leave_hours")
+    vac_sum, vac_n = _weighted("vacation_hours")
     per = (_department_facts(h, rates).groupBy("department_id")
-           .agg(F.count("e_id").alias("employee_count"),
-                F.sum(F.col("rate") * F.lit(hours)).alias("annual_labour_cost"),
-                F.avg("rate").alias("average_salary"),
-                F.min("rate").alias("min_salary"), F.max("rate").alias("max_salary"),
-                F.avg("sick_leave_hours").alias("avg_sick_leave"),
-                F.avg("vacation_hours").alias("avg_vacation")))
+           .agg(F.sum(F.when(F.col("e_id").isNotNull(), F.col("_pn"))).alias("employee_count"),
+                F.sum("_rs").alias("_sum"), F.sum("_rn").alias("_n"),
+                F.min("_rlo").alias("min_salary"), F.max("_rhi").alias("max_salary"),
+                (sick_sum / sick_n).alias("avg_sick_leave"), (vac_sum / vac_n).alias("avg_vacation")))
+    labour = F.col("_sum") * F.lit(Decimal(hours))
     units = F.lit(Decimal(10000))
-    cost_units = F.col("annual_labour_cost") * units
     spread_units = (F.col("max_salary") - F.col("min_salary")) * units * F.lit(Decimal(100))
     return (_every_department(h, per)
             .select("department_id", "department_name",
                     F.coalesce("employee_count", F.lit(0)).cast("long").alias("employee_count"),
-                    F.col("annual_labour_cost").cast("decimal(38,4)").alias("annual_labour_cost"),
-                    F.col("average_salary").cast("double").alias("average_salary"),
+                    labour.cast("decimal(38,4)").alias("annual_labour_cost"),
+                    (F.col("_sum") / F.col("_n")).cast("double").alias("average_salary"),
                     F.col("min_salary").cast("decimal(19,4)").alias("min_salary"),
                     F.col("max_salary").cast("decimal(19,4)").alias("max_salary"),
                     F.col("avg_sick_leave").cast("double").alias("avg_sick_leave"),
                     F.col("avg_vacation").cast("double").alias("avg_vacation"),
-                    exact_ratio(cost_units, F.col("employee_count") * units, 2)
+                    exact_ratio(labour * units, F.col("employee_count") * units, 2)
                     .cast("decimal(38,2)").alias("cost_per_employee"),
                     exact_ratio(spread_units, F.col("min_salary") * units, 2)
                     .cast("decimal(38,2)").alias("salary_spread_percent"),

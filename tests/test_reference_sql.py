@@ -46,3 +46,26 @@ def test_matches_reference_sql(spark, data_dir, folder, mod, name):
 
 def test_every_contracted_report_has_reference_sql():
     assert len(CASES) >= 60
+
+
+LATEST_RATE_COSTS = """
+WITH p AS (SELECT business_entity_id, arg_max(rate, struct_pack(d := rate_change_date, r := rate)) AS rate
+           FROM pay_history GROUP BY business_entity_id)
+SELECT d.department_id, d.name, count(e.business_entity_id), CAST(sum(p.rate * 2080) AS DECIMAL(38,4)),
+       CAST(avg(p.rate * 2080) AS DOUBLE), CAST(min(p.rate * 2080) AS DECIMAL(38,4)),
+       CAST(max(p.rate * 2080) AS DECIMAL(38,4))
+FROM department d
+LEFT JOIN department_history h ON h.department_id = d.department_id AND h.end_date IS NULL
+LEFT JOIN employee e ON e.business_entity_id = h.business_entity_id
+LEFT JOIN p ON p.business_entity_id = e.business_entity_id
+GROUP BY d.department_id, d.name
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_rates_mode(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    got = oracle.rows_of_spark(org.org_department_costs(hourly_tables(spark, base), rates="latest"))
+    assert oracle.diff(got, oracle.rows_of_duck(oracle.duck(base), LATEST_RATE_COSTS)) == ""
