@@ -41,13 +41,14 @@ def _hourly(plan):
 
 
 def save_change(spark: SparkSession, before: DataFrame, after: DataFrame, name: str,
-                end: str = "to_date", open_end="sentinel") -> DataFrame:
+                end: str = "to_date", open_end="sentinel", opened_means: str = "rows") -> DataFrame:
     """Write a changed table to a new folder, log rows closed and opened, and
     return the written table."""
     written = write_snapshot(spark, after, name)
     kwargs = {} if open_end == "sentinel" else {"open_end": open_end}
     summary = change_summary(before, written, end=end, **kwargs).first()
-    log.info("%s: closed %s rows, opened %s rows", name, summary["closed_rows"], summary["opened_rows"])
+    log.info("%s: closed %s rows, opened %s %s", name, summary["closed_rows"], summary["opened_rows"],
+             opened_means)
     return written
 
 
@@ -168,7 +169,7 @@ def bulk_department_transfer(spark: SparkSession, path: str, src: int = 7, dst:
     h = hourly_tables(spark, path)
     after = changes.bulk_department_transfer(h, src, dst)
     return save_change(spark, h.department_history, after, "department_history",
-                       end="end_date", open_end=None)
+                       end="end_date", open_end=None, opened_means="rows (people moved)")
 
 
 def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
