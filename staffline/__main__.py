@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
     python -m staffline list
-    python -m staffline <job> <input_folder> [--output <new folder>] [--format parquet|json|csv] [--show N]
+    python -m staffline <job> <input_folder> [--param name=value ...] [--output <new folder>]
+                        [--format parquet|json|csv] [--show N]
 
 or the same arguments after ``spark-submit --py-files staffline.zip -m staffline``.
 The result is written to ``--output`` (which must not exist yet) or shown.
@@ -23,6 +24,16 @@ def available_jobs() -> dict:
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "path"]}
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, {"none": None, "true": True, "false": False}.get(value.lower(), value)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="staffline", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -31,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job's plan (numbers are read as numbers)")
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.job == "list":
@@ -40,8 +53,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.input:
         parser.error(f"unknown job {args.job!r} or missing input folder; try 'list'")
+    params = dict(_parse_param(p) for p in args.param)
     spark = build_session()
-    result = known[args.job](spark, args.input)
+    result = known[args.job](spark, args.input, **params)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -1,6 +1,7 @@
 """Entry points: each takes a SparkSession and the folder holding the input
-tables, loads what it reads with the declared schemas, runs one plan with its
-default parameters and returns the result DataFrame.
+tables, loads what it reads with the declared schemas, runs one plan (with
+its default parameters unless keyword arguments override them) and returns
+the result DataFrame.
 
 Jobs whose plan changes a table write the whole new table to a fresh folder
 under the shared work folder (never over their input), log the rows closed
@@ -25,16 +26,16 @@ log = logging.getLogger("staffline")
 
 
 def _salaried(plan):
-    def job(spark: SparkSession, path: str) -> DataFrame:
-        return plan(salaried_tables(spark, path))
+    def job(spark: SparkSession, path: str, **params) -> DataFrame:
+        return plan(salaried_tables(spark, path), **params)
     job.__name__ = plan.__name__
     job.__doc__ = plan.__doc__
     return job
 
 
 def _hourly(plan):
-    def job(spark: SparkSession, path: str) -> DataFrame:
-        return plan(hourly_tables(spark, path))
+    def job(spark: SparkSession, path: str, **params) -> DataFrame:
+        return plan(hourly_tables(spark, path), **params)
     job.__name__ = plan.__name__
     job.__doc__ = plan.__doc__
     return job
@@ -185,8 +186,8 @@ def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
 
 # container log, batch
 def _logged(plan):
-    def job(spark: SparkSession, path: str) -> DataFrame:
-        return plan(app_log(spark, path))
+    def job(spark: SparkSession, path: str, **params) -> DataFrame:
+        return plan(app_log(spark, path), **params)
     job.__name__ = plan.__name__
     job.__doc__ = plan.__doc__
     return job

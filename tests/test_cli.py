@@ -18,3 +18,10 @@ def test_runs_a_job_into_a_new_folder(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(out)).count() > 0
     with pytest.raises(Exception):
         main(["report_department_salary", f"{data_dir}/sf0.001", "--output", str(out)])
+
+
+def test_passes_plan_parameters(spark, data_dir, tmp_path):
+    out = tmp_path / "top"
+    assert main(["report_top_salaries_by_dept", f"{data_dir}/sf0.001", "--param", "k=1",
+                 "--output", str(out)]) == 0
+    assert {r["salary_rank_in_dept"] for r in spark.read.parquet(str(out)).collect()} == {1}
