@@ -36,9 +36,10 @@ def test_load_hr_tables_quarantines_with_first_reason(spark, tmp_path):
     assert summary == {"employees": (3, 1, 2), "departments": (1, 0, 1), "dept_emp": (5, 3, 2),
                        "dept_manager": (1, 0, 1), "titles": (2, 1, 1), "salaries": (3, 2, 1)}
     folder = loaders.latest_load(spark, out)
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{folder}/_quarantine/dept_emp").collect())
+    reasons = sorted(r["reason"] for r in loaders.quarantined_rows(spark, out, "dept_emp").collect())
     assert reasons == ["to_date before from_date", "unknown department", "unknown employee"]
-    assert spark.read.parquet(f"{folder}/dept_emp").count() == 2  # the exact duplicate stays
+    assert loaders.loaded_table(spark, out, "dept_emp").count() == 2  # the exact duplicate stays
+    assert loaders.loaded_table(spark, out, "dept_emp").columns == ["emp_no", "dept_no", "from_date", "to_date"]
     loaders.load_hr_tables(spark, src, out)
     assert loaders.latest_load(spark, out) != folder
 
@@ -60,8 +61,7 @@ def test_load_hourly_tables_rules(spark, tmp_path):
     assert summary["employee"] == (2, 1, 1)
     assert summary["department_history"] == (3, 2, 1)
     assert summary["pay_history"] == (3, 2, 1)
-    folder = loaders.latest_load(spark, str(tmp_path / "o"))
-    assert spark.read.parquet(f"{folder}/pay_history").first()["rate"] == Decimal("0.0000")
+    assert loaders.loaded_table(spark, str(tmp_path / "o"), "pay_history").first()["rate"] == Decimal("0.0000")
 
 
 def test_missing_column_fails(spark, tmp_path):
