@@ -244,3 +244,24 @@ def test_hot_key_split_join_equals_plain_join(spark, data_dir):
     hires = reports.report_hires_by_month(t, 1985, 2026, hot_rows=3)
     assert oracle.diff(oracle.rows_of_spark(hires),
                        oracle.rows_of_spark(reports.report_hires_by_month(t, 1985, 2026))) == ""
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_roster_members_equal_the_materialised_roster(spark, data_dir, folder):
+    import os
+
+    import oracle
+    from staffline.operators.history import roster_members
+    from staffline.sources.tables import salaried_tables
+    if not os.path.isdir(f"{data_dir}/{folder}"):
+        pytest.skip(f"no {folder} tables")
+    t = salaried_tables(spark, f"{data_dir}/{folder}")
+    brute = (current_roster(t).groupBy("dept_name", "emp_no", "hire_date")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("salary").alias("salary_sum"),
+                  F.count("salary").alias("salary_count"), F.min("salary").alias("salary_min"),
+                  F.max("salary").alias("salary_max"),
+                  F.array_sort(F.collect_set("title")).alias("titles"),
+                  F.count_if(F.lower("title").startswith("senior")).alias("senior_rows")))
+    summarised = roster_members(t).withColumn("titles", F.array_sort("titles"))
+    assert oracle.diff(oracle.rows_of_spark(summarised.select(*brute.columns)),
+                       oracle.rows_of_spark(brute)) == ""
