@@ -153,3 +153,13 @@ def test_every_plan_stays_in_the_jvm_and_partitioned(tables, mod, name, args, ho
         if line.strip().startswith(("+- Window", "Window", ":- Window")) or " Window [" in line:
             below = " ".join(lines[i + 1:i + 4])
             assert "SinglePartition" not in below, f"unpartitioned window in {name}"
+
+
+def test_selective_searches_narrow_histories_before_shuffling(tables, shuffle_joins):
+    for df in (hr.hr_search_by_hire_date(tables[0]), reports.report_search_by_name(tables[0]),
+               performance.perf_search_by_year(tables[0])):
+        lines = _plan(df).split("\n")
+        semi = [i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "LeftSemi" in line]
+        assert semi, "histories are not narrowed to the selected employees"
+        # each narrowing happens below (before) the exchange that feeds the join on emp_no
+        assert all(any("Exchange hashpartitioning(emp_no" in x for x in lines[max(0, i - 6):i]) for i in semi)
