@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, pseudonyms
+from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms
 
 #: Session setting that holds the pseudonym key in hexadecimal digits.
 PSEUDONYM_KEY = "spark.staffline.pseudonymKey"
@@ -57,3 +57,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What line-first cleaning counts in every document and whether it keeps it."""
     return line_quality.clean_lines(table(spark, sf_dir, "documents")).drop("text").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return overlap_join.overlap_groups(table(spark, sf_dir, "documents"))
