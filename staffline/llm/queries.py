@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms
+from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms, repeats
 
 #: Session setting that holds the pseudonym key in hexadecimal digits.
 PSEUDONYM_KEY = "spark.staffline.pseudonymKey"
@@ -62,3 +62,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return overlap_join.overlap_groups(table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings."""
+    left = repeats.without_repeats(table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
