@@ -92,9 +92,9 @@ def judge(text: str | None, rules: LineRules) -> tuple:
             n_dup, n_repeat, base_failed, not base_failed and lost <= rules.lost_share * whole)
 
 
-def clean_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def clean_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = (),
                 rules: LineRules = LineRules()) -> DataFrame:
-    """One row per input row: the cleaned text, its counts and the verdict.
+    """One row per input row: id, carried columns, cleaned text, its counts and the verdict.
 
     `kept` is false for texts of fewer than `least_words` words (null and
     empty ones too), for texts made mostly of repeated three-word windows, and
@@ -102,10 +102,10 @@ def clean_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     Repeated rows are judged each, texts are read whole.
     """
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for key, text in rows:
-            yield key, *judge(text, rules)
+        for *kept, text in rows:
+            yield *kept, *judge(text, rules)
 
-    schema = StructType([StructField(id_column, df.schema[id_column].dataType), StructField("text", StringType())]
+    schema = StructType([StructField(n, df.schema[n].dataType) for n in (id_column, *carried)] + [StructField("text", StringType())]
                         + [StructField(n, LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
                         + [StructField("base_failed", BooleanType()), StructField("kept", BooleanType())])
-    return map_rows(df.select(id_column, text_column), step, schema)
+    return map_rows(df.select(id_column, *carried, text_column), step, schema)

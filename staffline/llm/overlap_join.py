@@ -211,13 +211,14 @@ def overlap_links(df: DataFrame, members: DataFrame, classes: DataFrame, id_colu
 
 def overlap_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
                    percent: int = 80, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """(id, n_shingles, component_id) for every row.
+    """(id, n_shingles, component_id, group, text_hash) for every row.
 
     Two rows link when 100 * shared >= percent * united over their sets of
     distinct `width`-word shingles; the component is the smallest id that links
     reach.  Texts without words, null ones included, link with nothing; texts
     of fewer words are one shingle; equal texts always link; null ids keep a
-    null component unless they link with a row that has an id.
+    null component unless they link with a row that has an id.  `group` names
+    the component where ids may be null; it is null for texts without words.
     """
     described = stored(described_sets(df, id_column, text_column, width, percent), "described-sets")
     classes = stored(described.where("key IS NOT NULL").groupBy("key").agg(
@@ -229,7 +230,23 @@ def overlap_groups(df: DataFrame, id_column: str = "doc_id", text_column: str =
     grouped = classes.join(components(links).withColumnRenamed("node", "key"), "key", "left").select(
         "key", "smallest_id", F.coalesce("component", "key").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("key", "component_id")
+    named = grouped.join(smallest, "component").select("key", "component", "component_id")
     return described.join(named, "key", "left").select(
         F.col("id").alias(id_column), "n_shingles",
-        F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.col("component").alias("group"), "text_hash")
+
+
+def one_of_each_group(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
+    """The rows left when each group of `overlap_groups` keeps its smallest id.
+
+    All columns stay.  Texts without words are in no group and stay; rows equal
+    in id and text count as one.
+    """
+    groups = overlap_groups(df, id_column, text_column, **how)
+    row = F.struct(F.col(id_column).alias("kept_id"), F.col("text_hash").alias("kept_text"))
+    kept = groups.where("group IS NOT NULL").groupBy("group").agg(F.min(row).alias("row")).select("row.*").unionByName(
+        groups.where("group IS NULL").select(row.alias("row")).select("row.*").distinct())
+    text_hash = F.xxhash64(text_column)
+    same = F.col(id_column).eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_text"))
+    return df.join(kept, same, "left_semi").withColumn("_text_hash", text_hash).dropDuplicates([id_column, "_text_hash"]).drop("_text_hash")

@@ -11,7 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms, repeats
+from staffline.llm import benchmark_leaks as leaks
+from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms, repeats, secret_scan
 
 #: Session setting that holds the pseudonym key in hexadecimal digits.
 PSEUDONYM_KEY = "spark.staffline.pseudonymKey"
@@ -61,10 +62,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return overlap_join.overlap_groups(table(spark, sf_dir, "documents"))
+    return overlap_join.overlap_groups(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without its repeated 400-byte strings."""
     left = repeats.without_repeats(table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it."""
+    return leaks.leaked_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets with the forest's score; values are hashed, so that the report leaks none."""
+    found = secret_scan.scan_secrets(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("n_chars"), "n_found", "score")
