@@ -177,7 +177,8 @@ def _window_reach(pieces: DataFrame, min_bytes: int) -> DataFrame:
         F.max("left").cast("int").alias("before"), (min_bytes - F.min("left")).cast("int").alias("after"))
 
 
-def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_bytes: int = 400) -> DataFrame:
+def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_bytes: int = 400,
+                    bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """Per row the text's UTF-8 bytes without repeated strings: (id, n_bytes, n_removed, n_spans, kept).
 
     A byte goes if any string of `min_bytes` bytes around it starts at a
@@ -187,7 +188,7 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = df.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text).alias("row_key"), F.encode(text, "UTF-8").alias("data"))
-    spans = repeated_spans(rows.select("row_key", "data"), min_bytes)
+    spans = repeated_spans(rows.select("row_key", "data"), min_bytes, bucket_entries=bucket_entries)
     gone = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     marked = rows.join(gone, "row_key", "left")
 
