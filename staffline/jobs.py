@@ -10,7 +10,6 @@ and opened, and return the written table.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,6 @@ from staffline.sources.sinks import sink_json, write_snapshot
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 from staffline.streaming import logs as streams
 
-log = logging.getLogger("staffline")
 
 
 def _salaried(plan):
@@ -43,13 +41,12 @@ def _hourly(plan):
 
 def save_change(spark: SparkSession, before: DataFrame, after: DataFrame, name: str,
                 end: str = "to_date", open_end="sentinel", opened_means: str = "rows") -> DataFrame:
-    """Write a changed table to a new folder, log rows closed and opened, and
+    """Write a changed table to a new folder, print the rows closed and opened, and
     return the written table."""
     written = write_snapshot(spark, after, name)
     kwargs = {} if open_end == "sentinel" else {"open_end": open_end}
     summary = change_summary(before, written, end=end, **kwargs).first()
-    log.info("%s: closed %s rows, opened %s %s", name, summary["closed_rows"], summary["opened_rows"],
-             opened_means)
+    print(f"{name}: closed {summary['closed_rows']} rows, opened {summary['opened_rows']} {opened_means}")
     return written
 
 
@@ -116,7 +113,8 @@ def admin_data_export(spark: SparkSession, path: str, page_size: int = 1000,
     new folder; returns the exported rows as read back from the files."""
     rows = admin.admin_data_export(salaried_tables(spark, path), page_size, pages)
     folder = sink_json(rows, new_location(spark, "roster-export"), rows_per_file=page_size)
-    return spark.read.schema(rows.schema).option("dateFormat", "yyyy-MM-dd").json(folder)
+    return spark.read.schema(rows.schema).option("dateFormat", "yyyy-MM-dd").json(folder).orderBy(
+        "emp_no", "dept_name", "title", "salary")
 
 
 # hourly model
@@ -128,59 +126,59 @@ org_hierarchy = _hourly(org.org_hierarchy)
 
 
 # history-preserving changes
-def transfer_employees(spark: SparkSession, path: str) -> DataFrame:
+def transfer_employees(spark: SparkSession, path: str, **params) -> DataFrame:
     """Move up to 100 current d005 members to d001; writes the new dept_emp table."""
     t = salaried_tables(spark, path)
-    return save_change(spark, t.dept_emp, changes.transfer_employees(t), "dept_emp")
+    return save_change(spark, t.dept_emp, changes.transfer_employees(t, **params), "dept_emp")
 
 
-def update_salary(spark: SparkSession, path: str) -> DataFrame:
+def update_salary(spark: SparkSession, path: str, **params) -> DataFrame:
     """Raise one repeatably picked employee; writes the new salaries table."""
     t = salaried_tables(spark, path)
-    return save_change(spark, t.salaries, changes.update_salary(t), "salaries")
+    return save_change(spark, t.salaries, changes.update_salary(t, **params), "salaries")
 
 
-def adjust_department_salaries(spark: SparkSession, path: str) -> DataFrame:
+def adjust_department_salaries(spark: SparkSession, path: str, **params) -> DataFrame:
     """Raise everyone ever in d005 by 10%; writes the new salaries table."""
     t = salaried_tables(spark, path)
-    return save_change(spark, t.salaries, changes.adjust_department_salaries(t), "salaries")
+    return save_change(spark, t.salaries, changes.adjust_department_salaries(t, **params), "salaries")
 
 
-def promote_titles(spark: SparkSession, path: str) -> DataFrame:
+def promote_titles(spark: SparkSession, path: str, **params) -> DataFrame:
     """Promote d005 Engineers to Senior Engineer; writes the new titles table."""
     t = salaried_tables(spark, path)
-    return save_change(spark, t.titles, changes.promote_titles(t), "titles")
+    return save_change(spark, t.titles, changes.promote_titles(t, **params), "titles")
 
 
-def append_name_suffix(spark: SparkSession, path: str) -> DataFrame:
+def append_name_suffix(spark: SparkSession, path: str, **params) -> DataFrame:
     """Suffix the last names of the 100 lowest-numbered employees; writes the new table."""
     t = salaried_tables(spark, path)
-    return write_snapshot(spark, changes.append_name_suffix(t), "employees")
+    return write_snapshot(spark, changes.append_name_suffix(t, **params), "employees")
 
 
-def update_from_join(spark: SparkSession, path: str) -> DataFrame:
+def update_from_join(spark: SparkSession, path: str, **params) -> DataFrame:
     """Close the open salaries of everyone ever in d005; writes the new salaries table."""
     t = salaried_tables(spark, path)
-    return save_change(spark, t.salaries, changes.update_from_join(t), "salaries")
+    return save_change(spark, t.salaries, changes.update_from_join(t, **params), "salaries")
 
 
-def bulk_department_transfer(spark: SparkSession, path: str, src: int = 7, dst: int = 1) -> DataFrame:
+def bulk_department_transfer(spark: SparkSession, path: str, src: int = 7, dst: int = 1, **params) -> DataFrame:
     """Move department 7 (the largest) into department 1 unless told otherwise;
     writes the new department_history table (opened rows = people moved)."""
     h = hourly_tables(spark, path)
-    after = changes.bulk_department_transfer(h, src, dst)
+    after = changes.bulk_department_transfer(h, src, dst, **params)
     return save_change(spark, h.department_history, after, "department_history",
                        end="end_date", open_end=None, opened_means="rows (people moved)")
 
 
 def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
-                         percent: str = "5") -> DataFrame:
+                         percent: str = "5", **params) -> DataFrame:
     """A +5% rate adjustment for department 7 unless told otherwise; writes the
     new pay_history table."""
     h = hourly_tables(spark, path)
-    after = changes.bulk_rate_adjustment(h, department_id, percent)
+    after = changes.bulk_rate_adjustment(h, department_id, percent, **params)
     written = write_snapshot(spark, after, "pay_history")
-    log.info("pay_history: appended %s rows", written.count() - h.pay_history.count())
+    print(f"pay_history: appended {written.count() - h.pay_history.count()} rows")
     return written
 
 
@@ -212,29 +210,25 @@ service_hourly_load = _logged(logs.service_hourly_load)
 def ingest_log_stream(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Ingest the log stream into request, statement and quarantine tables and
     return the ingested measurements."""
-    tables = streams.ingest_tables(spark, root)
-    streams.run_to_end(streams.start_ingest(
-        streams.read_log_stream(spark, path, "app_log.parquet"), tables))
-    return streams.ingested_measurements(spark, tables)
+    store = streams.BatchStore(spark, root or new_location(spark, "log-ingest"))
+    streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, path, "app_log.parquet"), store))
+    return streams.ingested_measurements(store)
 
 
-def _windowed(spark, path, build, key, name, root):
-    root = root or new_location(spark, name)
-    rows = build(streams.read_log_stream(spark, path, "app_log.parquet"))
-    streams.run_to_end(streams.start_windowed(rows, f"{root}/changes", f"{root}/_checkpoint"))
-    return streams.latest_versions(spark.read.parquet(f"{root}/changes"), key)
+def _windowed(spark, path, windows, name, root):
+    store = streams.BatchStore(spark, root or new_location(spark, name))
+    streams.run_to_end(streams.start_windowed(streams.read_log_stream(spark, path, "app_log.parquet"), store, windows))
+    return streams.current_windows(store, windows)
 
 
 def stream_interval_stats(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Per-interval statement statistics kept current from the log stream."""
-    return _windowed(spark, path, streams.interval_stats_stream, ["window_start", "normalized"],
-                     "interval-stats", root)
+    return _windowed(spark, path, streams.STATEMENT_WINDOWS, "interval-stats", root)
 
 
 def stream_request_checks(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Per-minute request checks per service kept current from the log stream."""
-    return _windowed(spark, path, streams.request_checks_stream, ["window_start", "service"],
-                     "request-checks", root)
+    return _windowed(spark, path, streams.REQUEST_WINDOWS, "request-checks", root)
 
 
 # integrity audit and validating loads

@@ -26,15 +26,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# service request line: service, method, url, status, duration, optional error
-REQUEST_PATTERN = r"(?s)^(.*?) \| ([A-Z]+) (.*?) \| Status: ([0-9]+) \| ([0-9]+)ms(?: \| Error: (.*))?\z"
+# service request line: service (up to the first separator), method, url (up to
+# the first status), status, duration, error marker, error
+REQUEST_PATTERN = (r"(?s)^((?:(?! \| ).)*+) \| ([A-Z]+) ((?:(?! \| Status: ).)*+) \| Status: ([0-9]+) "
+                   r"\| ([0-9]+)ms(?:( \| Error: )(.*))?\z")
 # database duration line: time, pid, application, database, milliseconds, verb, sql
 STATEMENT_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) UTC "
-                     r"\[([0-9]+)\] ([^@]*)@(.*?) LOG:  duration: ([0-9]+(?:\.[0-9]+)?) ms  "
+                     r"\[([0-9]+)\] ([^@\s]*)@(\S*) LOG:  duration: ([0-9]+(?:\.[0-9]+)?) ms  "
                      r"(statement|execute <unnamed>): (.*)\z")
 # SQL literals: a quoted text (doubled quotes stay inside) and a number not
 # preceded by a letter, digit, underscore or dot
-QUOTED_TEXT = r"'(?:[^']+|'')*'"
+QUOTED_TEXT = r"'(?:[^']|'')*+'"
 NUMBER = r"(?<![\p{L}\p{N}_.])[0-9]+(?:\.[0-9]+)?"
 
 
@@ -45,10 +47,9 @@ def _group(pattern: str, index: int) -> Column:
 def request_fields() -> dict[str, Column]:
     """Typed fields of a request line (meaningful only where ``is_request_line``)."""
     p = REQUEST_PATTERN
-    has_error = F.col("line").rlike(r"(?s)^.*? \| [A-Z]+ .*? \| Status: [0-9]+ \| [0-9]+ms \| Error: ")
     return {"service": _group(p, 1), "method": _group(p, 2), "url": _group(p, 3),
             "status": _group(p, 4).try_cast("int"), "duration_ms": _group(p, 5).try_cast("long"),
-            "error": F.when(has_error, _group(p, 6))}
+            "error": F.when(_group(p, 6) != "", _group(p, 7))}
 
 
 def statement_fields() -> dict[str, Column]:

@@ -124,7 +124,7 @@ def org_department_costs(h, hours: int = 2080, rates: str = "all") -> DataFrame:
             .select("department_id", "department_name",
                     F.coalesce("employee_count", F.lit(0)).cast("long").alias("employee_count"),
                     (F.col("_sum") * hours_d).cast("decimal(38,4)").alias("annual_payroll"),
-                    (F.col("_sum") * hours_d / F.col("_n")).cast("double").alias("average_annual_salary"),
+                    ((F.col("_sum") * hours_d).cast("double") / F.col("_n")).alias("average_annual_salary"),
                     (F.col("_lo") * hours_d).cast("decimal(38,4)").alias("min_annual_salary"),
                     (F.col("_hi") * hours_d).cast("decimal(38,4)").alias("max_annual_salary"))
             .orderBy("department_name"))
@@ -222,7 +222,7 @@ def org_hierarchy(h, hours: int = 2080, rates: str = "all") -> DataFrame:
             .select("department_id", "department_name",
                     F.coalesce("employee_count", F.lit(0)).cast("long").alias("employee_count"),
                     labour.cast("decimal(38,4)").alias("annual_labour_cost"),
-                    (F.col("_sum") / F.col("_n")).cast("double").alias("average_salary"),
+                    (F.col("_sum").cast("double") / F.col("_n")).alias("average_salary"),
                     F.col("min_salary").cast("decimal(19,4)").alias("min_salary"),
                     F.col("max_salary").cast("decimal(19,4)").alias("max_salary"),
                     F.col("avg_sick_leave").cast("double").alias("avg_sick_leave"),
@@ -234,24 +234,3 @@ def org_hierarchy(h, hours: int = 2080, rates: str = "all") -> DataFrame:
                     round_half_away(F.col("avg_sick_leave").cast("double"), 1).alias("average_sick_leave_hours"),
                     round_half_away(F.col("avg_vacation").cast("double"), 1).alias("average_vacation_hours"))
             .orderBy(F.desc("employee_count")))
-
-
-ORG_HIERARCHY_SQL = """
-WITH s AS (
-  SELECT d.department_id, d.name AS department_name, count(e.business_entity_id) AS employee_count,
-         sum(p.rate * 2080) AS annual_labour_cost, avg(p.rate) AS average_salary,
-         min(p.rate) AS min_salary, max(p.rate) AS max_salary,
-         avg(CAST(e.sick_leave_hours AS DOUBLE)) AS avg_sick_leave,
-         avg(CAST(e.vacation_hours AS DOUBLE)) AS avg_vacation
-  FROM department d
-  LEFT JOIN department_history h ON h.department_id = d.department_id AND h.end_date IS NULL
-  LEFT JOIN employee e ON e.business_entity_id = h.business_entity_id
-  LEFT JOIN pay_history p ON p.business_entity_id = e.business_entity_id
-  GROUP BY d.department_id, d.name)
-SELECT department_id, department_name, employee_count, CAST(annual_labour_cost AS DECIMAL(38,4)),
-       CAST(average_salary AS DOUBLE), min_salary, max_salary, avg_sick_leave, avg_vacation,
-       CAST(round(annual_labour_cost / nullif(employee_count, 0), 2) AS DECIMAL(38,2)) AS cost_per_employee,
-       CAST(round((max_salary - min_salary) / nullif(min_salary, 0) * 100, 2) AS DECIMAL(38,2)) AS salary_spread_percent,
-       round(avg_sick_leave, 1), round(avg_vacation, 1)
-FROM s ORDER BY employee_count DESC
-"""

@@ -111,14 +111,12 @@ def test_streams_survive_restart_and_equal_batch(spark, data_dir, tmp_path):
     source.mkdir()
     staging.mkdir()
     files = _split_log(f"{data_dir}/sf0.001/app_log.parquet", str(staging), 4)
-    tables = streams.ingest_tables(spark, str(tmp_path / "ingest"))
-    changes_path, checkpoint = str(tmp_path / "iv" / "changes"), str(tmp_path / "iv" / "ck")
+    store, intervals = streams.BatchStore(spark, str(tmp_path / "ingest")), streams.BatchStore(spark, str(tmp_path / "iv"))
 
     def run():
-        streams.run_to_end(streams.start_ingest(
-            streams.read_log_stream(spark, str(source), files_per_batch=1), tables))
-        rows = streams.interval_stats_stream(streams.read_log_stream(spark, str(source), files_per_batch=1))
-        streams.run_to_end(streams.start_windowed(rows, changes_path, checkpoint))
+        streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, str(source), files_per_batch=1), store))
+        streams.run_to_end(streams.start_windowed(
+            streams.read_log_stream(spark, str(source), files_per_batch=1), intervals, streams.STATEMENT_WINDOWS))
 
     for f in files[:2]:
         os.replace(f, source / os.path.basename(f))
@@ -134,10 +132,10 @@ def test_streams_survive_restart_and_equal_batch(spark, data_dir, tmp_path):
         "container", "log_offset", F.lit("statement").alias("kind"), "ts",
         F.col("application").alias("service"), "duration_ms")
     want = oracle.rows_of_spark(requests.unionByName(statements))
-    assert oracle.diff(oracle.rows_of_spark(streams.ingested_measurements(spark, tables)), want) == ""
-    quarantined = streams.read_sink(spark, tables.quarantine)
+    assert oracle.diff(oracle.rows_of_spark(streams.ingested_measurements(store)), want) == ""
+    quarantined = streams.ingested(store, "quarantine")
     assert quarantined.count() == quarantined.select("container", "log_offset").distinct().count()
-    windows = streams.latest_versions(spark.read.parquet(changes_path), ["window_start", "normalized"])
+    windows = streams.current_windows(intervals, streams.STATEMENT_WINDOWS)
     batch = logs.log_interval_stats(log, retain_days=100000)
     assert oracle.diff(oracle.rows_of_spark(windows), oracle.rows_of_spark(batch)) == ""
 
@@ -156,28 +154,60 @@ def test_copy_in_a_later_batch_counts_once(spark, tmp_path):
         [part] = [p for p in os.listdir(tmp_path / f"w{i}") if p.endswith(".parquet")]
         os.replace(tmp_path / f"w{i}" / part, source / f"part-{i}.parquet")
         os.utime(source / f"part-{i}.parquet", (2000 + i, 2000 + i))
-    root = str(tmp_path / "checks")
-    rows = streams.request_checks_stream(streams.read_log_stream(spark, str(source), files_per_batch=1))
-    streams.run_to_end(streams.start_windowed(rows, f"{root}/changes", f"{root}/ck"))
-    got = streams.latest_versions(spark.read.parquet(f"{root}/changes"), ["window_start", "service"]).collect()
+    store = streams.BatchStore(spark, str(tmp_path / "checks"))
+    streams.run_to_end(streams.start_windowed(
+        streams.read_log_stream(spark, str(source), files_per_batch=1), store, streams.REQUEST_WINDOWS))
+    got = streams.current_windows(store, streams.REQUEST_WINDOWS).collect()
     assert sum(r["requests"] for r in got) == 3 and sum(r["failures"] for r in got) == 1
 
 
-def test_replayed_batch_is_read_once(spark, tmp_path):
+def test_only_one_finished_attempt_of_a_batch_is_read(spark, tmp_path):
     rows = spark.createDataFrame([("c", 1), ("c", 2)], "container string, log_offset long")
-    for attempt in ("a1", "a2"):  # the same batch written by two attempts
-        rows.write.parquet(str(tmp_path / "t" / "batch_id=0" / f"attempt={attempt}"))
-    rows.limit(1).write.parquet(str(tmp_path / "t" / "batch_id=1" / "attempt=a3"))
-    got = streams.read_sink(spark, str(tmp_path / "t"))
-    assert sorted(tuple(r) for r in got.collect()) == [("c", 1), ("c", 1), ("c", 2)]
+    dated = rows.withColumn("day", F.lit("2026-03-02").cast("date"))
+    store = streams.BatchStore(spark, str(tmp_path))
+    for attempt in ("a0", "a9"):  # attempts that died before they were recorded
+        dated.limit(1).write.partitionBy("day").parquet(f"{tmp_path}/t/batch_id=0/attempt={attempt}")
+    store.add(0, {"t": dated})
+    store.add(0, {"t": dated})  # the same batch replayed after a failure
+    store.add(1, {"t": dated.limit(1)})
+    assert sorted(r["log_offset"] for r in store.read("t", rows).collect()) == [1, 1, 2]
+
+
+def test_lines_days_late_are_kept(spark, data_dir, tmp_path):
+    source = tmp_path / "log"
+    source.mkdir()
+    _split_log(f"{data_dir}/odd/app_log.parquet", str(source), 4)
+    store = streams.BatchStore(spark, str(tmp_path / "ingest"))
+    checks = streams.BatchStore(spark, str(tmp_path / "checks"))
+    streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, str(source), files_per_batch=1), store))
+    streams.run_to_end(streams.start_windowed(
+        streams.read_log_stream(spark, str(source), files_per_batch=1), checks, streams.REQUEST_WINDOWS))
+    log = app_log(spark, f"{data_dir}/odd")
+    requests = logs.parse_request_lines(log).count()
+    assert streams.ingested(store, "requests").count() == requests
+    assert streams.ingested(store, "statements").count() == logs.parse_statement_lines(log).count()
+    assert sum(r["requests"] for r in streams.current_windows(checks, streams.REQUEST_WINDOWS).collect()) == requests
+
+
+def test_lines_that_only_resemble_measurements_are_skipped(spark):
+    # made-up lines: a separator too many, a status that is no number, an ERROR line that quotes a LOG line
+    lines = ["HR | cache | GET /a | Status: 200 | 5ms", "HR | GET /a | Status: pending | Status: 200 | 5ms",
+             "2026-03-02 10:00:00.000 UTC [7] hr@wf ERROR:  x LOG:  duration: 1 ms  statement: SELECT 1"]
+    log = spark.createDataFrame([(T0, "c", i, x) for i, x in enumerate(lines)], SCHEMAS["app_log"])
+    assert logs.parse_request_lines(log).count() == logs.parse_statement_lines(log).count() == 0
+
+
+def test_very_long_quoted_text_is_normalised(spark):
+    text = "''" * 500_000
+    row = spark.createDataFrame([(f"SELECT '{text}', 5",)], "statement string").select(logs.normalize_sql().alias("n")).first()
+    assert row["n"] == "SELECT ?, ?"
 
 
 def test_reports_over_ingested_tables_equal_reports_over_raw_lines(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
-    tables = streams.ingest_tables(spark, str(tmp_path / "ingest"))
-    streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, base, "app_log.parquet"), tables))
-    requests = streams.read_sink(spark, tables.requests)
-    statements = streams.read_sink(spark, tables.statements)
+    store = streams.BatchStore(spark, str(tmp_path / "ingest"))
+    streams.run_to_end(streams.start_ingest(streams.read_log_stream(spark, base, "app_log.parquet"), store))
+    requests, statements = streams.ingested(store, "requests"), streams.ingested(store, "statements")
     log = app_log(spark, base)
     pairs = [(logs.check_rates(requests), logs.log_check_rates(log)),
              (logs.statement_stats(statements), logs.log_statement_stats(log)),
