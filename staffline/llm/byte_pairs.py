@@ -13,7 +13,6 @@ the same token and the time is linear in the length of the piece.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
