@@ -10,19 +10,21 @@ and opened, and return the written table.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
-
-from staffline.operators.history import change_summary
-from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports, timeline
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from staffline.functions import OPEN_END
+from staffline.operators.history import row_counts
+from staffline.plans import (
+    admin, changes, hr, incidents, integrity, logs, org, payroll, performance, reports, timeline, workforce,
+)
 from staffline.session import new_location
 from staffline.sources import loaders
-from staffline.sources.sinks import sink_json, write_snapshot
+from staffline.sources.sinks import sink_append, sink_json, sink_snapshot, write_snapshot
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 from staffline.streaming import logs as streams
 
 
-
 def _salaried(plan):
     def job(spark: SparkSession, path: str, **params) -> DataFrame:
         return plan(salaried_tables(spark, path), **params)
@@ -40,13 +42,13 @@ def _hourly(plan):
 
 
 def save_change(spark: SparkSession, before: DataFrame, after: DataFrame, name: str,
-                end: str = "to_date", open_end="sentinel", opened_means: str = "rows") -> DataFrame:
+                end: str = "to_date", open_end=OPEN_END, opened_means: str = "rows") -> DataFrame:
     """Write a changed table to a new folder, print the rows closed and opened, and
-    return the written table."""
-    written = write_snapshot(spark, after, name)
-    kwargs = {} if open_end == "sentinel" else {"open_end": open_end}
-    summary = change_summary(before, written, end=end, **kwargs).first()
-    print(f"{name}: closed {summary['closed_rows']} rows, opened {summary['opened_rows']} {opened_means}")
+    return the written table.  The new version is counted while it is written."""
+    seen = Observation(name)
+    written = write_snapshot(spark, after.observe(seen, *row_counts(end, open_end)), name)
+    old, new = before.agg(*row_counts(end, open_end)).first(), seen.get
+    print(f"{name}: closed {new['closed'] - old['closed']} rows, opened {new['rows'] - old['rows']} {opened_means}")
     return written
 
 
@@ -176,10 +178,12 @@ def bulk_rate_adjustment(spark: SparkSession, path: str, department_id: int = 7,
     """A +5% rate adjustment for department 7 unless told otherwise; writes the
     new pay_history table."""
     h = hourly_tables(spark, path)
-    after = changes.bulk_rate_adjustment(h, department_id, percent, **params)
-    written = write_snapshot(spark, after, "pay_history")
-    print(f"pay_history: appended {written.count() - h.pay_history.count()} rows")
-    return written
+    rates = changes.adjusted_rates(h, department_id, percent, **params)
+    path = sink_snapshot(h.pay_history, new_location(spark, "pay_history"))
+    seen = Observation("pay_history")
+    sink_append(rates.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    print(f"pay_history: appended {seen.get['rows']} rows")
+    return spark.read.schema(h.pay_history.schema).parquet(path)
 
 
 # container log, batch
@@ -203,6 +207,8 @@ log_statement_stats = _logged(logs.log_statement_stats)
 log_interval_stats = _logged(logs.log_interval_stats)
 log_shipping_quality = _logged(logs.log_shipping_quality)
 service_hourly_load = _logged(logs.service_hourly_load)
+service_outages = _logged(incidents.service_outages)
+statement_regressions = _logged(incidents.statement_regressions)
 
 
 # container log, streaming (each call runs the stream to the end of the
@@ -252,3 +258,12 @@ department_turnover = _salaried(timeline.department_turnover)
 salary_change_log = _salaried(timeline.salary_change_log)
 hourly_integrity_check = _hourly(integrity.hourly_integrity_check)
 rate_change_log = _hourly(timeline.rate_change_log)
+
+# workforce overviews
+pay_equity_by_title = _salaried(workforce.pay_equity_by_title)
+manager_span = _salaried(workforce.manager_span)
+
+
+def combined_workforce(spark: SparkSession, path: str, **params) -> DataFrame:
+    """All staff of both employee models in one layout."""
+    return workforce.combined_workforce(salaried_tables(spark, path), hourly_tables(spark, path), **params)

@@ -156,6 +156,17 @@ def latest_before(history: DataFrame, key: str, order: str, value: str,
     return daily.select(key, order, F.lag("_day_value").over(w).alias(alias))
 
 
+def before_open_rows(history: DataFrame, key: str, order: str, value: str, alias: str) -> DataFrame:
+    """(key, alias): what ``latest_before`` gives for the dates on which open rows start.
+
+    ``alias`` is an array of (date, value), one entry per such date, so the
+    result joins on the key alone and keeps the partitioning of a roster."""
+    daily = history.groupBy(key, order).agg(F.max(value).alias("_day_value"), F.max(is_open()).alias("_open"))
+    w = Window.partitionBy(key).orderBy(order)
+    return (daily.select(key, F.col(order).alias("date"), "_open", F.lag("_day_value").over(w).alias("value"))
+            .filter("_open").groupBy(key).agg(F.collect_list(F.struct("date", "value")).alias(alias)))
+
+
 def consecutive_moves(stints: DataFrame, key: str, order: str, group: str) -> DataFrame:
     """Pairs of consecutive rows per key as counted groups.
 
@@ -236,17 +247,20 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str]) ->
     return target.unionByName(fresh.select(*target.columns))
 
 
+def row_counts(end: str = "to_date", open_end=OPEN_END, prefix: str = "") -> tuple[Column, Column]:
+    """Aggregates ``rows`` and ``closed``: all rows and closed rows of a history."""
+    closed = F.col(end).isNotNull()
+    if open_end is not None:
+        closed = closed & (F.col(end) != F.lit(open_end))
+    return F.count(F.lit(1)).alias(f"{prefix}rows"), F.count_if(closed).alias(f"{prefix}closed")
+
+
 def change_summary(before: DataFrame, after: DataFrame, end: str = "to_date",
                    open_end=OPEN_END) -> DataFrame:
     """Rows a change closed and opened: the growth in closed rows and the growth
     in all rows between two versions of a history (one aggregate per side)."""
-    def counts(df: DataFrame, tag: str) -> DataFrame:
-        closed = F.col(end).isNotNull()
-        if open_end is not None:
-            closed = closed & (F.col(end) != F.lit(open_end))
-        return df.agg(F.count(F.lit(1)).alias(f"{tag}_rows"),
-                      F.count_if(closed).alias(f"{tag}_closed"))
-    both = counts(before, "b").crossJoin(F.broadcast(counts(after, "a")))
+    both = before.agg(*row_counts(end, open_end, "b_")).crossJoin(
+        F.broadcast(after.agg(*row_counts(end, open_end, "a_"))))
     return both.select(
         (F.col("a_closed") - F.col("b_closed")).cast("long").alias("closed_rows"),
         (F.col("a_rows") - F.col("b_rows")).cast("long").alias("opened_rows"))
@@ -260,7 +274,7 @@ def attach_total(df: DataFrame, name: str = "total_count") -> DataFrame:
 
 
 __all__ = [
-    "CURRENT_ROSTER_CTE", "EMPLOYEE_COLUMNS", "attach_total", "change_summary", "consecutive_moves",
+    "CURRENT_ROSTER_CTE", "EMPLOYEE_COLUMNS", "attach_total", "before_open_rows", "change_summary", "consecutive_moves",
     "current_roster", "insert_if_absent", "roster_members", "selected_keys", "is_open", "latest_before", "open_condition",
-    "open_rows", "scd2_apply", "update_matching",
+    "open_rows", "row_counts", "scd2_apply", "update_matching",
 ]

@@ -1,8 +1,8 @@
-"""Relational helpers: size-checked broadcasts and two-level distinct counts."""
+"""Relational helpers: size-checked broadcasts and rows per array element."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.session import work_root
@@ -13,14 +13,16 @@ BROADCAST_ROWS = 100_000
 
 
 def small_or_none(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = False) -> DataFrame | None:
-    """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else
-    None (see ``broadcast_if_small``)."""
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else None.
+
+    ``materialize`` writes it with ``checkpoint()`` once it has passed the
+    check, so only small tables are ever written."""
+    if df.limit(max_rows + 1).count() > max_rows:
+        return None
     if materialize:
         work_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return None
+    return F.broadcast(df)
 
 
 def narrow_to_keys(keys: DataFrame | None):
@@ -49,36 +51,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, materializ
     return df if small is None else small
 
 
-def distinct_across(sets: str | Column) -> Column:
-    """Number of distinct elements over a group's per-member sets (the second
-    level of a two-level distinct count; the sets of equal content are merged
-    map-side, so the state is bounded by the distinct values, not the rows)."""
-    col = F.col(sets) if isinstance(sets, str) else sets
-    return F.size(F.array_distinct(F.flatten(F.collect_set(col))))
-
-
-# A key holding at least this many rows of the large side of a join is hot.
-HOT_KEY_ROWS = 1_000_000
-
-
-def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                            hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = 10_000) -> DataFrame:
-    """Join ``big`` to ``small`` (a table with few rows per key), keeping keys
-    that hold a large share of ``big`` out of the shuffle.
+def one_row_per_element(df: DataFrame, elements: str, element: str) -> DataFrame:
+    """Rows repeated for every element of an array column, as ``element``.
 
-    Keys with at least ``hot_rows`` rows in ``big`` are counted with a
-    map-side combined aggregate.  Without any, this is the ordinary join.
-    Otherwise the rows of ``small`` for the hot keys are broadcast (after the
-    size check) and the hot rows of ``big`` join them where they are, while
-    all other rows take the ordinary shuffle join; no task ever receives a
-    hot key's rows whole."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
-    hot = small_or_none(counts.select(key), max_hot_keys, materialize=True)
-    if hot is None or hot.isEmpty():
-        return big.join(small, key, how)
-    hot_small = small_or_none(small.join(hot, key, "left_semi"), BROADCAST_ROWS, materialize=True)
-    if hot_small is None:
-        return big.join(small, key, how)
-    hot_part = big.join(hot, key, "left_semi").join(hot_small, key, how)
-    cold_part = big.join(hot, key, "left_anti").join(small, key, how)
-    return hot_part.unionByName(cold_part)
+    ``first`` is true on one row each, so a later aggregate can count distinct
+    elements and still add every original row once.  Rows with an empty array
+    stay, with a null element."""
+    return (df.select("*", F.posexplode_outer(elements).alias("_at", element))
+            .withColumn("first", F.coalesce(F.col("_at") == 0, F.lit(True))).drop("_at", elements))

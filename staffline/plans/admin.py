@@ -8,11 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.functions import OPEN_END, as_of_date, contains_ci
+from staffline.functions import OPEN_END, as_of_date, contains_ci, is_open
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, consecutive_moves, current_roster, open_rows, selected_keys,
 )
-from staffline.operators.relational import broadcast_if_small
+from staffline.operators.relational import broadcast_if_small, one_row_per_element
 from staffline.plans import DEFAULT_AS_OF
 from staffline.plans.performance import (
     DEPARTMENT_MEAN_OVER_MEMBERS_CTE, department_mean_over_members, title_rows_held,
@@ -52,37 +52,31 @@ def admin_department_details(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every department: current staff, managers ever and the first one's start,
     distinct current titles, mean current salary and closed stints.
 
-    Each figure is its own per-department aggregate over pre-aggregated
-    per-employee counts (no stint x title x salary fan-out), left-joined to
-    the departments table so empty departments give 0 and null."""
-    stints = open_rows(t.dept_emp).groupBy("dept_no", "emp_no").agg(F.count(F.lit(1)).alias("_k"))
-    staff = stints.groupBy("dept_no").agg(F.count(F.lit(1)).alias("current_employees"))
+    Each history is summarised per employee first and the summaries meet in
+    one per-department aggregate (no stint x title x salary fan-out);
+    departments without stints or managers give 0 and null."""
+    stints = t.dept_emp.groupBy("emp_no", "dept_no").agg(
+        F.count_if(is_open()).alias("_open"), F.count_if(F.col("to_date") < as_of_date(as_of)).alias("_past"))
+    pay = (open_rows(t.salaries).groupBy("emp_no")
+           .agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_paid")))
+    held = (open_rows(t.titles).groupBy("emp_no")
+            .agg(F.count(F.lit(1)).alias("_held"), F.collect_set("title").alias("_titles")))
+    members = stints.join(pay, "emp_no", "left").join(held, "emp_no", "left")
+    current = F.col("_open") > 0
+    weight = F.when(F.col("first") & current, F.col("_open") * F.coalesce("_held", F.lit(1)))
+    staff = (one_row_per_element(members, "_titles", "title").groupBy("dept_no")
+             .agg(F.count_if(F.col("first") & current).alias("current_employees"),
+                  F.count_distinct(F.when(current, F.col("title"))).alias("unique_titles"),
+                  F.try_divide(F.sum(weight * F.col("_sum")).cast("double"),
+                               F.sum(weight * F.col("_paid")).cast("double")).alias("avg_salary"),
+                  F.sum(F.when(F.col("first"), F.col("_past"))).alias("past_employees")))
     managers = (t.dept_manager.groupBy("dept_no")
                 .agg(F.count_distinct("emp_no").alias("total_managers"),
                      F.min("from_date").alias("first_manager_date")))
-    titles = (open_rows(t.titles).select("emp_no", "title").distinct()
-              .join(stints.select("dept_no", "emp_no"), "emp_no")
-              .groupBy("dept_no").agg(F.count_distinct("title").alias("unique_titles")))
-    pay = (open_rows(t.salaries).groupBy("emp_no")
-           .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c")))
-    title_rows = open_rows(t.titles).groupBy("emp_no").agg(F.count(F.lit(1)).alias("_nt"))
-    weight = F.col("_k") * F.coalesce(F.col("_nt"), F.lit(1))
-    mean = (stints.join(pay, "emp_no").join(title_rows, "emp_no", "left")
-            .groupBy("dept_no")
-            .agg((F.sum(weight * F.col("_s")).cast("double") / F.sum(weight * F.col("_c")).cast("double"))
-                 .alias("avg_salary")))
-    past = (t.dept_emp.filter(F.col("to_date") < as_of_date(as_of))
-            .groupBy("dept_no").agg(F.count(F.lit(1)).alias("past_employees")))
-    return (t.departments
-            .join(staff, "dept_no", "left").join(managers, "dept_no", "left")
-            .join(titles, "dept_no", "left").join(mean, "dept_no", "left").join(past, "dept_no", "left")
-            .select("dept_no", "dept_name",
-                    F.coalesce("current_employees", F.lit(0)).cast("long").alias("current_employees"),
-                    F.coalesce("total_managers", F.lit(0)).cast("long").alias("total_managers"),
-                    "first_manager_date",
-                    F.coalesce("unique_titles", F.lit(0)).cast("long").alias("unique_titles"),
-                    "avg_salary",
-                    F.coalesce("past_employees", F.lit(0)).cast("long").alias("past_employees")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (t.departments.join(staff, "dept_no", "left").join(managers, "dept_no", "left")
+            .select("dept_no", "dept_name", count("current_employees"), count("total_managers"),
+                    "first_manager_date", count("unique_titles"), "avg_salary", count("past_employees")))
 
 
 ADMIN_DEPARTMENT_DETAILS_SQL = """
@@ -109,15 +103,17 @@ def _stint_text() -> F.Column:
                     F.lit(" to "), until)
 
 
-def employee_histories(t, distinct: bool) -> DataFrame:
+def employee_histories(t, distinct: bool, emp_no: int | None = None) -> DataFrame:
     """``emp_no, title_history, department_history`` as arrays ordered by
-    from_date then value; ``distinct`` keeps only first occurrences.
+    from_date then value; ``distinct`` keeps only first occurrences, ``emp_no``
+    reads one employee's rows only.
 
     Equal entries are counted per (employee, date, value) with a map-side
     combined aggregate before anything is gathered, so an employee's list is
     built from its distinct entries (expanded back to repeats only in the
     output when repeats are kept)."""
     def ordered(df: DataFrame, value: F.Column, alias: str) -> DataFrame:
+        df = df if emp_no is None else df.filter(F.col("emp_no") == F.lit(emp_no))
         entries = df.groupBy("emp_no", "from_date", value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
         if distinct:
             entries = entries.groupBy("emp_no", "v").agg(F.min("from_date").alias("from_date"))
@@ -134,10 +130,9 @@ def employee_histories(t, distinct: bool) -> DataFrame:
 
 def _history_roster(t, emp_no: int | None, distinct: bool) -> DataFrame:
     roster = current_roster(t)
-    hist = employee_histories(t, distinct)
+    hist = employee_histories(t, distinct, emp_no)
     if emp_no is not None:
         roster = roster.filter(F.col("emp_no") == F.lit(emp_no))
-        hist = hist.filter(F.col("emp_no") == F.lit(emp_no))
     return (roster.join(hist, "emp_no", "left")
             .select("emp_no", "first_name", "last_name", "hire_date",
                     F.col("title").alias("current_title"), F.col("salary").alias("current_salary"),

@@ -26,16 +26,18 @@ class InvalidChange(ValueError):
 
 
 def transfer_employees(t, as_of: str = DEFAULT_AS_OF, src: str = "d005", dst: str = "d001",
-                       limit: int | None = 100) -> DataFrame:
+                       limit: int | None = 100, only_source: bool = False) -> DataFrame:
     """Move the ``limit`` lowest-numbered current members of ``src`` without an
     open stint in ``dst``: all their open stints close, a ``dst`` stint opens
-    (also for returners).  Returns the whole new dept_emp table."""
+    (also for returners).  With ``only_source`` just their ``src`` stints close
+    and other open stints stay.  Returns the whole new dept_emp table."""
     stints = open_rows(t.dept_emp)
     movers = (stints.filter(F.col("dept_no") == F.lit(src)).select("emp_no").distinct()
               .join(stints.filter(F.col("dept_no") == F.lit(dst)).select("emp_no"), "emp_no", "left_anti"))
     if limit is not None:
         movers = movers.orderBy("emp_no").limit(int(limit))
-    return scd2_apply(t.dept_emp, movers.withColumn("dept_no", F.lit(dst)), "emp_no", as_of)
+    left = movers.withColumn("dept_no", F.lit(src)) if only_source else None
+    return scd2_apply(t.dept_emp, movers.withColumn("dept_no", F.lit(dst)), "emp_no", as_of, match=left)
 
 
 def update_salary(t, as_of: str = DEFAULT_AS_OF, changes=None, seed: int = 0) -> DataFrame:
@@ -136,8 +138,8 @@ def bulk_department_transfer(h, src: int | None, dst: int | None, as_of: str = D
                       close_updates={"modified_date": stamp})
 
 
-def bulk_rate_adjustment(h, department_id: int, percent, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Append one rate per current member of a department: the newest rate times
+def adjusted_rates(h, department_id: int, percent, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One new rate per current member of a department: the newest rate times
     (1 + percent / 100), rounded half away from zero to 4 places, pay frequency
     1, dated ``as_of``.  An unstaffed department raises ``InvalidChange``."""
     members = (open_rows(h.department_history, "end_date", None)
@@ -148,11 +150,15 @@ def bulk_rate_adjustment(h, department_id: int, percent, as_of: str = DEFAULT_AS
     stamp = as_of_midnight(as_of)
     newest = (h.pay_history.join(members, ID, "left_semi").groupBy(ID)
               .agg(F.max(F.struct("rate_change_date", "rate"))["rate"].alias("_rate")))
-    appended = newest.select(
+    return newest.select(
         ID, stamp.alias("rate_change_date"),
         F.round(F.col("_rate") * factor, 4).cast("decimal(19,4)").alias("rate"),
         F.lit(1).alias("pay_frequency"), stamp.alias("modified_date"))
-    return h.pay_history.unionByName(appended)
+
+
+def bulk_rate_adjustment(h, department_id: int, percent, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The pay history with the rates of ``adjusted_rates`` appended."""
+    return h.pay_history.unionByName(adjusted_rates(h, department_id, percent, as_of))
 
 
 TRANSFER_EMPLOYEES_SQL = """

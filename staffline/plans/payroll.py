@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
-from staffline.operators.relational import HOT_KEY_ROWS, join_splitting_hot_keys
 
 E = list(EMPLOYEE_COLUMNS)
 
@@ -78,15 +77,13 @@ FROM cur ORDER BY salary DESC, emp_no, dept_name, title LIMIT 100
 """
 
 
-def payroll_salary_by_year(t, year: int = 1995, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def payroll_salary_by_year(t, year: int = 1995) -> DataFrame:
     """Every salary row starting in ``year``.  The year test is a half-open
-    date range, so it is pushed into the Parquet scan.  One employee can hold
-    most of a year's rows (repeated raises), so employees with at least
-    ``hot_rows`` rows that year are joined in place against a broadcast of
-    their employee rows instead of being shuffled to one task."""
+    date range, so it is pushed into the Parquet scan.  An employee who holds most
+    of a year's rows (repeated raises) is split by the adaptive skew join."""
     start, stop = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
     rows = t.salaries.filter((F.col("from_date") >= F.lit(start)) & (F.col("from_date") < F.lit(stop)))
-    return (join_splitting_hot_keys(rows, t.employees, "emp_no", hot_rows=hot_rows)
+    return (rows.join(t.employees, "emp_no")
             .select("emp_no", "first_name", "last_name", "salary", "from_date", "to_date"))
 
 

@@ -17,9 +17,9 @@ from staffline.functions import (
     as_of_date, completed_years, contains_ci, fractional_years, starts_with_ci, whole_days,
 )
 from staffline.operators.history import (
-    CURRENT_ROSTER_CTE, current_roster, latest_before, open_rows, roster_members, selected_keys,
+    CURRENT_ROSTER_CTE, before_open_rows, current_roster, open_rows, roster_members, selected_keys,
 )
-from staffline.operators.relational import broadcast_if_small, distinct_across
+from staffline.operators.relational import broadcast_if_small, one_row_per_element
 from staffline.plans import DEFAULT_AS_OF
 
 
@@ -91,14 +91,16 @@ FROM cur c
 def perf_career_progression(t) -> DataFrame:
     """Roster rows with the title and salary held just before the open ones:
     the greatest value on the latest earlier date (same-day rows never count).
-    Both lookups are windows over one row per (employee, date)."""
-    prev_title = latest_before(t.titles, "emp_no", "from_date", "title", "previous_title") \
-        .withColumnRenamed("from_date", "title_from_date")
-    prev_salary = latest_before(t.salaries, "emp_no", "from_date", "salary", "previous_salary") \
-        .withColumnRenamed("from_date", "salary_from_date")
+    Both lookups are windows over one row per (employee, date), gathered for
+    the open rows' dates, so every join is on the employee alone."""
+    def held_before(values: str, date: str) -> F.Column:
+        return F.get(F.filter(values, lambda x: x["date"] == F.col(date)), 0)["value"]
+
     return (current_roster(t)
-            .join(prev_title, ["emp_no", "title_from_date"], "left")
-            .join(prev_salary, ["emp_no", "salary_from_date"], "left")
+            .join(before_open_rows(t.titles, "emp_no", "from_date", "title", "_titles"), "emp_no", "left")
+            .join(before_open_rows(t.salaries, "emp_no", "from_date", "salary", "_salaries"), "emp_no", "left")
+            .withColumns({"previous_title": held_before("_titles", "title_from_date"),
+                          "previous_salary": held_before("_salaries", "salary_from_date")})
             .select("emp_no", "first_name", "last_name", F.col("title").alias("current_title"),
                     F.col("title_from_date").alias("current_title_date"),
                     F.col("salary").alias("current_salary"), "dept_name", "previous_title",
@@ -125,14 +127,15 @@ def perf_department_metrics(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     seniors = (t.titles.filter(starts_with_ci("title", "Senior")).select("emp_no").distinct()
                .withColumn("_senior", F.lit(True)))
     days = whole_days(as_of_date(as_of), "hire_date")
-    return (roster_members(t).join(seniors, "emp_no", "left")
+    once = lambda value: F.sum(F.when(F.col("first"), value))
+    return (one_row_per_element(roster_members(t).join(seniors, "emp_no", "left"), "titles", "title")
             .groupBy("dept_name")
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
+            .agg(F.count_if("first").alias("employee_count"),
+                 (once(F.col("salary_sum")) / once(F.col("salary_count"))).cast("double").alias("avg_salary"),
                  F.max("salary_max").alias("max_salary"), F.min("salary_min").alias("min_salary"),
-                 distinct_across("titles").cast("long").alias("title_diversity"),
-                 (F.sum(F.col("rows") * days) / F.sum("rows")).cast("double").alias("avg_tenure_days"),
-                 F.count_if(F.col("_senior")).alias("senior_employees")))
+                 F.count_distinct("title").alias("title_diversity"),
+                 (once(F.col("rows") * days) / once(F.col("rows"))).cast("double").alias("avg_tenure_days"),
+                 F.count_if(F.col("first") & F.col("_senior")).alias("senior_employees")))
 
 
 PERF_DEPARTMENT_METRICS_SQL = "WITH" + CURRENT_ROSTER_CTE + """
@@ -239,12 +242,13 @@ def perf_annual_summary(t) -> DataFrame:
     """Per start year of the open salary and department: headcount, mean salary,
     distinct titles and senior title rows; from per-employee summaries with
     the salary side split by start year."""
-    return (roster_members(t, salary_group=F.year("from_date"))
+    once = lambda name: F.sum(F.when(F.col("first"), F.col(name)))
+    return (one_row_per_element(roster_members(t, salary_group=F.year("from_date")), "titles", "title")
             .groupBy(F.col("group").alias("year"), "dept_name")
-            .agg(F.count(F.lit(1)).alias("total_employees"),
-                 (F.sum("salary_sum") / F.sum("salary_count")).cast("double").alias("avg_salary"),
-                 distinct_across("titles").cast("long").alias("title_count"),
-                 F.sum("senior_rows").cast("long").alias("senior_positions"))
+            .agg(F.count_if("first").alias("total_employees"),
+                 (once("salary_sum") / once("salary_count")).cast("double").alias("avg_salary"),
+                 F.count_distinct("title").alias("title_count"),
+                 once("senior_rows").cast("long").alias("senior_positions"))
             .orderBy(F.desc("year"), "dept_name"))
 
 

@@ -13,9 +13,7 @@ from staffline.functions import (
 from staffline.operators.history import (
     CURRENT_ROSTER_CTE, EMPLOYEE_COLUMNS, current_roster, open_rows, roster_members,
 )
-from staffline.operators.relational import (
-    HOT_KEY_ROWS, broadcast_if_small, distinct_across, join_splitting_hot_keys,
-)
+from staffline.operators.relational import broadcast_if_small, one_row_per_element
 from staffline.plans import DEFAULT_AS_OF
 
 E = list(EMPLOYEE_COLUMNS)
@@ -49,12 +47,13 @@ def report_department_salary(t, with_dept_id: bool = False) -> DataFrame:
     number as ``dept_id`` first."""
     department = ("dept_no", "dept_name") if with_dept_id else ("dept_name",)
     ids = [F.col("dept_no").alias("dept_id")] if with_dept_id else []
-    return (roster_members(t, department=department)
+    once = lambda name: F.sum(F.when(F.col("first"), F.col(name)))
+    return (one_row_per_element(roster_members(t, department=department), "titles", "title")
             .groupBy(*department)
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 F.sum("salary_sum").alias("_total"), F.sum("salary_count").alias("_n"),
+            .agg(F.count_if("first").alias("employee_count"),
+                 once("salary_sum").alias("_total"), once("salary_count").alias("_n"),
                  F.min("salary_min").alias("min_salary"), F.max("salary_max").alias("max_salary"),
-                 distinct_across("titles").cast("long").alias("title_count"))
+                 F.count_distinct("title").alias("title_count"))
             .select(*ids, "dept_name", "employee_count",
                     exact_mean("_total", "_n", 2).cast("decimal(16,2)").alias("avg_salary"),
                     "min_salary", "max_salary", "title_count")
@@ -69,17 +68,16 @@ FROM cur GROUP BY dept_name ORDER BY avg_salary DESC
 """
 
 
-def report_hires_by_month(t, from_year: int = 1985, to_year: int = 1995,
-                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def report_hires_by_month(t, from_year: int = 1985, to_year: int = 1995) -> DataFrame:
     """Per hire year and month: department stints of those hired then (every
-    stint counts) and the distinct departments they span.  Employees with at
-    least ``hot_rows`` stints join in place against a broadcast of their
-    employee rows instead of being shuffled to one task."""
+    stint counts) and the distinct departments they span.  Stints are counted
+    per employee and department before the join."""
     hired = t.employees.filter((F.col("hire_date") >= F.lit(dt.date(from_year, 1, 1)))
                                & (F.col("hire_date") < F.lit(dt.date(to_year + 1, 1, 1))))
-    return (join_splitting_hot_keys(t.dept_emp, hired, "emp_no", hot_rows=hot_rows)
+    stints = t.dept_emp.groupBy("emp_no", "dept_no").agg(F.count(F.lit(1)).alias("_stints"))
+    return (stints.join(hired.select("emp_no", "hire_date"), "emp_no")
             .groupBy(F.year("hire_date").alias("hire_year"), F.month("hire_date").alias("hire_month"))
-            .agg(F.count(F.lit(1)).alias("hire_count"), F.count_distinct("dept_no").alias("dept_count"))
+            .agg(F.sum("_stints").alias("hire_count"), F.count_distinct("dept_no").alias("dept_count"))
             .orderBy("hire_year", "hire_month"))
 
 

@@ -232,18 +232,40 @@ def test_dialect_variants_add_columns_only(spark, data_dir):
         "emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
 
 
-def test_hot_key_split_join_equals_plain_join(spark, data_dir):
-    from staffline.plans import payroll
-    from staffline.sources.tables import salaried_tables
-    import oracle
-    t = salaried_tables(spark, f"{data_dir}/sf0.01")
-    plain = payroll.payroll_salary_by_year(t, year=2026)
-    split = payroll.payroll_salary_by_year(t, year=2026, hot_rows=50)  # the busiest employee is hot here
-    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
-    assert oracle.diff(oracle.rows_of_spark(split), oracle.rows_of_spark(plain)) == ""
-    hires = reports.report_hires_by_month(t, 1985, 2026, hot_rows=3)
-    assert oracle.diff(oracle.rows_of_spark(hires),
-                       oracle.rows_of_spark(reports.report_hires_by_month(t, 1985, 2026))) == ""
+def test_transfer_can_leave_other_departments_open(spark):
+    t = salaried(spark, dept_emp=[(1, "d005", D(2000, 1, 1), OPEN), (1, "d002", D(2001, 1, 1), OPEN),
+                                  (2, "d005", D(2002, 1, 1), OPEN)])
+    day = D(2026, 3, 9)
+    moved = [(1, "d001", day, OPEN), (2, "d001", day, OPEN), (1, "d005", D(2000, 1, 1), day), (2, "d005", D(2002, 1, 1), day)]
+    got = [tuple(r) for r in changes.transfer_employees(t, only_source=True).collect()]
+    assert sorted(got) == sorted([*moved, (1, "d002", D(2001, 1, 1), OPEN)])
+    got = [tuple(r) for r in changes.transfer_employees(t, limit=1).collect()]
+    assert sorted(got) == sorted([(1, "d001", day, OPEN), (1, "d005", D(2000, 1, 1), day), (1, "d002", D(2001, 1, 1), day),
+                                  (2, "d005", D(2002, 1, 1), OPEN)])
+
+
+def test_change_jobs_print_what_they_did(spark, data_dir, capsys):
+    from staffline import jobs
+    base = f"{data_dir}/sf0.001"
+    after = jobs.transfer_employees(spark, base, src="d005", dst="d002", limit=5)
+    assert "opened 5 rows" in capsys.readouterr().out
+    assert after.filter((F.col("from_date") == D(2026, 3, 9)) & (F.col("dept_no") == "d002")).count() == 5
+    before = spark.read.parquet(f"{base}/pay_history.parquet").count()
+    after = jobs.bulk_rate_adjustment(spark, base, department_id=7, percent="5")
+    assert f"appended {after.count() - before} rows" in capsys.readouterr().out
+
+
+def test_pay_equity_by_hand(spark):
+    from staffline.plans import workforce
+    people = [(n, D(1970, 1, 1), "A", "B", g, D(2000, 1, 1)) for n, g in ((1, "M"), (2, "F"), (3, None))]
+    t = salaried(spark, employees=people, titles=[(n, "Engineer", D(2000, 1, 1), OPEN) for n in (1, 2, 3)],
+                 dept_emp=[(n, "d001", D(2000, 1, 1), OPEN) for n in (1, 2, 3)],
+                 salaries=[(1, 100, D(2000, 1, 1), OPEN), (1, 90, D(2000, 1, 1), OPEN), (2, 80, D(2000, 1, 1), OPEN),
+                           (3, 60, D(2000, 1, 1), OPEN)])
+    assert [tuple(r) for r in workforce.pay_equity_by_title(t).select(
+        "title", "dept_no", "dept_name", "employees", "q1_salary", "median_salary", "q3_salary", "men", "women",
+        "mean_men", "mean_women", "gap_percent").collect()] == [
+        ("Engineer", "d001", "Alpha", 3, 70.0, 80.0, 90.0, 1, 1, 100.0, 80.0, 20.0)]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])

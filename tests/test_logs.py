@@ -214,3 +214,15 @@ def test_reports_over_ingested_tables_equal_reports_over_raw_lines(spark, data_d
              (logs.hourly_load(requests, statements), logs.service_hourly_load(log))]
     for typed, raw in pairs:
         assert oracle.diff(oracle.rows_of_spark(typed), oracle.rows_of_spark(raw)) == ""
+
+
+def test_outages_do_not_depend_on_the_block_size(spark, data_dir):
+    from staffline.plans.incidents import service_outages
+    log = spark.createDataFrame(  # made up: status per request of one container, an odd line between
+        [(dt.datetime(2026, 3, 2, 0, 0, i), "a", i, f"S | GET /x | Status: {status} | 1ms" if status else "other")
+         for i, status in enumerate([500, 500, 0, 500, 200, 500, 200, 500, 500, 500, 500])],
+        "ts timestamp, container string, log_offset long, line string")
+    want = {(0, 3, 4), (7, 4, None)}
+    for lines in (1, 2, 3, 100):
+        found = service_outages(log, block_lines=lines).collect()
+        assert {(r["first_offset"], r["failures"], r["recovered_at"] and r["recovered_at"].second) for r in found} == want

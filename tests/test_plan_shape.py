@@ -135,18 +135,18 @@ def test_bucketed_hourly_storage_gives_the_same_results(spark, tables, tmp_path)
 
 
 def _all_plans():
-    from test_reference_sql import ARGS, CASES, HOURLY
+    from test_reference_sql import ARGS, CASES
     for mod, name in CASES:
-        yield mod, name, ARGS.get(name, {}), name in HOURLY
+        yield mod, name, ARGS.get(name, {})
 
 
 ALL = list(_all_plans())
 
 
-@pytest.mark.parametrize("mod,name,args,hourly", ALL, ids=[c[1] for c in ALL])
-def test_every_plan_stays_in_the_jvm_and_partitioned(tables, mod, name, args, hourly):
-    source = tables[2] if mod is logs else tables[1] if hourly else tables[0]
-    text = _plan(getattr(mod, name)(source, **args))
+@pytest.mark.parametrize("mod,name,args", ALL, ids=[c[1] for c in ALL])
+def test_every_plan_stays_in_the_jvm_and_partitioned(spark, data_dir, mod, name, args):
+    from test_reference_sql import inputs
+    text = _plan(getattr(mod, name)(*inputs(spark, f"{data_dir}/sf0.001", mod, name), **args))
     assert "EvalPython" not in text and "CartesianProduct" not in text
     lines = text.split("\n")
     for i, line in enumerate(lines):
@@ -163,3 +163,18 @@ def test_selective_searches_narrow_histories_before_shuffling(tables, shuffle_jo
         assert semi, "histories are not narrowed to the selected employees"
         # each narrowing happens below (before) the exchange that feeds the join on emp_no
         assert all(any("Exchange hashpartitioning(emp_no" in x for x in lines[max(0, i - 6):i]) for i in semi)
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def test_reports_shuffle_each_history_few_times(tables, shuffle_joins):
+    assert _shuffles(performance.perf_career_progression(tables[0])) <= 8
+    assert _shuffles(admin.admin_department_details(tables[0])) <= 10
+
+
+def test_one_employee_s_history_is_filtered_in_every_scan(tables, shuffle_joins):
+    text = _plan(admin.admin_employee_history(tables[0], emp_no=10001))
+    scans = [line for line in text.split("\n") if "FileScan" in line and "emp_no" in line.split("ReadSchema")[-1]]
+    assert scans and all("EqualTo(emp_no,10001)" in line for line in scans)

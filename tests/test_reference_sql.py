@@ -6,10 +6,12 @@ import os
 import pytest
 
 import oracle
-from staffline.plans import admin, changes, hr, integrity, logs, org, payroll, performance, reports, timeline
+from staffline.plans import (
+    admin, changes, hr, incidents, integrity, logs, org, payroll, performance, reports, timeline, workforce,
+)
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
-MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, timeline)
+MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
           "rate_change_log"}
@@ -17,6 +19,18 @@ ARGS = {"bulk_department_transfer": {"src": 7, "dst": 1},
         "bulk_rate_adjustment": {"department_id": 7, "percent": 5}}
 
 
+BOTH_MODELS = {"combined_workforce"}
+
+
+def inputs(spark, base: str, mod, name: str) -> tuple:
+    """The tables that a plan takes."""
+    if mod in (logs, incidents):
+        return (app_log(spark, base),)
+    if name in BOTH_MODELS:
+        return salaried_tables(spark, base), hourly_tables(spark, base)
+    return (hourly_tables(spark, base) if name in HOURLY else salaried_tables(spark, base),)
+
+
 def _cases():
     for mod in MODULES:
         for name in dir(mod):
@@ -33,13 +47,7 @@ def test_matches_reference_sql(spark, data_dir, folder, mod, name):
     base = f"{data_dir}/{folder}"
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
-    if mod is logs:
-        tables = app_log(spark, base)
-    elif name in HOURLY:
-        tables = hourly_tables(spark, base)
-    else:
-        tables = salaried_tables(spark, base)
-    got = oracle.rows_of_spark(getattr(mod, name)(tables, **ARGS.get(name, {})))
+    got = oracle.rows_of_spark(getattr(mod, name)(*inputs(spark, base, mod, name), **ARGS.get(name, {})))
     want = oracle.rows_of_duck(oracle.duck(base), getattr(mod, name.upper() + "_SQL"))
     assert oracle.diff(got, want) == ""
 
