@@ -3,6 +3,8 @@ the canonical tables, and a partitioned JDBC reader for live databases."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,23 @@ def conform_schema(tables: dict[str, DataFrame], dialect: str) -> dict[str, Data
     return out
 
 
+def column_profile(tables: dict[str, DataFrame], dialect: str) -> DataFrame:
+    """What each canonical column holds after the mapping: one row per column of
+    the given source tables with its source name, its number of values and the
+    smallest and greatest of them as text.  Each table is read once."""
+    profiles = []
+    for canonical, df in conform_schema(tables, dialect).items():
+        source, mapping = LAYOUTS[dialect][canonical]
+        columns = F.array(*[F.struct(
+            F.lit(name).alias("column_name"), F.lit(origin).alias("source_column"), F.count(name).alias("n_values"),
+            F.min(name).cast("string").alias("smallest"), F.max(name).cast("string").alias("greatest"))
+            for name, origin in mapping.items()])
+        profiles.append(df.agg(columns.alias("columns")).select(
+            F.lit(dialect).alias("dialect"), F.lit(canonical).alias("table_name"), F.lit(source).alias("source_table"),
+            F.inline("columns")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, num_partitions: int,
               properties: dict[str, str] | None = None, lower: int | None = None,
               upper: int | None = None) -> DataFrame:

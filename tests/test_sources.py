@@ -128,3 +128,13 @@ def test_compressed_csv_extract(spark, tmp_path):
     # a made-up compressed extract
     (src / "departments.csv.bz2").write_bytes(bz2.compress(b"dept_no,dept_name\nd001,Alpha\nd002,Beta\n"))
     assert loaders.read_extract(spark, str(src), "departments", fmt="csv").count() == 2
+
+
+def test_column_profile_counts_mapped_values(spark):
+    from staffline.sources.layouts import column_profile
+    pay = spark.createDataFrame([(1, 100, None, None), (2, None, None, None)],
+                                "employee_id long, amount long, from_date date, to_date date")
+    got = {r["column_name"]: (r["source_column"], r["n_values"], r["smallest"], r["greatest"])
+           for r in column_profile({"salary": pay}, "postgresql").collect()}
+    assert got == {"emp_no": ("employee_id", 2, "1", "2"), "salary": ("amount", 1, "100", "100"),
+                   "from_date": ("from_date", 0, None, None), "to_date": ("to_date", 0, None, None)}
