@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from staffline.functions import OPEN_END
 from staffline.operators.history import row_counts
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, payroll, performance, reports, timeline, workforce,
+    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, timeline,
+    workforce,
 )
 from staffline.session import new_location
 from staffline.sources import loaders
@@ -209,6 +210,7 @@ log_shipping_quality = _logged(logs.log_shipping_quality)
 service_hourly_load = _logged(logs.service_hourly_load)
 service_outages = _logged(incidents.service_outages)
 statement_regressions = _logged(incidents.statement_regressions)
+connection_pool_pressure = _logged(incidents.connection_pool_pressure)
 
 
 # container log, streaming (each call runs the stream to the end of the
@@ -267,3 +269,23 @@ manager_span = _salaried(workforce.manager_span)
 def combined_workforce(spark: SparkSession, path: str, **params) -> DataFrame:
     """All staff of both employee models in one layout."""
     return workforce.combined_workforce(salaried_tables(spark, path), hourly_tables(spark, path), **params)
+
+
+# periods
+employment_timeline = _salaried(pay_periods.employment_timeline)
+labour_cost_by_month = _salaried(pay_periods.labour_cost_by_month)
+
+
+def payroll_run(spark: SparkSession, path: str, month: str = "2026-03", ledger: str | None = None) -> DataFrame:
+    """Append a month's payslips to the ledger (a new one by default) and return
+    all payslips that it holds for the month.
+
+    Whoever already has a payslip for the month keeps it, so a run can be
+    repeated, also after it was cut short.  Run one month at a time."""
+    ledger = ledger or new_location(spark, "payslip-ledger")
+    due = pay_periods.payslips(salaried_tables(spark, path), month)
+    sink_append(due.limit(0), ledger, ["pay_month"])
+    held = spark.read.schema(due.schema).parquet(ledger).filter(F.col("pay_month") == F.to_date(F.lit(f"{month}-01")))
+    sink_append(due.join(held, "emp_no", "left_anti"), ledger, ["pay_month"])
+    held = spark.read.schema(due.schema).parquet(ledger).filter(F.col("pay_month") == F.to_date(F.lit(f"{month}-01")))
+    return held.select(due.columns)

@@ -86,3 +86,52 @@ b AS (SELECT h.normalized, h.hour_start, h.calls, CAST(h.ms AS DOUBLE) / h.calls
       GROUP BY h.normalized, h.hour_start, h.calls, h.ms)
 SELECT * FROM b WHERE mean_ms > 2 * baseline_ms
 """
+
+
+#: Microseconds that one task puts in order per application, and in an hour.
+SLICE, HOUR = 1_000_000, 3_600_000_000
+
+
+def connection_pool_pressure(log: DataFrame, pool: int = 10) -> DataFrame:
+    """Per application and hour: the most statements running at once, their
+    running time, and how long at least ``pool`` of them ran.
+
+    Starts and ends are first added up per microsecond.  Each second is then
+    put in order by itself, from the number of statements that were running
+    when it began, so a busy application is spread over many tasks."""
+    ends = F.unix_micros("logged_at")
+    lasted = F.round(F.col("duration_ms") * 1000).cast("long")
+    edges = F.explode(F.array(F.struct((ends - lasted).alias("at"), F.lit(1).alias("more")), F.struct(ends.alias("at"), F.lit(-1).alias("more"))))
+    changes = (statement_rows(log).filter(lasted > 0).select("application", edges.alias("edge"))
+               .groupBy("application", "edge.at").agg(F.sum("edge.more").alias("more"))
+               .withColumn("slice", F.floor(F.col("at") / SLICE)))
+    along = Window.partitionBy("application").orderBy("slice")
+    slices = (changes.groupBy("application", "slice").agg(F.sum("more").alias("net"), F.min("at").alias("first_at"))
+              .select("application", "slice", (F.sum("net").over(along) - F.col("net")).alias("carried"),
+                      F.lead("first_at").over(along).alias("next_slice_at")))
+    in_slice = Window.partitionBy("application", "slice").orderBy("at")
+    levels = (changes.join(slices, ["application", "slice"])
+              .select("application", "at", (F.col("carried") + F.sum("more").over(in_slice)).alias("running"),
+                      F.coalesce(F.lead("at").over(in_slice), "next_slice_at").alias("until")).filter("running > 0"))
+    part = F.least("until", (F.col("hour") + 1) * HOUR) - F.greatest("at", F.col("hour") * HOUR)
+    return (levels.select("*", F.explode(F.sequence(F.floor(F.col("at") / HOUR), F.floor((F.col("until") - 1) / HOUR))).alias("hour"))
+            .groupBy("application", "hour")
+            .agg(F.max("running").alias("peak_running"), F.sum(F.col("running") * part).alias("ran"),
+                 F.sum(F.when(F.col("running") >= pool, part).otherwise(0)).alias("full"))
+            .select("application", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "peak_running",
+                    (F.col("ran") / 1000).alias("running_ms"), (F.col("full") / 1000).alias("full_ms")))
+
+
+CONNECTION_POOL_PRESSURE_SQL = "WITH" + STATEMENT_ROWS_CTE + """,
+i AS (SELECT application, epoch_us(logged_at) - CAST(round(duration_ms * 1000) AS BIGINT) AS a, epoch_us(logged_at) AS b
+      FROM s WHERE duration_ms > 0),
+h AS (SELECT application, a, b, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS hour FROM i),
+c AS (SELECT application, hour, greatest(a, hour * 3600000000) AS a, least(b, (hour + 1) * 3600000000) AS b FROM h),
+e AS (SELECT application, hour, moment, sum(change) AS change
+      FROM (SELECT application, hour, a AS moment, 1 AS change FROM c UNION ALL SELECT application, hour, b, -1 FROM c) GROUP BY ALL),
+l AS (SELECT application, hour, sum(change) OVER w AS running, lead(moment) OVER w - moment AS lasted
+      FROM e WINDOW w AS (PARTITION BY application, hour ORDER BY moment))
+SELECT application, make_timestamp(hour * 3600000000) AS hour_start, max(running) AS peak_running,
+       sum(running * lasted) / 1000 AS running_ms, coalesce(sum(lasted) FILTER (WHERE running >= 10), 0) / 1000 AS full_ms
+FROM l GROUP BY application, hour
+"""

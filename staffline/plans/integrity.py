@@ -29,30 +29,24 @@ def audit_history(history: DataFrame, table_name: str, key: str = "emp_no", star
     unbounded for overlaps; it is open only when ``open_end`` is None (the
     hourly model), otherwise open rows end on ``open_end``."""
     distinct_rows = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("long")
     positive = F.col(end).isNull() | (F.col(end) > F.col(start))
     is_open = F.col(end).isNull() if open_end is None else F.col(end) == F.lit(open_end)
-    counts = (distinct_rows.groupBy(key)
-              .agg((F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows"),
-                   F.count_if(is_open).alias("open_rows"),
-                   F.count_if(F.col(start) == F.col(end)).alias("zero_length_rows"),
-                   F.count_if(positive).alias("_n")))
-    spans = distinct_rows.filter(positive)
-    events = F.explode(F.array(
-        F.struct(F.col(start).alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
-        F.struct(F.col(end).alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
-    days = (spans.select(key, events.alias("ev")).filter(F.col("ev.day").isNotNull())
-            .groupBy(key, F.col("ev.day").alias("_day"))
-            .agg(F.sum("ev.starts").alias("_starts"), F.sum("ev.ends").alias("_ends")))
+    counted = {"duplicate_rows": F.col("_copies") - 1, "open_rows": flag(is_open),
+               "zero_length_rows": flag(F.col(start) == F.col(end)), "_starts": flag(positive)}
+    edges = F.explode(F.array(
+        F.struct(F.col(start).alias("_day"), *[c.alias(n) for n, c in counted.items()], F.lit(0).cast("long").alias("_ends")),
+        F.struct(F.col(end).alias("_day"), *[F.lit(0).cast("long").alias(n) for n in counted],
+                 flag(positive & F.col(end).isNotNull()).alias("_ends"))))
+    days = (distinct_rows.select(key, edges.alias("_edge")).groupBy(key, "_edge._day")
+            .agg(*[F.sum(f"_edge.{n}").alias(n) for n in (*counted, "_ends")]))
     upto = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    disjoint = (days.withColumn("_ended", F.sum("_ends").over(upto))
-                .groupBy(key).agg(F.sum(F.col("_starts") * F.col("_ended")).alias("_disjoint")))
-    overlaps = F.col("_n") * (F.col("_n") - 1) / 2 - F.coalesce(F.col("_disjoint"), F.lit(0))
-    return (counts.join(disjoint, key, "left")
-            .select(F.lit(table_name).alias("table_name"), key,
-                    F.col("duplicate_rows").cast("long"), F.col("open_rows").cast("long"),
-                    F.col("zero_length_rows").cast("long"), overlaps.cast("long").alias("overlapping_pairs"))
-            .filter((F.col("duplicate_rows") > 0) | (F.col("open_rows") > 1)
-                    | (F.col("zero_length_rows") > 0) | (F.col("overlapping_pairs") > 0)))
+    found = (days.withColumn("_disjoint", F.col("_starts") * F.sum("_ends").over(upto)).groupBy(key)
+             .agg(*[F.sum(n).alias(n) for n in (*counted, "_disjoint")]))
+    pairs = F.shiftright(F.col("_starts") * (F.col("_starts") - 1), 1)
+    return (found.select(F.lit(table_name).alias("table_name"), key, "duplicate_rows", "open_rows", "zero_length_rows",
+                         (pairs - F.col("_disjoint")).alias("overlapping_pairs"))
+            .filter("duplicate_rows > 0 OR open_rows > 1 OR zero_length_rows > 0 OR overlapping_pairs > 0"))
 
 
 def history_integrity_check(t) -> DataFrame:

@@ -7,11 +7,13 @@ import pytest
 
 import oracle
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, payroll, performance, reports, timeline, workforce,
+    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, timeline,
+    workforce,
 )
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
-MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce)
+MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce,
+           pay_periods)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
           "rate_change_log"}
