@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from staffline.llm.staging import stored
 
-#: Items up to which signatures and shingles go to every executor.
-BROADCAST_ITEMS = 100_000
+#: Shingles of all items up to which they go to every executor; 8 bytes each.
+BROADCAST_SHINGLES = 5_000_000
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -56,7 +56,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     """
     items = stored(benchmark.select(F.col(item_column).alias("item_id"), F.array_distinct(shingles(F.col(item_text_column), width)).alias("shingles"))
                    .where("shingles IS NOT NULL").distinct(), "benchmark-shingles")
-    few = items.count() <= BROADCAST_ITEMS
+    few = (items.agg(F.sum(F.size("shingles") + 4)).first()[0] or 0) <= BROADCAST_SHINGLES
     near = F.broadcast if few else (lambda df: df)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     candidates = stored(
