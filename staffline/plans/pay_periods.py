@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, as_of_date, exact_ratio
@@ -22,11 +22,6 @@ def employment_timeline(t) -> DataFrame:
     return periods(value_steps(t.dept_emp, "dept_no"), value_steps(t.titles, "title"), value_steps(t.salaries, "salary"))
 
 
-def _pay(days: Column) -> Column:
-    """Salary times days within a month, the exact numerator of what the days cost."""
-    return F.sum(F.col("salary") * days)
-
-
 def _month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
@@ -35,18 +30,20 @@ def labour_cost_by_month(t, as_of: str = "2026-03-09") -> DataFrame:
     """Per department and month before ``as_of``: employees, days on which they
     had both a department and a salary, and what these days cost.
 
-    Employees are added up per month where their histories already lie, so
-    only one row per task, department and month is shuffled."""
+    A period counts its employee only in months that the one before in the same
+    department has not reached, so no row per employee and month is kept."""
+    before = Window.partitionBy("emp_no", "dept_no").orderBy("from_date")
     staffed = (periods(value_steps(t.dept_emp, "dept_no"), value_steps(t.salaries, "salary"))
                .withColumn("to_date", F.least("to_date", as_of_date(as_of)))
-               .filter("from_date < to_date AND dept_no IS NOT NULL AND salary IS NOT NULL"))
-    months = F.explode(F.sequence(_month_number(F.col("from_date")), _month_number(F.date_sub("to_date", 1))))
+               .filter("from_date < to_date AND dept_no IS NOT NULL AND salary IS NOT NULL")
+               .withColumn("last", _month_number(F.date_sub("to_date", 1)))
+               .withColumn("counted", F.coalesce(F.lag("last").over(before), F.lit(-1))))
     days = F.datediff(F.least("to_date", F.add_months("month", 1)), F.greatest("from_date", "month"))
-    return (staffed.select("*", months.alias("number"))
+    return (staffed.select("*", F.explode(F.sequence(_month_number(F.col("from_date")), F.col("last"))).alias("number"))
             .withColumn("month", F.make_date(F.floor(F.col("number") / 12).cast("int"), F.col("number") % 12 + 1, F.lit(1)))
-            .groupBy("emp_no", "dept_no", "month").agg(F.sum(days).alias("days"), _pay(days).alias("pay"))
             .groupBy("dept_no", "month")
-            .agg(F.count(F.lit(1)).alias("employees"), F.sum("days").alias("staff_days"), F.sum(F.col("pay").cast("decimal(20,0)")).alias("pay"))
+            .agg(F.count_if(F.col("number") > F.col("counted")).alias("employees"), F.sum(days).alias("staff_days"),
+                 F.sum((F.col("salary") * days).cast("decimal(20,0)")).alias("pay"))
             .select("dept_no", "month", "employees", "staff_days",
                     exact_ratio("pay", F.lit(Decimal(DAYS_PAID_A_YEAR)), 2).alias("cost")))
 
@@ -58,7 +55,7 @@ def payslips(t, month: str = "2026-03") -> DataFrame:
     in_month = t.salaries.filter((F.col("from_date") < after) & (F.coalesce("to_date", F.lit(OPEN_END)) > first))
     days = F.datediff(F.least("to_date", after), F.greatest("from_date", first))
     return (periods(value_steps(in_month, "salary")).filter((F.col("from_date") < after) & (F.col("to_date") > first))
-            .groupBy("emp_no").agg(F.sum(days).cast("int").alias("days_paid"), _pay(days).alias("pay"))
+            .groupBy("emp_no").agg(F.sum(days).cast("int").alias("days_paid"), F.sum(F.col("salary") * days).alias("pay"))
             .select("emp_no", first.alias("pay_month"), "days_paid",
                     exact_ratio("pay", F.lit(Decimal(DAYS_PAID_A_YEAR)), 2).cast("decimal(20,2)").alias("gross_pay")))
 
