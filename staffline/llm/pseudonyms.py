@@ -5,6 +5,10 @@ gets the same pseudonym in every document, different values stay different,
 and the result is again valid in its format: card numbers keep a right check
 digit, dates stay dates, separators stay in place.  Numbers that fail their
 format's validation are not personal data and are left alone.
+
+Numbers often stand side by side with only a blank between them.  A value ends
+where the next one begins: phones at the length their country uses or before
+another valid value, cards at the run of digit groups that fits a card best.
 """
 
 from __future__ import annotations
@@ -29,8 +33,22 @@ PATTERN = re.compile(r"""
   | (?P<date>(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d))
   | (?P<phone>(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,4}(?!\d))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d))
 """, re.VERBOSE)
+DIGITS = re.compile(r"\d+")
+#: After a group of digits: it belongs to a decimal, a date, a time or an address.
+GOES_ON = re.compile(r"[.,/:]\d").match
+#: Digit groups that are long enough to hold a card number, with whatever numbers stand beside it.
+CARD_RUN = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,}+")
+CARD_LENGTHS = range(13, 20)
+#: Prefixes and lengths of the large card issuers.
+ISSUER = re.compile(r"""
+    4(?:\d{12}|\d{15}|\d{18}) | (?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720|35\d\d)\d{12}
+  | 3[47]\d{13} | 3(?:0[0-5]|[689]\d)\d{11} | (?:6011|64[4-9]\d|65\d\d|62\d\d)\d{12,15}
+""", re.VERBOSE)
+#: How card numbers are grouped in print.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3)}
+#: Digits after the country code, where a country has one length only.
+PHONE_DIGITS = {"+1": 10, "+7": 10, "+30": 10, "+31": 9, "+33": 9, "+34": 9, "+41": 9, "+45": 8, "+47": 8, "+48": 9, "+61": 9, "+91": 10, "+351": 9}
 KINDS = ("email", "ip", "date", "phone", "ssn", "card")
 
 
@@ -85,7 +103,7 @@ class Pseudonymizer:
         return f"{areas[rest // 99]:03}-{rest % 99 + 1:02}-{serial_at + 1:04}"
 
     def phone(self, found: str) -> str | None:
-        code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", found)[0]
+        code = country_code(found)
         digits = re.sub(r"\D", "", found[len(code):])
         return code + refill(found[len(code):], self._digits("phone", digits)) if 7 <= len(digits) <= 14 else None
 
@@ -124,14 +142,91 @@ class Pseudonymizer:
         """The text with pseudonyms and how many values of each kind it had."""
         found = dict.fromkeys(KINDS, 0)
 
-        def one(match: re.Match) -> str:
-            new = getattr(self, match.lastgroup)(match[0])
+        if not HINT(text):
+            return text, found
+        out, done = [], 0
+        for kind, start, end, new in self._values(text):
+            found[kind] += 1
+            out += text[done:start], new
+            done = end
+        return "".join(out) + text[done:], found
+
+    def _values(self, text: str) -> Iterator[tuple[str, int, int, str]]:
+        """(kind, start, end, pseudonym) of every value in order; cards are what the other formats leave."""
+        at = free = 0
+        while match := PATTERN.search(text, at):
+            kind, (start, end) = match.lastgroup, match.span()
+            if kind == "phone":
+                end = self._phone_end(text, start, end)
+            new = getattr(self, kind)(text[start:end])
             if new is None:
-                return match[0]
-            found[match.lastgroup] += 1
-            return new
+                # Another value may begin at any later group of digits.
+                at = DIGITS.search(text, start).end()
+                continue
+            yield from self._cards(text, free, start)
+            yield kind, start, end, new
+            at = free = end
+        yield from self._cards(text, free, len(text))
+
+    def _phone_end(self, text: str, start: int, end: int) -> int:
+        """Where the phone number ends in a match that may go on into the numbers after it."""
+        code = country_code(text[start:end])
+        ends, n = [], 0
+        for group in DIGITS.finditer(text, start + len(code), end):
+            if n >= 7 and (GOES_ON(text, group.end()) or self._begins(text, group.start())):
+                break
+            n += len(group[0])
+            if 7 <= n <= 14:
+                ends.append((n, group.end()))
+        return dict(ends).get(PHONE_DIGITS.get(code), ends[-1][1] if ends else end)
+
+    def _begins(self, text: str, at: int) -> bool:
+        """Whether a valid value of another format begins here."""
+        match = PATTERN.match(text, at)
+        if match and getattr(self, match.lastgroup)(match[0]) is not None:
+            return True
+        run = CARD_RUN.match(text, at)
+        return bool(run) and any(start == at for start, _ in card_spans(text, at, min(run.end(), at + 60)))
+
+    def _cards(self, text: str, start: int, end: int) -> Iterator[tuple[str, int, int, str]]:
+        for run in CARD_RUN.finditer(text, start, end):
+            for first, last in card_spans(text, *run.span()):
+                yield "card", first, last, self.card(text[first:last])
 
-        return (PATTERN.sub(one, text) if HINT(text) else text), found
+
+def country_code(phone: str) -> str:
+    """The plus sign and the digits before the first separator, or one digit if there is none."""
+    return re.match(r"\+\d{1,3}(?=[ (-])|\+\d", phone)[0]
+
+
+def card_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where card numbers stand in a run of digit groups.
+
+    All groups together may be a card in any grouping.  Beside other numbers, a
+    card has an issuer's prefix and length or is grouped like one, and rows of
+    four-digit numbers, such as years, are no cards of unknown issuers.
+    """
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    sizes = [b - a for a, b in groups]
+    fits = []
+    for i, (first, _) in enumerate(groups):
+        digits = ""
+        for j in range(i, len(groups)):
+            digits += text[slice(*groups[j])]
+            if len(digits) >= CARD_LENGTHS.stop:
+                break
+            if len(digits) not in CARD_LENGTHS or luhn_digit(digits[:-1]) != digits[-1] or i == 0 and text[max(first - 1, 0)] == "-":
+                continue
+            known, usual = bool(ISSUER.fullmatch(digits)), i == j or tuple(sizes[i:j + 1]) in CARD_GROUPS
+            beside = sizes[max(i - 1, 0):i] + sizes[j + 1:j + 2]
+            if known or not beside or usual and 4 not in beside:
+                fits.append((not known, not usual, abs(len(digits) - 16), i, j))
+    taken, out = set(), []
+    for *_, i, j in sorted(fits):
+        if taken.isdisjoint(range(i, j + 1)):
+            taken.update(range(i, j + 1))
+            out.append((groups[i][0], groups[j][1]))
+    return sorted(out)
 
 
 #: Texts without a digit or an at sign hold none of the formats.

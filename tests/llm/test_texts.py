@@ -61,6 +61,27 @@ def test_values_keep_format_and_stay_linked():
     assert worker.replace("4539148803436468 and 2024-13-01 and 1.2.3.999")[1] == dict.fromkeys(pseudonyms.KINDS, 0)
 
 
+def test_values_are_found_beside_other_numbers():
+    # made-up personal data
+    values = {"phone": "+1 (826) 555-4081", "ip": "190.137.223.204", "card": "4111 1111 1111 1111", "ssn": "078-05-1120", "date": "1980-02-29",
+              "email": "ann.72@mail.example.com"}
+    worker = pseudonyms.Pseudonymizer(b"key of this test")
+    alone = {kind: worker.replace(value)[0] for kind, value in values.items()}
+    for kind, value in values.items():
+        assert alone[kind] != value
+        for other in ("190", "12/27", "7", "2024", "12 34", "3.5", "12:30"):
+            assert worker.replace(f"{value} {other}")[0] == f"{alone[kind]} {other}"
+            assert worker.replace(f"{other} {value}")[0] == f"{other} {alone[kind]}"
+        for second, follows in values.items():
+            assert worker.replace(f"{value} {follows}")[0] == f"{alone[kind]} {alone[second]}"
+    for text in ("4111111111111111 123", "123 4111111111111111", "5 4111-1111-1111-1111 12/27 123"):
+        assert worker.replace(text)[1]["card"] == 1 and "1111" not in worker.replace(text)[0]
+    new, found = worker.replace("+49 30 1234567 1980-02-29")
+    assert found["phone"] == found["date"] == 1 and new.startswith(worker.replace("+49 30 1234567")[0] + " ")
+    years = " ".join(map(str, range(1900, 2000)))
+    assert worker.replace(years)[0] == years
+
+
 def test_lines_fail_before_documents():
     good = prose(60)
     clean = line_quality.judge(f"{good}\nHome | About us | Contact\nAll rights reserved.\n{good}", line_quality.LineRules())
