@@ -11,8 +11,8 @@ of the whole page, and the blocks on the source's side are its main text.
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from html import unescape
 
@@ -40,8 +40,13 @@ CONTENT_NAMES = frozenset("article main post entry story content maincontent art
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*+>|([^<]++|<)""", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-OFF = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+#: Words that make a class speak of a page's state ("has-sidebar", "comments-open"), not of what its element is.
+STATES = frozenset("has no not with without open opened closed enabled disabled active visible".split())
+#: Elements and names that never wrap a page's article; other boilerplate names also stand on wrappers, for their layout.
+NEVER_WRAPPERS = frozenset("nav header footer aside dialog cookie cookies consent gdpr newsletter popup modal".split())
+#: What `evidence` says of boilerplate that can't be a wrapper.
+CERTAIN = -2
 
 
 @dataclass(frozen=True)
@@ -68,14 +73,25 @@ class Block:
 
 
 def evidence(name: str, attributes: str) -> int:
-    """-1 if an element's names speak of boilerplate, 1 if of content, else 0."""
+    """Below 0 if an element's names speak of boilerplate or it is hidden, 1 if they speak of content, else 0."""
     words = {name}
-    if attributes and name not in ("html", "body", "main", "article"):
-        if OFF.search(attributes):
-            return -1
-        for found in NAMED.findall(attributes):
-            words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(found)).lower()))
-    return -1 if words & BOILERPLATE_NAMES else int(bool(words & CONTENT_NAMES))
+    if attributes and name not in ("html", "body", "main"):
+        for key, *values in ATTRIBUTE.findall(attributes):
+            key, value = key.lower(), "".join(values)
+            if name == "article":
+                # Comments are articles of their own; other classes of articles tell their topics.
+                if key == "class" and re.search(r"(?i)(?<![\w-])(?:comment|reply)(?:-body)?(?![\w-])", value):
+                    return -1
+            elif (key == "hidden" and value.lower() != "false" or key == "aria-hidden" and value.lower() == "true"
+                  or key == "style" and re.search(r"(?i)display\s*:\s*none", value)):
+                return CERTAIN
+            elif key in ("class", "id", "role"):
+                for token in value.split():
+                    said = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", token).lower()))
+                    words |= said if said.isdisjoint(STATES) else set()
+    if words & BOILERPLATE_NAMES:
+        return CERTAIN if words & NEVER_WRAPPERS and not words & {"main", "article"} else -1
+    return int(bool(words & CONTENT_NAMES))
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -116,11 +132,41 @@ def blocks_of(html: str) -> list[Block]:
     return [b for b in out if b.text]
 
 
-def score(block: Block, costs: Costs) -> float:
-    """Positive for content: names around the block, its sentences, its links."""
-    names = [e for _, _, e in block.path]
-    value = costs.content_name * (1 in names) - costs.boilerplate_name * (-1 in names)
-    sentences = len(re.findall(r"[.!?。](?:\s|$)", block.text))
+def sentences_of(text: str) -> int:
+    return len(re.findall(r"[.!?。](?:\s|$)", text))
+
+
+def wrappers(blocks: list[Block]) -> set[int]:
+    """Containers around the page's article, whose boilerplate names only tell its layout.
+
+    Only a page without an article elsewhere has them: they hold the most text
+    that stands in a content container.
+    """
+    held: Counter[tuple] = Counter()
+    free = 0
+    for block in blocks:
+        named = False
+        for depth in range(len(block.path), 0, -1):
+            said = block.path[depth - 1][2]
+            if said < 0:
+                if named and all(e != CERTAIN for _, _, e in block.path[:depth]):
+                    held[block.path[:depth]] += len(block.text)
+                break
+            named |= said > 0
+        else:
+            if sentences_of(block.text):
+                if named:
+                    return set()
+                free += len(block.text)
+    around, size = max(held.items(), key=lambda x: x[1], default=((), 0))
+    return {at for _, at, said in around if said < 0} if size > free else set()
+
+
+def score(block: Block, costs: Costs, around: Set[int] = frozenset()) -> float:
+    """Positive for content: names around the block, its sentences, its links; names of the containers `around` don't count."""
+    names = [e for _, at, e in block.path if at not in around]
+    value = costs.content_name * (1 in names) - costs.boilerplate_name * any(e < 0 for e in names)
+    sentences = sentences_of(block.text)
     value += costs.per_sentence * min(sentences, 5) - costs.short_block * (len(block.text) < 40)
     return value - costs.link_share * min(1.0, block.linked / len(block.text))
 
@@ -161,7 +207,8 @@ def source_side(to_source: list[float], to_sink: list[float], edges: dict[tuple[
 def main_text(html: str, costs: Costs = Costs()) -> str:
     """The content blocks of a page, joined by one blank."""
     blocks = blocks_of(html)
-    scores = [score(b, costs) for b in blocks]
+    around = wrappers(blocks)
+    scores = [score(b, costs, around) for b in blocks]
     if not any(s > 0 for s in scores):
         return ""
     edges: dict[tuple[int, int], float] = {}

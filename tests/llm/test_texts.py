@@ -128,6 +128,21 @@ def test_main_text_of_pages():
     assert main_text.main_text("") == "" == main_text.main_text("<nav>x")
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="has-sidebar"', 'div class="no-sidebar"', 'div class="page comments-open"', 'div class="overflow-hidden"', 'div class="sidebar-right"',
+    "form id=aspnetForm", 'div data-hidden="x" data-id="menu"'])
+def test_names_of_wrappers_leave_the_article(wrapper):
+    said = "The first sentence is here. And the second one."
+    end = wrapper.split()[0]
+    comments = '<div id="comments"><article class="comment"><p>I like this. Very much. Thank you all for it, and more.</p></article></div>'
+    for inner in ("<article><p>{}</p></article>", "<main><p>{}</p></main>", '<div id="content"><p>{}</p></div>'):
+        page = f"<body><nav>Home</nav><{wrapper}>{inner.format(said)}<div class=sidebar><p>Buy this. Now.</p></div>{comments}</{end}></body>"
+        assert main_text.main_text(page) == said
+    assert main_text.main_text(f"<div hidden><article>{said}</article></div>") == ""
+    assert main_text.main_text(f'<div class="cookie-consent"><div class="content">{said}</div></div>') == ""
+    assert main_text.main_text(f'<p>{said}</p><div class="related"><article><p>Read me.</p></article></div>') == said
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
