@@ -11,6 +11,8 @@ Everything is DataFrame work on the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,10 +23,16 @@ from pyspark.sql import functions as F
 from staffline.llm.staging import stored
 
 #: A value and what stands before it on its line; possessive, so time stays linear.
-CANDIDATE = r"""(?:[\w.-]{1,40}+\s{0,3}+[=:]\s{0,3}+["']?+)?+(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}+"""
+CANDIDATE = r"""(?:[\w.-]{1,40}+["']?+\s{0,3}+[=:]\s{0,3}+["']?+)?+(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}+"""
 VALUE = r"""([A-Za-z0-9+/_-]{16,}+={0,2}+)$"""
 #: Names that announce a credential.
-CREDENTIAL_NAME = r"(?i)token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential"
+CREDENTIAL_NAME = (r"(?i)(?:token(?!i[sz])|secret(?!ar)|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!ors?\b|ority|ored)"
+                   r"|bearer|credential)")
+#: A credential's name up to the value that it is given, and such a value: of any characters, from four on.
+GIVEN = CREDENTIAL_NAME + r"""[\w.-]{0,40}+["']?+\s{0,3}+(?:=>|:=|[=:])\s{0,3}+(?:["']?+(?:bearer|basic)\s++)?+"""
+NAMED = GIVEN + r"""(?:"[^\s"]{4,}+(?=")|'[^\s']{4,}+(?=')|["']?+(?:[^\s"'`&;,<>()\[\]{}|\#.:!?]|[.:!?](?=[^\s"'`&;,<>()\[\]{}|\#.:!?])){4,}+(?![(\[{]))"""
+#: Given to credentials' names in code and prose, but no credentials: variables, addresses, constants.
+PLACEHOLDER = r"(?i)^(?:[$%].*|.*://.*|[*x.]+|null|none|nil|true|false|undefined|required|optional|string|enabled|disabled|self\..*|os\..*|process\..*)$"
 #: Names that announce a harmless identifier.
 HARMLESS_NAME = r"(?i)\b(?:commit|sha\d*|md5|checksum|digest|etag|uuid|guid|hash|revision|example|order|invoice|isbn)\b"
 #: Prefixes that issuers put before their keys.
@@ -45,10 +53,14 @@ def dictionary(text_column: str, df: DataFrame, words: int = DICTIONARY_WORDS) -
 
 def candidates(df: DataFrame, id_column: str, text_column: str, path_column: str) -> DataFrame:
     """(id, value, n_found, before, path), one row per distinct value and context of a text."""
+    every = lambda text, pattern, named: F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                                                     lambda match: F.struct(match.alias("match"), F.lit(named).alias("named")))
+    # What a credential's name is given is a candidate in any form; elsewhere only long values with a digit are.
+    others = F.regexp_replace(text_column, NAMED, "\n")
     found = df.select(F.col(id_column).alias("id"), F.col(path_column).cast("string").alias("path"),
-                      F.explode(F.regexp_extract_all(text_column, F.lit(CANDIDATE), F.lit(0))).alias("match"))
-    value = F.regexp_extract("match", VALUE, 1)
-    return (found.withColumn("value", value).where(F.col("value").rlike(r"\d"))
+                      F.inline(F.concat(every(F.col(text_column), NAMED, True), every(others, CANDIDATE, False))))
+    value = F.when(F.col("named"), F.regexp_replace("match", "^" + GIVEN + "[\"']?+", "")).otherwise(F.regexp_extract("match", VALUE, 1))
+    return (found.withColumn("value", value).where(F.col("named") | F.col("value").rlike(r"\d"))
             .withColumn("before", F.expr("left(match, length(match) - length(value))"))
             .groupBy("id", "path", "value", "before").agg(F.count("*").alias("n_found")))
 
@@ -76,13 +88,16 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
 def labelled_by_rules(found: DataFrame) -> DataFrame:
     """Findings whose label is certain, for corpora that nobody has labelled.
 
-    Random characters given to a credential's name, and issued keys, are
-    secrets; plain numbers, harmless names and values made of words are not.
-    The rest has no label and is left out.
+    Random characters given to a credential's name, anything but common
+    words assigned to it, and issued keys are secrets; plain numbers, placeholders,
+    harmless names and values made of words are not.  The rest has no label
+    and is left out.
     """
+    assigned = (F.col("credential_name") > 0) & F.col("before").rlike("=\\s*[\"']?$|[\"']$|:$") & (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.3)
+    placeholder = F.col("value").rlike(PLACEHOLDER)
     random = (F.col("changes") > 0.25) & (F.col("dictionary_share") < 0.3)
-    secret = random & ((F.col("credential_name") > 0) | (F.col("issued") > 0)) & (F.col("harmless_name") == 0)
-    harmless = (F.col("digit_share") == 1) | (F.col("harmless_name") > 0) | (F.col("changes") < 0.15) | (F.col("dictionary_share") > 0.6)
+    secret = (random & ((F.col("credential_name") > 0) | (F.col("issued") > 0)) | assigned) & (F.col("harmless_name") == 0) & ~placeholder
+    harmless = placeholder | (F.col("digit_share") == 1) | (F.col("harmless_name") > 0) | (F.col("changes") < 0.15) | (F.col("dictionary_share") > 0.6)
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
@@ -121,12 +136,18 @@ def scan_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     else:
         scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.groupBy(F.col("id").alias(id_column), "value").agg(
-        F.sum("n_found").alias("n_found"), F.max("score").alias("score")).where(F.col("score") >= threshold)
+        F.sum("n_found").alias("n_found"), F.max("score").alias("score")).where((F.col("score") >= threshold) & ~F.col("value").rlike(PLACEHOLDER))
 
 
 def redact(df: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """The table with every found value of a row's text replaced by a mark; other columns stay."""
+    """The table with every found value of a row's text replaced by a mark; other columns stay.
+
+    Values under 16 characters are replaced where they stand alone, not inside
+    longer words.
+    """
     values = found.groupBy(F.col(id_column).alias("_found_in")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
-    text = F.aggregate("_values", F.col(text_column), lambda text, value: F.replace(text, value, F.lit(mark)))
+    text = F.aggregate("_values", F.col(text_column), lambda text, value: F.when(F.length(value) >= 16, F.replace(text, value, F.lit(mark))).otherwise(
+        F.regexp_replace(text, F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])")),
+                         F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))
     return (df.join(values, F.col(id_column).eqNullSafe(F.col("_found_in")), "left")
             .withColumn(text_column, F.coalesce(text, F.col(text_column))).select(*df.columns))

@@ -118,3 +118,20 @@ def test_forest_tells_secrets_from_identifiers(spark):
     assert clean.count() == len(rows) + 2 and clean.columns == texts.columns
     assert not any(s in (r["text"] or "") for r in clean.collect() for s in secret)
     assert secret_scan.scan_secrets(table(spark, [])).count() == 0
+
+
+def test_secrets_are_found_in_every_form_of_assignment(spark):
+    rng = random.Random(12)
+    # made-up credentials: long, short and without a digit
+    long, short, letters = "0123abcd4567ef89a1b2c3d4e5f60718", "k3v9x2qp", "QmXkTvZpLwRn"
+    forms = ["API_KEY={}", "export DB_PASSWORD={}", "see https://example.com/some/long/path?api_key={}&page=2", "token:{}", "secret: '{}'",
+             'password = "{}"', '{{"auth_token": "{}"}}']
+    rows = [(i, f"{prose(8, i)}\n{form.format(value)}\n{prose(8, i)}") for i, (form, value) in
+            enumerate((f, v) for f in forms for v in (long, short, letters))]
+    rows += [(100 + i, f"{prose(8, i)} commit={rng.randrange(16**39, 16**40):x} max_tokens={rng.randrange(1000, 9999)} password=$PASSWORD") for i in range(30)]
+    texts = table(spark, rows)
+    found = secret_scan.scan_secrets(texts)
+    assert sorted((r["doc_id"], r["value"]) for r in found.collect()) == [(i, (long, short, letters)[i % 3]) for i in range(3 * len(forms))]
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(texts, found).collect()}
+    assert all(("[SECRET]" in text) == (i < 100) for i, text in clean.items())
+    assert not any(value in text for text in clean.values() for value in (long, short, letters))
