@@ -30,8 +30,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = benchmark_leaks.leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that contain no benchmark item; items of one or two words are too common to remove documents for."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(benchmark_leaks.words(F.col("text"))) > 2)
+    found = benchmark_leaks.leaked_items(docs, items)
     leaked = stored(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
     return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 

@@ -23,15 +23,34 @@ from staffline.llm.staging import stored
 BROADCAST_SHINGLES = 5_000_000
 
 
-def shingles(text: Column, width: int) -> Column:
-    """Hashes of all runs of `width` words; words are lower-case letters and digits."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+#: Characters of scripts without blanks between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def words(text: Column) -> Column:
+    """Lower-case runs of letters and digits."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _runs(hashed: Column, width: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.size(hashed) - (width - 1)),
+                       lambda at: F.xxhash64(*(F.element_at(hashed, at + i) for i in range(width))))
+
+
+def _with_hashes(text: Column, made) -> Column:
     # A lambda's variable is computed once; a plain reference would hash all words again for every run.
-    return F.element_at(F.transform(
-        F.array(F.transform(words, lambda w: F.xxhash64(w))),
-        lambda hashed: F.when(F.size(hashed) >= width, F.transform(
-            F.sequence(F.lit(1), F.size(hashed) - (width - 1)),
-            lambda at: F.xxhash64(*(F.element_at(hashed, at + i) for i in range(width)))))), 1)
+    return F.element_at(F.transform(F.array(F.transform(words(text), lambda w: F.xxhash64(w))), made), 1)
+
+
+def shingles(text: Column, widths: list[int]) -> Column:
+    """Hashes of all runs of as many words as each of `widths` says."""
+    none = F.array().cast("array<bigint>")
+    return _with_hashes(text, lambda hashed: F.concat(*(F.when(F.size(hashed) >= n, _runs(hashed, n)).otherwise(none) for n in widths)))
+
+
+def item_shingles(text: Column, width: int) -> Column:
+    """Hashes of all runs of `width` words; a shorter item is one run of its own length."""
+    return _with_hashes(text, lambda hashed: F.coalesce(*(F.when(F.size(hashed) >= n, _runs(hashed, n)) for n in range(width, 0, -1))))
 
 
 def signatures(items: DataFrame, containment: float) -> DataFrame:
@@ -51,20 +70,22 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     """(id, item_id, containment) for every document that holds `containment` or more of an item's shingles.
 
     Case and punctuation don't count.  Items of fewer than `width` words are
-    too common to show a leak and match nothing, nor do null texts.  Repeated
+    found as a whole; the shortest of them may be common.  Null texts match nothing.  Repeated
     rows give one result; rows with a null id are reported under that id.
     """
-    items = stored(benchmark.select(F.col(item_column).alias("item_id"), F.array_distinct(shingles(F.col(item_text_column), width)).alias("shingles"))
+    items = stored(benchmark.select(F.col(item_column).alias("item_id"), F.array_distinct(item_shingles(F.col(item_text_column), width)).alias("shingles"),
+                                    F.least(F.size(words(F.col(item_text_column))), F.lit(width)).alias("width"))
                    .where("shingles IS NOT NULL").distinct(), "benchmark-shingles")
+    widths = sorted({width, *(r["width"] for r in items.select("width").distinct().collect())})
     few = (items.agg(F.sum(F.size("shingles") + 4)).first()[0] or 0) <= BROADCAST_SHINGLES
     near = F.broadcast if few else (lambda df: df)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     candidates = stored(
-        texts.select("id", F.explode(shingles(F.col("text"), width)).alias("hash"))
+        texts.select("id", F.explode(shingles(F.col("text"), widths)).alias("hash"))
         .join(near(signatures(items, containment)), "hash").select("id", "item_id").distinct(), "leak-candidates")
     wanted = candidates.groupBy("id").agg(F.collect_set("item_id").alias("items")).withColumnRenamed("id", "found_id")
     held = texts.join(wanted, F.col("id").eqNullSafe(F.col("found_id"))).select(
-        "id", "items", F.array_distinct(shingles(F.col("text"), width)).alias("held"))
+        "id", "items", F.array_distinct(shingles(F.col("text"), widths)).alias("held"))
     shared = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
     return (held.select("id", "held", F.explode("items").alias("item_id")).join(near(items), "item_id")
             .select(F.col("id").alias(id_column), "item_id", shared.alias("containment"))

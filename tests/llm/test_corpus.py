@@ -96,6 +96,13 @@ def test_short_items_are_found_in_long_documents(spark):
     assert benchmark_leaks.leaked_items(table(spark, []), items).count() == 0
 
 
+def test_items_of_few_words_are_found_whole(spark):
+    rows = [(1, f"{prose(30, 31)} Who wrote Hamlet? {prose(30, 32)}"), (2, "who wrote it, Hamlet"), (3, "昨日、東京の天気はとても良かったです。"), (4, "東京の空"), (5, "Paris")]
+    items = spark.createDataFrame([(1, "who wrote hamlet"), (2, "東京の天気はとても良かった"), (3, "paris"), (4, "?")], "item_id long, text string")
+    got = benchmark_leaks.leaked_items(table(spark, rows), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_forest_tells_secrets_from_identifiers(spark):
     rng = random.Random(11)
     hexes = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
