@@ -132,23 +132,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int = 400, seed_bytes: int = SEE
     spots = stored(found.join(repeated, "seed"), "repeated-anchors")
     entries = spots.where("mixed").groupBy("seed", "context").agg(
         F.count("*").alias("many"), F.min(F.struct("row_key", "at")).alias("first")).select("seed", "context", "many", "first.*")
-    sought = entries.groupBy("row_key").agg(F.collect_list(F.struct("seed", "context", "many", "at")).alias("spots"))
-
-    def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for data, wanted in rows:
-            for spot in wanted:
-                at = spot["at"]
-                yield spot["seed"], spot["context"], spot["many"], data[max(0, at - back):at][::-1], data[at:at + min_bytes]
-
-    kinds = {"seed": LongType(), "context": LongType(), "many": LongType(), "before": BinaryType(), "after": BinaryType()}
-    pieces = stored(map_rows(texts.join(sought, "row_key").select("data", "spots"), cut,
-                             StructType([StructField(n, k) for n, k in kinds.items()])), "anchor-contexts")
+    # The pieces are cut on the JVM: shipping whole texts to Python for them takes more memory than all else here.
+    pieces = stored(texts.join(entries, "row_key").select(
+        "seed", "context", "many", F.expr(f"substring(data, greatest(at - {back}, 0) + 1, least(at, {back}))").alias("before"),
+        F.expr(f"substring(data, at + 1, {min_bytes})").alias("after")), "anchor-contexts")
     large = pieces.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > bucket_entries).select("seed")
 
     def scan(rows: Iterator[tuple]) -> Iterable[tuple]:
         for seed, bucket in groupby(rows, key=lambda r: r[0]):
             bucket = list({entry[1]: entry for entry in bucket}.values())
-            for (_, context, *_), (before, after) in zip(bucket, repeat_reach([(b, a, m) for _, _, m, b, a in bucket], min_bytes)):
+            for (_, context, *_), (before, after) in zip(bucket, repeat_reach([(b[::-1], a, m) for _, _, m, b, a in bucket], min_bytes)):
                 if after:
                     yield seed, context, before, after
 
@@ -167,7 +160,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int = 400, seed_bytes: int = SEE
 def _window_reach(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """The reach of entries in very large buckets: every window of `min_bytes` around the anchor is counted by its hash."""
     before = F.octet_length("before")
-    windows = pieces.withColumn("whole", F.concat(F.reverse(F.hex("before")), F.hex("after"))).select(
+    windows = pieces.withColumn("whole", F.concat(F.hex("before"), F.hex("after"))).select(
         "seed", "context", "many", "whole", before.alias("held"), F.explode(F.sequence(F.lit(0), before)).alias("left"))
     start = 2 * (F.col("held") - F.col("left"))
     windows = windows.select("seed", "context", "many", "left", F.substring("whole", start + 1, F.lit(2 * min_bytes)).alias("window")).where(
