@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.staging import stored
+from staffline.session import new_location
 
 #: A value and what stands before it on its line; possessive, so time stays linear.
 CANDIDATE = r"""(?:[\w.-]{1,40}+["']?+\s{0,3}+[=:]\s{0,3}+["']?+)?+(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}+"""
@@ -115,7 +116,10 @@ def fit_forest(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 30,
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, featureSubsetStrategy="onethird")
-    return PipelineModel([assembler, forest.fit(assembler.transform(chosen))])
+    # A fitted forest holds its training summary and with it the session, which can't go to tasks; a loaded one has none.
+    path = new_location(labelled.sparkSession, "secret-forest")
+    PipelineModel([assembler, forest.fit(assembler.transform(chosen))]).save(path)
+    return PipelineModel.load(path)
 
 
 def scan_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source",
@@ -127,8 +131,8 @@ def scan_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     label, they alone decide.  Null and empty texts have no secrets; equal rows
     count together in `n_found`; null ids and paths are values like others.
     """
-    found = stored(described(candidates(df, id_column, text_column, path_column), stored(dictionary(text_column, df), "dictionary")),
-                   "secret-candidates")
+    found = stored(candidates(df, id_column, text_column, path_column), "secret-candidates")
+    found = stored(described(found, stored(dictionary(text_column, df), "dictionary")), "described-candidates")
     labelled = labelled_by_rules(found) if labelled is None else labelled
     forest = fit_forest(labelled)
     if forest is None:

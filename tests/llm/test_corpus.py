@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staffline.llm import benchmark_leaks, kd_shards, overlap_join, repeats, secret_scan
 from llm.test_texts import prose
@@ -127,6 +129,16 @@ def test_forest_tells_secrets_from_identifiers(spark):
     assert secret_scan.scan_secrets(table(spark, [])).count() == 0
 
 
+def test_secrets_are_found_after_an_observation(spark):
+    """A session that has observed a job can't be sent to tasks, so nothing that tasks get may hold it."""
+    watched = Observation("rows")
+    spark.range(3).observe(watched, F.count("*").alias("n")).collect()
+    assert watched.get == {"n": 3}
+    # Made up for this test.
+    texts = table(spark, [(1, 'token = "q7Zr2Lk9Xv4Tn8Wc3Yb6"'), (2, "order 12345678901234567890")])
+    assert [r["doc_id"] for r in secret_scan.scan_secrets(texts).collect()] == [1]
+
+
 def test_secrets_are_found_in_every_form_of_assignment(spark):
     rng = random.Random(12)
     # made-up credentials: long, short and without a digit
