@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import benchmark_leaks as leaks
-from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms, repeats, secret_scan
+from staffline.llm import byte_pairs, kd_shards, line_quality, main_text, overlap_join, pseudonyms, repeats, secret_scan, subword_lattice
+from staffline.llm.source_divergence import source_divergence
 
 #: Session setting that holds the pseudonym key in hexadecimal digits.
 PSEUDONYM_KEY = "spark.staffline.pseudonymKey"
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: The same for texts in many languages.
+MANY_LANGUAGES_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
 
 
@@ -80,3 +83,15 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's secrets with the forest's score; values are hashed, so that the report leaks none."""
     found = secret_scan.scan_secrets(table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("n_chars"), "n_found", "score")
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every source's word use is from that of other sources, and the terms that set it apart."""
+    return source_divergence(table(spark, sf_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a subword model learned from six sevenths of them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], MANY_LANGUAGES_FILE), "rb") as file:
+        vocabulary = file.read()
+    return subword_lattice.lattice_scores(table(spark, sf_dir, "documents"), vocabulary, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
