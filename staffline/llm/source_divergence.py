@@ -31,7 +31,9 @@ from staffline.operators.relational import broadcast_if_small
 #: Bytes of the first prefixes; every level doubles them.
 FIRST_BYTES = 2
 #: Tallies that a task holds before it hands them on.
-HELD_TALLIES = 300_000
+HELD_TALLIES = 600_000
+#: Bytes of neighbouring terms that are compared at once; beyond them, term by term.
+COMPARED_BYTES = 16
 #: Terms whose shares are compared between all sources at a time.
 TERMS_AT_A_TIME = 1_024
 #: Shares are whole parts of this.
@@ -42,18 +44,26 @@ SMOOTHING = 5
 #: Lowers A-Z and blanks everything else below 128 that is no letter.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+#: The first level whose prefixes reach a byte.
+_LEVEL = np.array([next(level for level in range(9) if FIRST_BYTES << level > at) for at in range(COMPARED_BYTES)])
+
 
 def terms(text: str) -> list[bytes]:
     """Runs of ASCII letters, lowered, and other characters from U+0080 on."""
     return text.encode("utf-8", "surrogatepass").translate(_LETTERS).split(b" ")
 
 
-def parting_level(before: bytes, term: bytes) -> int:
-    """The first level whose prefixes tell two different terms apart."""
-    level, length = 0, FIRST_BYTES
-    while before[:length] == term[:length]:
-        level, length = level + 1, 2 * length
-    return level
+def parting_levels(ordered: list[bytes]) -> list[int]:
+    """For each of a row of different terms, the first level whose prefixes tell it from the one before."""
+    heads = np.array(ordered, f"S{COMPARED_BYTES}").view(np.uint8).reshape(-1, COMPARED_BYTES)
+    differ = heads[1:] != heads[:-1]
+    levels = [0, *_LEVEL[differ.argmax(axis=1)].tolist()]
+    for at in (np.flatnonzero(~differ.any(axis=1)) + 1).tolist():
+        level = int(_LEVEL[-1]) + 1
+        while ordered[at - 1][:FIRST_BYTES << level] == ordered[at][:FIRST_BYTES << level]:
+            level += 1
+        levels[at] = level
+    return levels
 
 
 def term_tallies(df: DataFrame) -> DataFrame:
@@ -67,19 +77,19 @@ def term_tallies(df: DataFrame) -> DataFrame:
 
         def all_held() -> Iterator[tuple]:
             for (lang, source), counts in held.items():
+                counts.pop(b"", None)
                 for key, n in counts.items():
                     yield (lang, None, *key, n) if source is None else (lang, source, key, None, n)
             held.clear()
 
         n_read = 0
         for lang, source, text in rows:
-            found = Counter(terms(text))
-            found.pop(b"", None)
+            found = terms(text)
             held.setdefault((lang, source), Counter()).update(found)
-            ordered = sorted(found)
-            held.setdefault((lang, None), Counter()).update(
-                zip(ordered, map(parting_level, [b"", *ordered], ordered)))
-            n_read += len(found)
+            ordered = sorted(set(found) - {b""})
+            if ordered:
+                held.setdefault((lang, None), Counter()).update(zip(ordered, parting_levels(ordered)))
+            n_read += len(ordered)
             if n_read > HELD_TALLIES:
                 n_read = sum(map(len, held.values()))
                 if n_read > HELD_TALLIES:
@@ -89,7 +99,8 @@ def term_tallies(df: DataFrame) -> DataFrame:
 
     schema = StructType([StructField("lang", StringType()), StructField("source", StringType()), StructField("term", BinaryType()),
                          StructField("level", IntegerType()), StructField("n", LongType())])
-    return map_rows(df, step, schema, 8_192).groupBy("lang", "source", "term", "level").agg(F.sum("n").alias("n"))
+    # Tasks have added up most of their own tallies, so these are dealt out before they are added up again.
+    return map_rows(df, step, schema, 8_192).repartition("lang", "term").groupBy("lang", "source", "term", "level").agg(F.sum("n").alias("n"))
 
 
 def frequent_terms(tallies: DataFrame, least_documents: int) -> DataFrame:
