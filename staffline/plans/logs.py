@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 # the first status), status, duration, error marker, error
 REQUEST_PATTERN = (r"(?s)^((?:(?! \| ).)*+) \| ([A-Z]+) ((?:(?! \| Status: ).)*+) \| Status: ([0-9]+) "
                    r"\| ([0-9]+)ms(?:( \| Error: )(.*))?\z")
-# database duration line: time, pid, application, database, milliseconds, verb, sql
+# database duration line: time, pid, application, database, milliseconds, verb, sql;
+# both names may hold blanks, but no label of a message (``ERROR:  ``)
 STATEMENT_PATTERN = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}) UTC "
-                     r"\[([0-9]+)\] ([^@\s]*)@(\S*) LOG:  duration: ([0-9]+(?:\.[0-9]+)?) ms  "
+                     r"\[([0-9]+)\] ((?:(?![A-Z]+:  )[^@\n])*+)@((?:(?! ?[A-Z]+:  )[^\n])*+) LOG:  duration: ([0-9]+(?:\.[0-9]+)?) ms  "
                      r"(statement|execute <unnamed>): (.*)\z")
 # SQL literals: a quoted text (doubled quotes stay inside) and a number not
 # preceded by a letter, digit, underscore or dot

@@ -13,6 +13,7 @@ from staffline.plans import logs
 from staffline.sources.schemas import SCHEMAS
 from staffline.sources.tables import app_log
 from staffline.streaming import logs as streams
+from staffline.streaming.store import BatchStore, Part, due_merges
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC)
@@ -173,6 +174,40 @@ def test_only_one_finished_attempt_of_a_batch_is_read(spark, tmp_path):
     assert sorted(r["log_offset"] for r in store.read("t", rows).collect()) == [1, 1, 2]
 
 
+def test_parts_of_a_day_are_merged(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), fan_out=2)
+    newest = lambda versions: streams.newest_versions(versions, ("k",))
+    assert store.newest() == -1
+    for batch in range(6):
+        rows = spark.createDataFrame([(batch, T0.date()), (batch, T0.date() + dt.timedelta(days=batch))], "v long, day date")
+        store.add(batch, {"rows": rows, "versions": rows.limit(1).withColumn("k", F.lit("same"))}, merge={"versions": newest})
+    assert BatchStore(spark, str(tmp_path)).newest() == 5
+    like = spark.createDataFrame([], "v long")
+    assert sorted(r["v"] for r in store.read("rows", like).collect()) == sorted([*range(6)] * 2)
+    assert sorted(r["v"] for r in store.read("rows", like, [T0.date()], before=3).collect()) == [0, 0, 1, 2]
+    versions = store.read("versions", like.withColumn("k", F.lit("")))
+    assert newest(versions).first()["v"] == 5 and versions.count() == 2
+    assert sum(p.table == "rows" and p.day == T0.date() for p in store.generation(5)) == 2
+
+
+def test_parts_stay_few_over_many_batches():
+    parts = []
+    for batch in range(20_000):
+        parts.append(Part("t", T0.date(), 0, batch, "a", 1))
+        while due := due_merges(parts, 8):
+            for (table, level), old in due.items():
+                parts = [p for p in parts if p not in old] + [Part(table, T0.date(), level + 1, batch, "a", sum(p.rows for p in old))]
+        assert len(parts) <= 7 * 5
+    assert sum(p.rows for p in parts) == 20_000
+
+
+def test_names_in_duration_lines_may_hold_blanks(spark):
+    # made-up line
+    line = "2026-03-02 10:00:00.000 UTC [7] payroll service@hr archive LOG:  duration: 1.5 ms  statement: SELECT 'a@b LOG:  duration: 2 ms  '"
+    row, = logs.parse_statement_lines(spark.createDataFrame([(T0, "c", 1, line)], SCHEMAS["app_log"])).collect()
+    assert (row["application"], row["database"], row["duration_ms"]) == ("payroll service", "hr archive", 1.5)
+
+
 def test_lines_days_late_are_kept(spark, data_dir, tmp_path):
     source = tmp_path / "log"
     source.mkdir()
@@ -192,7 +227,8 @@ def test_lines_days_late_are_kept(spark, data_dir, tmp_path):
 def test_lines_that_only_resemble_measurements_are_skipped(spark):
     # made-up lines: a separator too many, a status that is no number, an ERROR line that quotes a LOG line
     lines = ["HR | cache | GET /a | Status: 200 | 5ms", "HR | GET /a | Status: pending | Status: 200 | 5ms",
-             "2026-03-02 10:00:00.000 UTC [7] hr@wf ERROR:  x LOG:  duration: 1 ms  statement: SELECT 1"]
+             "2026-03-02 10:00:00.000 UTC [7] hr@wf ERROR:  x LOG:  duration: 1 ms  statement: SELECT 1",
+             "2026-03-02 10:00:00.000 UTC [7] LOG:  received a@b LOG:  duration: 1 ms  statement: SELECT 1"]
     log = spark.createDataFrame([(T0, "c", i, x) for i, x in enumerate(lines)], SCHEMAS["app_log"])
     assert logs.parse_request_lines(log).count() == logs.parse_statement_lines(log).count() == 0
 
