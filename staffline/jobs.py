@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from staffline.functions import OPEN_END
 from staffline.operators.history import row_counts
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, timeline,
-    workforce,
+    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, staff,
+    timeline, workforce,
 )
 from staffline.session import new_location
 from staffline.sources import loaders
@@ -271,6 +271,18 @@ def combined_workforce(spark: SparkSession, path: str, **params) -> DataFrame:
     return workforce.combined_workforce(salaried_tables(spark, path), hourly_tables(spark, path), **params)
 
 
+# personnel work
+payroll_audit_sample = _salaried(staff.payroll_audit_sample)
+retention_by_hire_year = _salaried(staff.retention_by_hire_year)
+
+
+def staff_directory(spark: SparkSession, path: str, page_size: int = 20) -> DataFrame:
+    """The alphabetical directory of all staff with the page that everybody stands on."""
+    directory = staff.staff_directory(salaried_tables(spark, path), hourly_tables(spark, path))
+    return directory.rows().withColumn("page", F.ceil(F.col("position") / page_size)).select(
+        "source", "person_id", "last_name", "first_name", "position", "page")
+
+
 # periods
 employment_timeline = _salaried(pay_periods.employment_timeline)
 labour_cost_by_month = _salaried(pay_periods.labour_cost_by_month)

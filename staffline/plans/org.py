@@ -23,10 +23,13 @@ from staffline.functions import (
     as_of_date, calendar_years, contains_ci, exact_ratio, round_half_away, truncated_quotient,
 )
 from staffline.operators.history import attach_total, open_rows
+from staffline.operators.ranked import write_ranked
 from staffline.operators.relational import broadcast_if_small
 from staffline.plans import DEFAULT_AS_OF
 
 ID = "business_entity_id"
+# Rows before a page up to which one task may sort out the page.
+NEAR_ROWS = 10_000
 
 
 def chosen_rates(pay_history: DataFrame, rates: str = "all") -> DataFrame:
@@ -56,7 +59,8 @@ def org_employee_search(h, name: str | None = None, department: str | None = Non
                         page: int = 1, page_size: int = 20) -> DataFrame:
     """One page of staff filtered by optional name and department text, with
     the total match count and page count.  The total is a global count
-    attached as a one-row broadcast; the page is a bounded top-k."""
+    attached as a one-row broadcast; a page near the start is a bounded top-k.
+    For a page far down all matches are stored in order, and its own range is read."""
     rows = _staff_directory(h)
     if name:
         rows = rows.filter(contains_ci("first_name", name) | contains_ci("last_name", name))
@@ -65,8 +69,10 @@ def org_employee_search(h, name: str | None = None, department: str | None = Non
     rows = attach_total(rows.select(ID, "first_name", "last_name", "job_title",
                                     F.col("department_name").alias("department")))
     rows = rows.withColumn("total_pages", F.ceil(F.col("total_count") / F.lit(page_size)).cast("long"))
-    return (rows.orderBy("last_name", "first_name", ID, "department")
-            .offset(page_size * (page - 1)).limit(page_size))
+    order, before = ["last_name", "first_name", ID, "department"], page_size * (page - 1)
+    if before > NEAR_ROWS:
+        return write_ranked(rows, order, "staff-search").page(page, page_size).drop("position")
+    return rows.orderBy(*order).offset(before).limit(page_size)
 
 
 ORG_EMPLOYEE_SEARCH_SQL = """

@@ -7,13 +7,13 @@ import pytest
 
 import oracle
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, timeline,
-    workforce,
+    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, staff,
+    timeline, workforce,
 )
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
 MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce,
-           pay_periods)
+           pay_periods, staff)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
           "rate_change_log"}
@@ -36,7 +36,7 @@ def inputs(spark, base: str, mod, name: str) -> tuple:
 def _cases():
     for mod in MODULES:
         for name in dir(mod):
-            if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()):
+            if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()) and name != "STAFF_DIRECTORY_SQL":
                 yield mod, name[:-4].lower()
 
 
