@@ -21,7 +21,8 @@ from pyspark.sql.types import (
 from staffline.llm.arrow import map_rows
 
 TURN_END = "</turn>\n"
-_ROLE = re.compile(r"<turn ([^\n]*)>\n")
+#: A turn as a reader of the running text finds it.
+_TURN = re.compile(r"<turn ([^\n]*)>\n(.*?)</turn>\n?", re.DOTALL)
 _PLAIN = re.compile(r"<(\\*)(/?turn|image|audio|document)\b")
 _ESCAPED = re.compile(r"<\\(\\*)(/?turn|image|audio|document)\b")
 
@@ -45,20 +46,34 @@ def unescape(text: str) -> str:
 
 @dataclass
 class PartVisitor:
-    """Flattens the parts of one turn in order."""
+    """Flattens the parts of one turn in order.
+
+    Neighbouring text parts are escaped as one, so no control string can be put
+    together from several.
+    """
 
     patch: int = 28
     tokens_per_second: int = 25
     tokens_per_page: int = 1500
     flat: list[str] = field(default_factory=list)
+    said: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         """Dispatch on the part's type; an unknown type is an error."""
-        getattr(self, f"visit_{part['type'] or 'text'}")(part)
+        visit = getattr(self, f"visit_{part['type'] or 'text'}", None)
+        if visit is None:
+            raise ValueError(f"unknown type of content part: {part['type']!r}")
+        visit(part)
 
     def visit_text(self, part: dict) -> None:
-        self.flat.append(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
+
+    def body(self) -> str:
+        """The turn so far."""
+        self.flat.append(escape("".join(self.said)))
+        self.said.clear()
+        return "".join(self.flat)
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, -(-(part["width"] or 0) // self.patch) * -(-(part["height"] or 0) // self.patch))
@@ -71,7 +86,8 @@ class PartVisitor:
 
     def _attach(self, part: dict, tokens: int) -> None:
         position = len(self.attachments)
-        self.flat.append(f"<{part['type']} {position}>")
+        self.flat += escape("".join(self.said)), f"<{part['type']} {position}>"
+        self.said.clear()
         self.attachments.append({"position": position, "type": part["type"], "ref": part["ref"], "tokens": tokens})
 
 
@@ -95,7 +111,7 @@ def format_turns(df: DataFrame, content: str = "content", conversation: str = "c
             for part in parts or []:
                 visitor.visit(part)
             head = f"<turn {(who or '').encode('unicode_escape').decode()}>\n"
-            body = "".join(visitor.flat)
+            body = visitor.body()
             end = len(head) + len(body)
             yield conv, at, head + body + TURN_END, len(head) if who == trained_role else end, end, visitor.attachments
 
@@ -105,10 +121,23 @@ def format_turns(df: DataFrame, content: str = "content", conversation: str = "c
     return map_rows(df.select(conversation, turn, role, F.col(content).cast(ArrayType(PART)).alias("parts")), step, schema)
 
 
-def read_segment(segment: str) -> tuple[str, str]:
-    """The role and the flattened text of a formatted turn."""
-    head = _ROLE.match(segment)
-    return head[1].encode().decode("unicode_escape"), unescape(segment[head.end():-len(TURN_END)])
+def read_turns(segments: Iterable[tuple[str, int, int]]) -> Iterator[tuple[str, str, str]]:
+    """The role, the text and the trained part of the text of every turn in one conversation.
+
+    Segments come in turn order as (segment, loss_start, loss_end).  Turns are
+    found by their marks in the running text, never by the segments' limits;
+    only text without an end mark so far is kept.
+    """
+    text, masks = "", []
+    for segment, start, end in segments:
+        masks.append((len(text) + start, len(text) + end))
+        text += segment
+        while turn := _TURN.search(text):
+            first, last = turn.span(2)
+            trained = "".join(unescape(text[max(a, first):min(b, last)]) for a, b in masks if max(a, first) < min(b, last))
+            yield turn[1].encode().decode("unicode_escape"), unescape(turn[2]), trained
+            text = text[turn.end():]
+            masks = [(max(a - turn.end(), 0), b - turn.end()) for a, b in masks if b > turn.end()]
 
 
 def in_turn_order(segments: DataFrame) -> DataFrame:

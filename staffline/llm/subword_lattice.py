@@ -19,6 +19,7 @@ import base64
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -96,6 +97,12 @@ class Pieces:
         return total[firsts + lengths + np.arange(len(words))]
 
 
+@lru_cache(maxsize=1)
+def pieces_of(lines: bytes) -> Pieces:
+    """A vocabulary, built once per worker."""
+    return Pieces(lines)
+
+
 def word_counts(texts: DataFrame, n_styles: int) -> DataFrame:
     """(word, seen): every distinct word of (style, text) with its count in each style; rows without a style add words alone."""
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
@@ -116,7 +123,7 @@ def piece_scores(words: DataFrame, pieces: Pieces) -> np.ndarray:
     lines = pieces.lines
 
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
-        return Pieces(lines).counts(rows).items()
+        return pieces_of(lines).counts(rows).items()
 
     found = map_rows(words, step, StructType.fromDDL("piece int, n long"), 8_192).groupBy("piece").agg(F.sum("n")).collect()
     counts = np.ones(len(pieces.usable))
@@ -130,7 +137,7 @@ def split_probabilities(words: DataFrame, pieces: Pieces, scores: np.ndarray) ->
     lines, schema = pieces.lines, StructType([*words.schema, *StructType.fromDDL("split double")])
 
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
-        known, held, size = Pieces(lines), [], 0
+        known, held, size = pieces_of(lines), [], 0
 
         def scored() -> Iterator[tuple]:
             found = known.log_probabilities([r[0] for r in held], scores) / math.log(10)
