@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from staffline.functions import OPEN_END
 from staffline.operators.history import row_counts
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, staff,
-    timeline, workforce,
+    admin, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance,
+    repair, reports, same_person, staff, timeline, workforce,
 )
 from staffline.session import new_location
 from staffline.sources import loaders
 from staffline.sources.sinks import sink_append, sink_json, sink_snapshot, write_snapshot
-from staffline.sources.tables import app_log, hourly_tables, salaried_tables
+from staffline.sources.tables import app_log, hourly_tables, salaried_tables, table_path
 from staffline.streaming import logs as streams
 
 
@@ -211,6 +211,8 @@ service_hourly_load = _logged(logs.service_hourly_load)
 service_outages = _logged(incidents.service_outages)
 statement_regressions = _logged(incidents.statement_regressions)
 connection_pool_pressure = _logged(incidents.connection_pool_pressure)
+slow_request_statements = _logged(latency.slow_request_statements)
+latency_periods = _logged(latency.latency_periods)
 
 
 # container log, streaming (each call runs the stream to the end of the
@@ -276,6 +278,25 @@ payroll_audit_sample = _salaried(staff.payroll_audit_sample)
 retention_by_hire_year = _salaried(staff.retention_by_hire_year)
 
 
+def double_registered_staff(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly staff who may also be on the salaried payroll, with the likeliest match."""
+    return same_person.double_registered_staff(salaried_tables(spark, path), hourly_tables(spark, path))
+
+
+def repair_histories(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
+    """Write overlap-free versions of the three salaried-model histories below
+    ``out_root`` (a fresh folder by default), with the rows that were dropped and
+    why as ``dropped_rows``; returns what became of every row."""
+    t, out_root = salaried_tables(spark, path), out_root or new_location(spark, "repaired")
+    outcomes = write_snapshot(spark, repair.repair_histories(t), "history-repair")
+    for name in repair.HISTORIES:
+        sink_snapshot(repair.repaired_table(outcomes, getattr(t, name), name), table_path(out_root, name))
+    dropped = outcomes.filter(F.col("new_from").isNull()).drop("new_from", "new_to").withColumnRenamed("outcome", "reason")
+    sink_snapshot(dropped, table_path(out_root, "dropped_rows"))
+    print(f"repair_histories: repaired tables in {out_root}")
+    return outcomes
+
+
 def staff_directory(spark: SparkSession, path: str, page_size: int = 20) -> DataFrame:
     """The alphabetical directory of all staff with the page that everybody stands on."""
     directory = staff.staff_directory(salaried_tables(spark, path), hourly_tables(spark, path))

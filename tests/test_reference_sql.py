@@ -7,13 +7,13 @@ import pytest
 
 import oracle
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, logs, org, pay_periods, payroll, performance, reports, staff,
-    timeline, workforce,
+    admin, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance, repair, reports,
+    same_person, staff, timeline, workforce,
 )
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
 MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce,
-           pay_periods, staff)
+           pay_periods, staff, latency, repair, same_person)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
           "rate_change_log"}
@@ -21,12 +21,12 @@ ARGS = {"bulk_department_transfer": {"src": 7, "dst": 1},
         "bulk_rate_adjustment": {"department_id": 7, "percent": 5}}
 
 
-BOTH_MODELS = {"combined_workforce"}
+BOTH_MODELS = {"combined_workforce", "double_registered_staff"}
 
 
 def inputs(spark, base: str, mod, name: str) -> tuple:
     """The tables that a plan takes."""
-    if mod in (logs, incidents):
+    if mod in (logs, incidents, latency):
         return (app_log(spark, base),)
     if name in BOTH_MODELS:
         return salaried_tables(spark, base), hourly_tables(spark, base)
