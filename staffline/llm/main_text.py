@@ -22,13 +22,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staffline.llm.arrow import map_rows
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template textarea title iframe svg select button object math"
+HIDDEN = "script style noscript template textarea title iframe svg select button object annotation-xml annotation"
 #: Elements that do not end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time "
-                   "tt u var wbr img".split())
+                   "tt u var wbr img "
+                   "math semantics mrow mi mn mo ms mtext mspace msub msup msubsup munder mover munderover mfrac msqrt mroot mstyle mfenced".split())
 #: Elements that contain blocks; other ends of elements only end a block.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table blockquote figure details dialog menu "
                        "fieldset".split())
+#: Containers whose blocks are short by nature.
+TABLES = frozenset("table dl".split())
 #: What names of elements, classes, ids and roles say about their blocks.
 BOILERPLATE_NAMES = frozenset("""
     nav navigation navbar menu header masthead footer aside sidebar form dialog ad ads advert adverts advertisement advertising banner
@@ -60,6 +63,8 @@ class Costs:
     short_block: float = 0.3
     neighbours: float = 0.4
     same_container: float = 0.6
+    #: Speaks for every block of a page on which nothing else speaks for content, such as a price list or a poem.
+    no_evidence: float = 1.0
 
 
 class Block:
@@ -167,41 +172,67 @@ def score(block: Block, costs: Costs, around: Set[int] = frozenset()) -> float:
     names = [e for _, at, e in block.path if at not in around]
     value = costs.content_name * (1 in names) - costs.boilerplate_name * any(e < 0 for e in names)
     sentences = sentences_of(block.text)
-    value += costs.per_sentence * min(sentences, 5) - costs.short_block * (len(block.text) < 40)
+    in_table = any(name in TABLES for name, _, _ in block.path)
+    value += costs.per_sentence * min(sentences, 5) - costs.short_block * (len(block.text) < 40 and not in_table)
     return value - costs.link_share * min(1.0, block.linked / len(block.text))
 
 
 def source_side(to_source: list[float], to_sink: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
-    """Which nodes stay with the source in a minimum cut (shortest augmenting paths)."""
+    """Which nodes stay with the source in a minimum cut.
+
+    Each round measures every node's distance from the source and then fills all
+    shortest ways to the sink at once.  Flows between blocks are short, so a few
+    rounds serve a page of any length."""
     n = len(to_source)
     source, sink = n, n + 1
-    left: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for i in range(n):
-        direct = min(to_source[i], to_sink[i])
-        left[source][i], left[i][source] = to_source[i] - direct, 0.0
-        left[i][sink], left[sink][i] = to_sink[i] - direct, 0.0
+    arcs: list[list[int]] = [[] for _ in range(n + 2)]
+    to: list[int] = []
+    room: list[float] = []
+
+    def join(i: int, j: int, there: float, back: float) -> None:
+        # An arc and its way back have neighbouring numbers.
+        for start, end, capacity in ((i, j, there), (j, i, back)):
+            arcs[start].append(len(to))
+            to.append(end)
+            room.append(capacity)
+
+    for i, (a, b) in enumerate(zip(to_source, to_sink)):
+        join(source, i, a - min(a, b), 0.0)
+        join(i, sink, b - min(a, b), 0.0)
     for (i, j), capacity in edges.items():
-        left[i][j] = left[i].get(j, 0.0) + capacity
-        left[j][i] = left[j].get(i, 0.0) + capacity
+        join(i, j, capacity, capacity)
     while True:
-        came = {source: source}
+        distance = [-1] * (n + 2)
+        distance[source] = 0
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             at = queue.popleft()
-            for to, capacity in left[at].items():
-                if capacity > 1e-9 and to not in came:
-                    came[to] = at
-                    queue.append(to)
-        if sink not in came:
-            return [i in came for i in range(n)]
-        way, at = [], sink
-        while at != source:
-            way.append((came[at], at))
-            at = came[at]
-        flow = min(left[i][j] for i, j in way)
-        for i, j in way:
-            left[i][j] -= flow
-            left[j][i] += flow
+            for arc in arcs[at]:
+                if room[arc] > 1e-9 and distance[to[arc]] < 0:
+                    distance[to[arc]] = distance[at] + 1
+                    queue.append(to[arc])
+        if distance[sink] < 0:
+            return [d >= 0 for d in distance[:n]]
+        tried = [0] * (n + 2)
+        way: list[int] = []
+        at = source
+        while at != source or tried[source] < len(arcs[source]):
+            if at == sink:
+                flow = min(room[arc] for arc in way)
+                for arc in way:
+                    room[arc] -= flow
+                    room[arc ^ 1] += flow
+                full = next(k for k, arc in enumerate(way) if room[arc] <= 1e-9)
+                at = to[way[full] ^ 1]
+                del way[full:]
+            elif tried[at] == len(arcs[at]):
+                at = to[way.pop() ^ 1]
+                tried[at] += 1
+            elif room[arc := arcs[at][tried[at]]] > 1e-9 and distance[to[arc]] == distance[at] + 1:
+                way.append(arc)
+                at = to[arc]
+            else:
+                tried[at] += 1
 
 
 def main_text(html: str, costs: Costs = Costs()) -> str:
@@ -210,7 +241,7 @@ def main_text(html: str, costs: Costs = Costs()) -> str:
     around = wrappers(blocks)
     scores = [score(b, costs, around) for b in blocks]
     if not any(s > 0 for s in scores):
-        return ""
+        scores = [s + costs.no_evidence for s in scores]
     edges: dict[tuple[int, int], float] = {}
     last_in: dict[tuple, int] = {}
     for i, block in enumerate(blocks):

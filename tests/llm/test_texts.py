@@ -171,3 +171,21 @@ def test_cut_is_the_cheapest_labelling():
                     + sum(c for (i, j), c in edges.items() if side[i] != side[j]))
         best = min(cost([bool(m >> i & 1) for i in range(n)]) for m in range(1 << n))
         assert cost(main_text.source_side(source, sink, edges)) == pytest.approx(best)
+
+
+def test_pages_without_sentences():
+    poem = "<body><div class=menu><p>Home</p></div><h1>Rain</h1><p>Grey the roofs<br>and grey the lanes<p>soft the drops on window panes</p><footer>Us</footer></body>"
+    assert main_text.main_text(poem) == "Rain Grey the roofs and grey the lanes soft the drops on window panes"
+    rows = "".join(f"<tr><td>Seat {i}<td>{i} EUR" for i in range(9))
+    cells = " ".join(f"Seat {i} {i} EUR" for i in range(9))
+    links = "<p><a href=/>Home</a></p><p><a href=/b>Shop</a></p>"
+    assert main_text.main_text(f"{links}<h1>Prices</h1><table>{rows}</table>") == f"Prices {cells}"
+    assert main_text.main_text(f"<h1>Prices</h1><p>All seats are here. They are cheap.</p><table>{rows}</table>") == f"Prices All seats are here. They are cheap. {cells}"
+    formula = "<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p></article>"
+    assert main_text.main_text(formula) == "So x=2 holds."
+
+
+def test_long_pages_take_time_in_proportion():
+    said = "The first sentence is here. And the second one."
+    page = lambda n: f"<article><p>{said}</p></article><div class=ad><p>Buy this. Now.</p></div>" * n
+    assert main_text.main_text(page(4_000)) == " ".join([said] * 4_000)
