@@ -10,19 +10,24 @@ So each document reports its distinct terms in byte order, each with the first
 level at which it parts from the term before it.  A prefix of that level or a
 longer one is new in the document; at lower levels the term before has already
 been counted.  With this, tallies per term are enough to count documents at
-all levels, and texts are read only once.
+all levels.
+
+Most distinct terms are rare, so occurrences are counted only once the common
+terms are known: a second pass over the texts drops other terms by a bitmap of
+fixed size, and what it lets through by mistake goes in an exact join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, groupby, islice
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from staffline.llm.arrow import map_rows
 from staffline.llm.staging import stored
@@ -32,6 +37,8 @@ from staffline.operators.relational import broadcast_if_small
 FIRST_BYTES = 2
 #: Tallies that a task holds before it hands them on.
 HELD_TALLIES = 600_000
+#: Size of the bitmap of common terms that every task gets.
+BITMAP_BYTES = 1 << 21
 #: Bytes of neighbouring terms that are compared at once; beyond them, term by term.
 COMPARED_BYTES = 16
 #: Terms whose shares are compared between all sources at a time.
@@ -66,45 +73,70 @@ def parting_levels(ordered: list[bytes]) -> list[int]:
     return levels
 
 
-def term_tallies(df: DataFrame) -> DataFrame:
-    """(lang, source, term, level, n) from (lang, source, text).
-
-    Rows with a source count occurrences; rows without one count documents of
-    the language by the level at which the term is new in them.
-    """
-    def step(rows: Iterator[tuple]) -> Iterable[tuple]:
-        held: dict[tuple, Counter] = {}
+def _totals(df: DataFrame, count: Callable[[dict, tuple], int], schema: str) -> DataFrame:
+    """Add up what `count` adds to the counters of a task, given (lang, source, text).
 
-        def all_held() -> Iterator[tuple]:
-            for (lang, source), counts in held.items():
-                counts.pop(b"", None)
-                for key, n in counts.items():
-                    yield (lang, None, *key, n) if source is None else (lang, source, key, None, n)
-            held.clear()
+    Counters have the first columns of the schema as key, and count terms.  `count` returns how many terms it added."""
+    *keys, _, _ = names = StructType.fromDDL(schema).names
 
+    def step(rows: Iterator[tuple]) -> Iterable[tuple]:
+        held: defaultdict[tuple, Counter] = defaultdict(Counter)
         n_read = 0
-        for lang, source, text in rows:
-            found = terms(text)
-            held.setdefault((lang, source), Counter()).update(found)
-            ordered = sorted(set(found) - {b""})
-            if ordered:
-                held.setdefault((lang, None), Counter()).update(zip(ordered, parting_levels(ordered)))
-            n_read += len(ordered)
+        for row in rows:
+            n_read += count(held, row)
             if n_read > HELD_TALLIES:
                 n_read = sum(map(len, held.values()))
                 if n_read > HELD_TALLIES:
-                    yield from all_held()
+                    yield from ((*key, term, n) for key, counts in held.items() for term, n in counts.items())
+                    held.clear()
                     n_read = 0
-        yield from all_held()
+        yield from ((*key, term, n) for key, counts in held.items() for term, n in counts.items())
+
+    return map_rows(df, step, StructType.fromDDL(schema), 8_192).groupBy(*keys, "term").agg(F.sum("n").alias("n")).select(names)
+
+
+def document_tallies(df: DataFrame) -> DataFrame:
+    """(lang, level, term, n): in how many documents of a language a term is new from a level on."""
+    def count(held: dict, row: tuple) -> int:
+        ordered = sorted(set(terms(row[2])) - {b""})
+        if ordered:
+            levels = np.array(parting_levels(ordered))
+            for level in np.unique(levels).tolist():
+                held[row[0], level].update(compress(ordered, (levels == level).tolist()))
+        return len(ordered)
+
+    return _totals(df, count, "lang string, level int, term binary, n long")
+
+
+def term_bits(kept: DataFrame) -> bytes:
+    """A bitmap of fixed size in which every term of `kept` has its bit."""
+    bit = F.crc32("term") % (8 * BITMAP_BYTES)
+    found = kept.groupBy(F.floor(bit / 8).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))).alias("bits")).collect()
+    bits = bytearray(BITMAP_BYTES)
+    for at, byte in found:
+        bits[at] = byte
+    return bytes(bits)
+
+
+def source_counts(df: DataFrame, kept: DataFrame) -> DataFrame:
+    """(lang, source, term, n): how often the kept terms of a language occur in each source."""
+    shared = df.sparkSession.sparkContext.broadcast(term_bits(kept))
+
+    def count(held: dict, row: tuple) -> int:
+        bits, counts = shared.value, Counter(terms(row[2]))
+        own = held[row[:2]]
+        for term, n in counts.items():
+            at = crc32(term) % (8 * BITMAP_BYTES)
+            if bits[at >> 3] >> (at & 7) & 1:
+                own[term] += n
+        return len(counts)
 
-    schema = StructType([StructField("lang", StringType()), StructField("source", StringType()), StructField("term", BinaryType()),
-                         StructField("level", IntegerType()), StructField("n", LongType())])
-    return map_rows(df, step, schema, 8_192).groupBy("lang", "source", "term", "level").agg(F.sum("n").alias("n"))
+    return _totals(df, count, "lang string, source string, term binary, n long").join(kept, ["lang", "term"], "left_semi")
 
 
 def frequent_terms(tallies: DataFrame, least_documents: int) -> DataFrame:
     """(lang, term) for the terms in at least so many documents of their language."""
-    left = tallies.where("source IS NULL").select("lang", "term", "level", "n")
+    left = tallies
     level, length = 0, FIRST_BYTES
     while True:
         prefix = F.substring("term", 1, length).alias("prefix")
@@ -159,9 +191,8 @@ def source_divergence(df: DataFrame, lang_column: str = "lang", source_column: s
     """
     known = df.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                         for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))))
-    tallies = stored(term_tallies(known), "term-tallies")
-    counts = stored(tallies.where("source IS NOT NULL").join(frequent_terms(tallies, least_documents), ["lang", "term"], "left_semi")
-                    .select("lang", "source", "term", "n"), "kept-terms")
+    kept = stored(frequent_terms(stored(document_tallies(known), "term-tallies"), least_documents), "kept-terms")
+    counts = stored(source_counts(known, kept), "term-counts")
 
     in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = in_lang.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
