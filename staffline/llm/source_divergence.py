@@ -27,7 +27,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from staffline.llm.arrow import map_rows
 from staffline.llm.staging import stored
@@ -55,9 +55,9 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 _LEVEL = np.array([next(level for level in range(9) if FIRST_BYTES << level > at) for at in range(COMPARED_BYTES)])
 
 
-def terms(text: str) -> list[bytes]:
-    """Runs of ASCII letters, lowered, and other characters from U+0080 on."""
-    return text.encode("utf-8", "surrogatepass").translate(_LETTERS).split(b" ")
+def terms(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters, lowered, and other characters from U+0080 on, among empty ones."""
+    return text.translate(_LETTERS).split(b" ")
 
 
 def parting_levels(ordered: list[bytes]) -> list[int]:
@@ -73,24 +73,32 @@ def parting_levels(ordered: list[bytes]) -> list[int]:
     return levels
 
 
-def _totals(df: DataFrame, count: Callable[[dict, tuple], int], schema: str) -> DataFrame:
+def _totals(df: DataFrame, count: Callable[[dict, tuple], int], schema: str, wanted: Callable[[bytes], bool] | None = None) -> DataFrame:
     """Add up what `count` adds to the counters of a task, given (lang, source, text).
 
-    Counters have the first columns of the schema as key, and count terms.  `count` returns how many terms it added."""
+    Counters have the first columns of the schema as key, and count terms.  `count` returns how many terms it
+    added.  Terms that are not `wanted` are dropped when the counters are full, and at the end."""
     *keys, _, _ = names = StructType.fromDDL(schema).names
 
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
         held: defaultdict[tuple, Counter] = defaultdict(Counter)
+
+        def drop_unwanted() -> int:
+            if wanted:
+                for key, counts in held.items():
+                    held[key] = Counter({term: n for term, n in counts.items() if wanted(term)})
+            return sum(map(len, held.values()))
+
         n_read = 0
         for row in rows:
             n_read += count(held, row)
-            if n_read > HELD_TALLIES:
-                n_read = sum(map(len, held.values()))
-                if n_read > HELD_TALLIES:
+            if n_read > HELD_TALLIES and sum(map(len, held.values())) > HELD_TALLIES:
+                if drop_unwanted() > HELD_TALLIES // 2:
                     yield from ((*key, term, n) for key, counts in held.items() for term, n in counts.items())
                     held.clear()
-                    n_read = 0
-        yield from ((*key, term, n) for key, counts in held.items() for term, n in counts.items())
+                n_read = 0
+        if drop_unwanted():
+            yield from ((*key, term, n) for key, counts in held.items() for term, n in counts.items())
 
     return map_rows(df, step, StructType.fromDDL(schema), 8_192).groupBy(*keys, "term").agg(F.sum("n").alias("n")).select(names)
 
@@ -123,15 +131,15 @@ def source_counts(df: DataFrame, kept: DataFrame) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(term_bits(kept))
 
     def count(held: dict, row: tuple) -> int:
-        bits, counts = shared.value, Counter(terms(row[2]))
-        own = held[row[:2]]
-        for term, n in counts.items():
-            at = crc32(term) % (8 * BITMAP_BYTES)
-            if bits[at >> 3] >> (at & 7) & 1:
-                own[term] += n
-        return len(counts)
+        found = terms(row[2])
+        held[row[:2]].update(found)
+        return len(found)
+
+    def wanted(term: bytes) -> bool:
+        at = crc32(term) % (8 * BITMAP_BYTES)
+        return shared.value[at >> 3] >> (at & 7) & 1 == 1
 
-    return _totals(df, count, "lang string, source string, term binary, n long").join(kept, ["lang", "term"], "left_semi")
+    return _totals(df, count, "lang string, source string, term binary, n long", wanted).join(kept, ["lang", "term"], "left_semi")
 
 
 def frequent_terms(tallies: DataFrame, least_documents: int) -> DataFrame:
@@ -158,20 +166,19 @@ def _share(count, total, kept):
 def _pair_sums(vectors: DataFrame) -> DataFrame:
     """(lang, at, sums): per source, the summed differences from every source of its language.
 
-    `vectors` has (lang, zero, seen): the shares of an unseen term by source,
-    and a term's sources with its share there.
+    `vectors` has (lang, zero, at, share): the shares of an unseen term by
+    source, and the places of a term's sources with its shares there.
     """
     def step(rows: Iterator[tuple]) -> Iterable[tuple]:
         for lang, found in groupby(rows, key=lambda r: r[0]):
             while block := list(islice(found, TERMS_AT_A_TIME)):
-                shares = np.array([zero for _, zero, _ in block], np.int64)
-                for row, (_, _, seen) in zip(shares, block):
-                    for place in seen:
-                        row[place["at"]] = place["share"]
+                shares = np.array([zero for _, zero, _, _ in block], np.int64)
+                for row, (_, _, at, share) in zip(shares, block):
+                    row[at] = share
                 for at in range(shares.shape[1]):
                     yield lang, at, np.abs(shares - shares[:, at:at + 1]).sum(axis=0)
 
-    schema = StructType([StructField("lang", StringType()), StructField("at", IntegerType()), StructField("sums", ArrayType(LongType()))])
+    schema = StructType.fromDDL("lang string, at int, sums array<long>")
     return map_rows(vectors.sortWithinPartitions("lang"), step, schema)
 
 
@@ -190,31 +197,38 @@ def source_divergence(df: DataFrame, lang_column: str = "lang", source_column: s
     by item.
     """
     known = df.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                        for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))))
+                        for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text")))).withColumn("text", F.col("text").cast("binary"))
     kept = stored(frequent_terms(stored(document_tallies(known), "term-tallies"), least_documents), "kept-terms")
-    counts = stored(source_counts(known, kept), "term-counts")
+    # From here on, a term is one row with all of its sources.
+    counts = stored(source_counts(known, kept).groupBy("lang", "term")
+                    .agg(F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("seen")), "term-counts")
 
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = in_lang.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    langs = counts.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
+    totals = counts.select("lang", F.inline("seen")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_source = Window.partitionBy("lang").orderBy("source")
     groups = stored(known.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
                     .na.fill(0, ["total", "kept", "lang_total"]).withColumn("at", F.row_number().over(by_source) - 1), "sources")
     few = broadcast_if_small(groups)
 
-    shares = counts.join(few, ["lang", "source"]).withColumn("share", _share("n", "total", "kept"))
-    zero = F.transform(F.sort_array(F.collect_list(F.struct("at", _share(F.lit(0), "total", "kept").alias("share")))), lambda g: g["share"])
-    unseen = groups.where("kept > 0").groupBy("lang").agg(zero.alias("zero"))
-    vectors = (shares.groupBy("lang", "term").agg(F.collect_list(F.struct("at", "share")).alias("seen"))
-               .join(broadcast_if_small(unseen), "lang").select("lang", "zero", "seen"))
-    sums = (_pair_sums(vectors).select("lang", "at", F.posexplode("sums").alias("other_at", "value"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "source", "total", _share(F.lit(0), "total", "kept").alias("zero"))))
+    sources = groups.where("kept > 0").groupBy("lang", "kept", "lang_total").agg(in_order.alias("sources"))
+    sources = sources.select("lang", "kept", "lang_total", F.col("sources.zero").alias("zero"),
+                             F.map_from_arrays("sources.source", "sources").alias("known"))
+
+    def share_of(seen):
+        source = F.element_at("known", seen["source"])
+        return F.struct(seen["source"].alias("source"), source["at"].alias("at"), _share(seen["n"], source["total"], "kept").alias("share"))
+
+    shares = counts.join(broadcast_if_small(sources), "lang").withColumn("seen", F.transform("seen", share_of))
+    sums = (_pair_sums(shares.select("lang", "zero", "seen.at", "seen.share")).select("lang", "at", F.posexplode("sums").alias("other_at", "value"))
             .groupBy("lang", "at", "other_at").agg(F.sum("value").alias("value")))
     others = few.select("lang", F.col("source").alias("item"), F.col("at").alias("other_at"))
     pairs = (groups.select("lang", "source", "at").join(others, "lang").where("at <> other_at")
              .join(sums, ["lang", "at", "other_at"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
 
-    over = (shares.join(in_lang, ["lang", "term"]).withColumn("value", F.col("share") - _share("lang_n", "lang_total", "kept"))
-            .where("value > 0").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value"))
+    over = (shares.select("lang", "term", _share("lang_n", "lang_total", "kept").alias("usual"), F.inline("seen"))
+            .withColumn("value", F.col("share") - F.col("usual")).where("value > 0")
+            .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value"))
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", place).unionByName(over.withColumn("rank", place).where(F.col("rank") <= ranks))
