@@ -6,21 +6,22 @@ import sys
 import unicodedata
 from functools import lru_cache
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 @lru_cache(maxsize=1)
-def _marks() -> dict[int, None]:
-    return {c: None for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Mn"}
+def _accented() -> tuple[str, str]:
+    """All letters with accents, and the same letters without."""
+    bare = lambda c: "".join(x for x in unicodedata.normalize("NFD", c) if unicodedata.category(x) != "Mn")
+    pairs = [(c, bare(c)) for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.decomposition(c)]
+    pairs = [(c, b) for c, b in pairs if b != c and len(b) == 1]
+    return "".join(c for c, _ in pairs), "".join(b for _, b in pairs)
 
 
-@F.pandas_udf(StringType())
-def plain_letters(names: pd.Series) -> pd.Series:
-    """Names in lower case without accents."""
-    return names.map(lambda name: name.lower() if name.isascii() else unicodedata.normalize("NFD", name).translate(_marks()).lower())
+def plain_letters(name: Column) -> Column:
+    """A name in lower case without accents; a Korean syllable stays one letter."""
+    return F.lower(F.regexp_replace(F.translate(name, *_accented()), r"\p{Mn}+", ""))
 
 
 def _by_names(people: DataFrame, number: str) -> DataFrame:
