@@ -47,8 +47,9 @@ DICTIONARY_WORDS = 5_000
 
 
 def dictionary(text_column: str, df: DataFrame, words: int = DICTIONARY_WORDS) -> DataFrame:
-    """The commonest words of 3 to 8 letters, counted over all texts."""
-    found = df.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, 8))
+    """The commonest words of 3 to 8 letters, counted over all texts; letters beside digits are no words."""
+    found = df.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}\p{N}]+")).alias("word")).where(
+        F.length("word").between(3, 8) & ~F.col("word").rlike(r"\P{L}"))
     return found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words).select("word")
 
 
