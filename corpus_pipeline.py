@@ -3,11 +3,18 @@
 Every stage takes (spark, documents, folder of tables) and returns a
 DataFrame; `run` writes each result as Parquet and reads it again for the next
 stage, so a lost executor never costs more than the stage at hand.
+
+Documents need the columns doc_id, text, source and n_chars; others may have any
+name and stay as they are.  Null and empty texts fail the quality rules; a later stage
+that gets them keeps them.  Rows equal in id and text count as one from the second
+stage on.  Null ids and sources are values like others.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +24,20 @@ from staffline.llm.queries import RANK_FILE
 from staffline.llm.staging import stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that returns the columns it gets; those it doesn't use can't clash with its own."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source", "n_chars") else f"other_{at}" for at, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+    return renamed
+
+
+@keeps_columns
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without their failing lines; documents that the rules reject go."""
     carried = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
@@ -24,11 +45,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@keeps_columns
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group whose five-word shingles overlap by 0.8 or more."""
     return overlap_join.one_of_each_group(docs)
 
 
+@keeps_columns
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item; items of one or two words are too common to remove documents for."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(benchmark_leaks.words(F.col("text"))) > 2)
@@ -37,6 +60,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 
 
+@keeps_columns
 def secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a mark in place of every secret."""
     redacted = secret_scan.redact(docs, stored(secret_scan.scan_secrets(docs), "secrets"))
