@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffline.functions import OPEN_END
 from staffline.operators.history import row_counts
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance,
+    admin, change_control, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance,
     repair, reports, same_person, staff, timeline, workforce,
 )
 from staffline.session import new_location
@@ -265,6 +265,7 @@ rate_change_log = _hourly(timeline.rate_change_log)
 
 # workforce overviews
 pay_equity_by_title = _salaried(workforce.pay_equity_by_title)
+adjusted_pay_gap = _salaried(workforce.adjusted_pay_gap)
 manager_span = _salaried(workforce.manager_span)
 
 
@@ -283,6 +284,11 @@ def double_registered_staff(spark: SparkSession, path: str) -> DataFrame:
     return same_person.double_registered_staff(salaried_tables(spark, path), hourly_tables(spark, path))
 
 
+def salary_change_control(spark: SparkSession, path: str, **params) -> DataFrame:
+    """Salary changes of the logged days, and whether a request explains them."""
+    return change_control.salary_change_control(salaried_tables(spark, path), app_log(spark, path), **params)
+
+
 def repair_histories(spark: SparkSession, path: str, out_root: str | None = None) -> DataFrame:
     """Write overlap-free versions of the three salaried-model histories below
     ``out_root`` (a fresh folder by default), with the rows that were dropped and

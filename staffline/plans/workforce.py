@@ -57,6 +57,50 @@ SELECT *, 100 * (mean_men - mean_women) / nullif(mean_men, 0) AS gap_percent FRO
 """
 
 
+def adjusted_pay_gap(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per department, the pay gap between women and men in percent: as it is, and
+    at equal title and years of service.
+
+    The second is the coefficient of a least-squares fit of log pay on title, service and
+    gender.  Titles drop out when everything is measured from its mean within
+    the title, so sums per title are enough and no task sees a department's people."""
+    latest = lambda df, value: open_rows(df).groupBy("emp_no").agg(F.max(F.struct("from_date", value))[value].alias(value))
+    pay, woman, service = F.ln("salary"), (F.col("gender") == "F").cast("double"), F.datediff(as_of_date(as_of), "hire_date") / 365
+    people = (t.employees.filter(F.col("gender").isin("M", "F")).join(latest(t.dept_emp, "dept_no"), "emp_no")
+              .join(latest(t.titles, "title"), "emp_no").join(latest(t.salaries, "salary"), "emp_no").filter("salary > 0")
+              .select("dept_no", F.lower(F.trim("title")).alias("title"), pay.alias("pay"), woman.alias("woman"), service.alias("service")))
+    n = F.count(F.lit(1))
+    within = lambda a, b: F.covar_pop(a, b) * n
+    titles = people.groupBy("dept_no", "title").agg(
+        n.alias("people"), F.sum("woman").alias("women"), F.sum(F.col("pay") * F.col("woman")).alias("pay_women"), F.sum("pay").alias("pay"),
+        within("woman", "woman").alias("ww"), within("service", "service").alias("ss"), within("woman", "service").alias("ws"),
+        within("woman", "pay").alias("wp"), within("service", "pay").alias("sp"))
+    total = titles.groupBy("dept_no").agg(*(F.sum(c).alias(c) for c in titles.columns[2:]))
+    ww, ss, ws, wp, sp = map(F.col, ("ww", "ss", "ws", "wp", "sp"))
+    men, free = F.col("people") - F.col("women"), ww * ss - ws * ws
+    # Gender and service that vary together only differ by rounding from a fit without an answer.
+    effect = F.when(ss == 0, F.try_divide(wp, ww)).when(free > 1e-10 * ww * ss, (wp * ss - sp * ws) / free)
+    raw = F.try_divide("pay_women", "women") - F.try_divide(F.col("pay") - F.col("pay_women"), men)
+    return total.select("dept_no", men.cast("long").alias("men"), F.col("women").cast("long").alias("women"),
+                        (100 * (1 - F.exp(raw))).alias("raw_gap"), (100 * (1 - F.exp(effect))).alias("adjusted_gap"))
+
+
+ADJUSTED_PAY_GAP_SQL = """
+WITH d AS (SELECT emp_no, max(struct_pack(f := from_date, v := dept_no)).v AS dept_no FROM dept_emp WHERE to_date = DATE '9999-01-01' GROUP BY 1),
+t AS (SELECT emp_no, max(struct_pack(f := from_date, v := title)).v AS title FROM titles WHERE to_date = DATE '9999-01-01' GROUP BY 1),
+s AS (SELECT emp_no, max(struct_pack(f := from_date, v := salary)).v AS salary FROM salaries WHERE to_date = DATE '9999-01-01' GROUP BY 1),
+p AS (SELECT dept_no, lower(trim(title)) AS title, gender, ln(salary) AS y, CAST(gender = 'F' AS INT) AS g, (DATE '2026-03-09' - hire_date) / 365 AS x
+      FROM employees JOIN d USING (emp_no) JOIN t USING (emp_no) JOIN (FROM s WHERE salary > 0) USING (emp_no) WHERE gender IN ('M', 'F')),
+c AS (SELECT *, y - avg(y) OVER w AS cy, g - avg(g) OVER w AS cg, x - avg(x) OVER w AS cx FROM p WINDOW w AS (PARTITION BY dept_no, title)),
+b AS (SELECT dept_no, CASE WHEN sum(cx * cx) > 1e-12 THEN sum(cg * cx) / sum(cx * cx) ELSE 0 END AS slope FROM c GROUP BY 1),
+e AS (SELECT c.*, cg - slope * cx AS rest FROM c JOIN b USING (dept_no))
+SELECT dept_no, count(*) FILTER (WHERE g = 0), count(*) FILTER (WHERE g = 1),
+       100 * (1 - exp(avg(y) FILTER (WHERE g = 1) - avg(y) FILTER (WHERE g = 0))),
+       CASE WHEN sum(rest * rest) > 1e-10 * sum(cg * cg) THEN 100 * (1 - exp(sum(rest * cy) / sum(rest * rest))) END
+FROM e GROUP BY dept_no
+"""
+
+
 def manager_span(t, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every department with its managers on a date and the members they
     oversee together.  Rows are valid from their start up to, not including,

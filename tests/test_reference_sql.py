@@ -7,13 +7,13 @@ import pytest
 
 import oracle
 from staffline.plans import (
-    admin, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance, repair, reports,
+    admin, change_control, changes, hr, incidents, integrity, latency, logs, org, pay_periods, payroll, performance, repair, reports,
     same_person, staff, timeline, workforce,
 )
 from staffline.sources.tables import app_log, hourly_tables, salaried_tables
 
 MODULES = (hr, payroll, reports, performance, admin, org, changes, integrity, logs, incidents, timeline, workforce,
-           pay_periods, staff, latency, repair, same_person)
+           pay_periods, staff, latency, repair, same_person, change_control)
 HOURLY = {"org_employee_search", "org_department_costs", "org_employee_analysis", "org_department_metrics",
           "org_hierarchy", "bulk_department_transfer", "bulk_rate_adjustment", "hourly_integrity_check",
           "rate_change_log"}
@@ -28,6 +28,8 @@ def inputs(spark, base: str, mod, name: str) -> tuple:
     """The tables that a plan takes."""
     if mod in (logs, incidents, latency):
         return (app_log(spark, base),)
+    if mod is change_control:
+        return salaried_tables(spark, base), app_log(spark, base)
     if name in BOTH_MODELS:
         return salaried_tables(spark, base), hourly_tables(spark, base)
     return (hourly_tables(spark, base) if name in HOURLY else salaried_tables(spark, base),)
