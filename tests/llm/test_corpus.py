@@ -46,6 +46,14 @@ def test_groups_equal_brute_force(spark):
     assert overlap_join.overlap_groups(table(spark, [])).count() == 0
 
 
+def test_quoted_passages_bring_no_texts_together(spark):
+    passage = prose(12, 99)
+    rows = [(n, f"{prose(30, 100 + n)} {passage}") for n in range(40)]
+    sets = overlap_join.whole_sets(table(spark, rows), table(spark, rows).selectExpr(
+        "doc_id AS key", "xxhash64(text) AS first_text", "doc_id AS first_id"), "doc_id", "text", 5)
+    assert sets.count() == 40 and overlap_join.block_members(sets, 80, 10_000).count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = overlap_join.one_of_each_group(table(spark, corpus()))
     ids = [r["doc_id"] for r in kept.collect()]
