@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import OPEN_END, as_of_date, exact_ratio
 from staffline.operators.in_force import periods, value_steps
+from staffline.operators.relational import parts_for
 
 #: Days that a yearly salary pays for, in leap years too.
 DAYS_PAID_A_YEAR = 365
@@ -19,7 +20,9 @@ DAYS_PAID_A_YEAR = 365
 def employment_timeline(t) -> DataFrame:
     """One row per employee and longest period with the same department, title
     and salary.  An employee's periods never overlap."""
-    return periods(value_steps(t.dept_emp, "dept_no"), value_steps(t.titles, "title"), value_steps(t.salaries, "salary"))
+    parts = parts_for(t.dept_emp, t.titles, t.salaries)
+    return periods(value_steps(t.dept_emp, "dept_no", parts), value_steps(t.titles, "title", parts),
+                   value_steps(t.salaries, "salary", parts), parts=parts)
 
 
 def _month_number(day: Column) -> Column:
@@ -33,7 +36,8 @@ def labour_cost_by_month(t, as_of: str = "2026-03-09") -> DataFrame:
     A period counts its employee only in months that the one before in the same
     department has not reached, so no row per employee and month is kept."""
     before = Window.partitionBy("emp_no", "dept_no").orderBy("from_date")
-    staffed = (periods(value_steps(t.dept_emp, "dept_no"), value_steps(t.salaries, "salary"))
+    parts = parts_for(t.dept_emp, t.salaries)
+    staffed = (periods(value_steps(t.dept_emp, "dept_no", parts), value_steps(t.salaries, "salary", parts), parts=parts)
                .withColumn("to_date", F.least("to_date", as_of_date(as_of)))
                .filter("from_date < to_date AND dept_no IS NOT NULL AND salary IS NOT NULL")
                .withColumn("last", _month_number(F.date_sub("to_date", 1)))
@@ -54,7 +58,8 @@ def payslips(t, month: str = "2026-03") -> DataFrame:
     after = F.add_months(first, 1)
     in_month = t.salaries.filter((F.col("from_date") < after) & (F.coalesce("to_date", F.lit(OPEN_END)) > first))
     days = F.datediff(F.least("to_date", after), F.greatest("from_date", first))
-    return (periods(value_steps(in_month, "salary")).filter((F.col("from_date") < after) & (F.col("to_date") > first))
+    parts = parts_for(in_month)
+    return (periods(value_steps(in_month, "salary", parts), parts=parts).filter((F.col("from_date") < after) & (F.col("to_date") > first))
             .groupBy("emp_no").agg(F.sum(days).cast("int").alias("days_paid"), F.sum(F.col("salary") * days).alias("pay"))
             .select("emp_no", first.alias("pay_month"), "days_paid",
                     exact_ratio("pay", F.lit(Decimal(DAYS_PAID_A_YEAR)), 2).cast("decimal(20,2)").alias("gross_pay")))
