@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -54,6 +55,44 @@ def test_quoted_passages_bring_no_texts_together(spark):
     assert sets.count() == 40 and overlap_join.block_members(sets, 80, 10_000).count() == 0
 
 
+def test_block_groups_equal_brute_force(monkeypatch):
+    rng, looked_up = np.random.default_rng(5), []
+    families = [rng.integers(0, 1 << 60, 100) for _ in range(3)]
+    sets = []
+    for n in range(240):
+        shingles = families[0 if n % 4 else n % 3].copy()
+        shingles[:n % 30] = rng.integers(0, 1 << 60, n % 30)
+        sets.append(np.unique(rng.permutation(shingles)))
+    want = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared >= 80 * (len(a) + len(b) - shared) and want[i] != want[j]:
+                want = [want[j] if g == want[i] else g for g in want]
+    linked = overlap_join.BlockSearch.linked
+    monkeypatch.setattr(overlap_join.BlockSearch, "linked", lambda self, at: looked_up.append(at) or linked(self, at))
+    for long_list in (2, 256):
+        monkeypatch.setattr(overlap_join, "LONG_LIST", long_list)
+        looked_up.clear()
+        got = overlap_join.BlockSearch(sets, 80).groups().tolist()
+        assert len(set(zip(got, want))) == len(set(got)) == len(set(want))
+        assert len(looked_up) < len(sets) * 0.7
+
+
+def test_long_texts_are_sampled_no_longer_than_others(spark):
+    described = overlap_join.described_sets(table(spark, [(1, prose(3000, 1)), (2, prose(20, 2))]), "doc_id", "text", 5, 80)
+    got = {r["id"]: r for r in described.collect()}
+    assert got[1]["n_shingles"] > 1000 and len(got[1]["listed"]) == overlap_join.SAMPLE
+    assert len(got[2]["listed"]) == got[2]["n_shingles"] == 16
+
+
+def test_rows_that_no_join_needs_are_left_out(spark):
+    rows = spark.range(5000).withColumn("other", F.lit(1))
+    wanted = spark.range(0, 5000, 50).withColumnRenamed("id", "key")
+    left = {r["id"] for r in overlap_join.narrowed(rows, "id", wanted, "key").collect()}
+    assert set(range(0, 5000, 50)) <= left and len(left) < 120
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = overlap_join.one_of_each_group(table(spark, corpus()))
     ids = [r["doc_id"] for r in kept.collect()]
@@ -137,6 +176,15 @@ def test_forest_tells_secrets_from_identifiers(spark):
     assert secret_scan.scan_secrets(table(spark, [])).count() == 0
 
 
+def test_names_of_credentials_count_in_any_case(spark):
+    # Names and values are made up for the test.
+    names = ["token", "SECRET", "Password", "passwd", "PWD", "api_key", "ApiKey", "access-key", "PRIVATE_KEY", "auth", "Bearer", "credential"]
+    assert all(any(part in name.lower() for part in secret_scan.NAME_PARTS) for name in names)
+    rows = [*((n, f"{prose(20, n)} {name}: Xq7{n}zz") for n, name in enumerate(names)), (50, prose(20, 50)), (51, "id a1b2c3d4e5f6a7b8c9"), (52, None)]
+    found = secret_scan.candidates(table(spark, rows), "doc_id", "text", "source").collect()
+    assert {(r["id"], r["value"]) for r in found} == {*((n, f"Xq7{n}zz") for n in range(len(names))), (51, "a1b2c3d4e5f6a7b8c9")}
+
+
 def test_secrets_are_found_after_an_observation(spark):
     """A session that has observed a job can't be sent to tasks, so nothing that tasks get may hold it."""
     watched = Observation("rows")
